@@ -308,3 +308,51 @@ def append_events(spark: SparkSession, tables_dir: str, store_dir: str | None =
     outcome = I.classify(_requests(spark, tables_dir))
     store.append_new(stored_rows(outcome), path, "event_date", ["id"], ["timestamp"])
     return spark.read.parquet(path).select("id", "seq", "event_type", "timestamp", "metadata")
+
+
+# Reference SQL (DuckDB dialect). DuckDB's JSON validity test stands in for
+# the body check: a null or empty body, or a valid JSON object or array, is
+# an attempt the limiter counts.
+
+CLIENT_KEY_SQL = r"""
+SELECT DISTINCT seq,
+       coalesce(nullif(regexp_replace(split_part(x_forwarded_for, ',', 1),
+                                      '^[\s\x0B\p{Z}\x{FEFF}]+|[\s\x0B\p{Z}\x{FEFF}]+$', '', 'g'), ''),
+                remote_addr, '127.0.0.1') AS client
+FROM event_requests
+"""
+
+RATE_LIMIT_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT seq,
+         coalesce(nullif(regexp_replace(split_part(x_forwarded_for, ',', 1),
+                                        '^[\s\x0B\p{Z}\x{FEFF}]+|[\s\x0B\p{Z}\x{FEFF}]+$', '', 'g'), ''),
+                  remote_addr, '127.0.0.1') AS client,
+         epoch_ms(received_at) AS t
+  FROM event_requests
+  WHERE body IS NULL OR body = ''
+     OR (json_valid(body) AND json_type(CAST(body AS JSON)) IN ('OBJECT', 'ARRAY'))
+)
+SELECT seq, client,
+       count(*) OVER (PARTITION BY client ORDER BY t, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       - coalesce(count(*) OVER (PARTITION BY client ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 60000 PRECEDING), 0)
+         AS window_count,
+       count(*) OVER (PARTITION BY client ORDER BY t, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       - coalesce(count(*) OVER (PARTITION BY client ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 60000 PRECEDING), 0)
+         <= 200 AS admitted
+FROM a
+"""
+
+TOP_CLIENTS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT seq,
+         coalesce(nullif(regexp_replace(split_part(x_forwarded_for, ',', 1),
+                                        '^[\s\x0B\p{Z}\x{FEFF}]+|[\s\x0B\p{Z}\x{FEFF}]+$', '', 'g'), ''),
+                  remote_addr, '127.0.0.1') AS client
+  FROM event_requests
+),
+c AS (SELECT client, count(*) AS attempts FROM a GROUP BY client)
+SELECT CAST(row_number() OVER (ORDER BY attempts DESC, client) AS INTEGER) AS rank, client, attempts,
+       attempts / (SELECT sum(attempts) FROM c) AS share
+FROM c ORDER BY attempts DESC, client LIMIT 20
+"""
