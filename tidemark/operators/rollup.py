@@ -45,6 +45,13 @@ def frontier(counts: DataFrame, unit: str) -> Column:
     return counts.agg(F.max("bucket_time") + F.expr(UNITS[unit])).scalar()
 
 
+def lower_bound(counts: DataFrame, unit: str, cap: Column, when_empty: Column) -> Column:
+    """``least(cap, frontier)`` as one scalar subquery, ``when_empty`` for an empty rollup."""
+    newest = F.max("bucket_time")
+    bound = F.when(newest.isNull(), when_empty).otherwise(F.least(cap, newest + F.expr(UNITS[unit])))
+    return counts.agg(bound).scalar()
+
+
 def frontier_table(counts: DataFrame, grain: str) -> DataFrame:
     """One row: grain, newest bucket, frontier and row count of a rollup."""
     return counts.agg(

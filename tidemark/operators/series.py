@@ -16,9 +16,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DAY, EPOCH_DAY_AFTER, HOUR, floor_day, floor_hour, ts
+from tidemark.functions.clock import EPOCH_DAY_AFTER, HOUR, floor_day, floor_hour, ts
 from tidemark.functions.text import trim_text
-from tidemark.operators.rollup import frontier
+from tidemark.operators.rollup import frontier, lower_bound
 
 SERIES_COLUMNS = ["bucket", "event_type", "count"]
 
@@ -84,8 +84,7 @@ def series_hourly(
     """
     _check_range(start, end)
     wanted = type_filter(event_type)
-    f_h = frontier(hourly, "hour")
-    lower = F.when(f_h.isNull(), ts(start)).otherwise(F.least(ts(floor_hour(as_of)), f_h))
+    lower = lower_bound(hourly, "hour", ts(floor_hour(as_of)), ts(start))
     tiers = [
         _stored_rows(hourly, floor_hour(start), end, None, "hour", wanted),
         _raw_rows(raw, start, end, lower, "hour", wanted),
@@ -113,15 +112,12 @@ def series_daily(
     """
     _check_range(start, end)
     wanted = type_filter(event_type)
-    f_h = frontier(hourly, "hour")
-    f_d = frontier(daily, "day")
     if compat:
-        f_d = F.coalesce(f_d, ts(EPOCH_DAY_AFTER))
-        hour_lower = F.least(ts(floor_day(as_of)), f_d)
-        raw_lower = F.least(ts(floor_hour(as_of)), f_d)
+        hour_lower = lower_bound(daily, "day", ts(floor_day(as_of)), F.least(ts(floor_day(as_of)), ts(EPOCH_DAY_AFTER)))
+        raw_lower = lower_bound(daily, "day", ts(floor_hour(as_of)), F.least(ts(floor_hour(as_of)), ts(EPOCH_DAY_AFTER)))
     else:
-        hour_lower = F.when(f_d.isNull(), ts(floor_day(start))).otherwise(F.least(ts(floor_day(as_of)), f_d))
-        raw_lower = F.coalesce(F.greatest(f_h, f_d), ts(start))
+        hour_lower = lower_bound(daily, "day", ts(floor_day(as_of)), ts(floor_day(start)))
+        raw_lower = F.coalesce(F.greatest(frontier(hourly, "hour"), frontier(daily, "day")), ts(start))
     day0 = floor_day(start)
     tiers = [
         _stored_rows(daily, day0, end, None, "day", wanted),
