@@ -47,3 +47,25 @@ def test_uncounted_rows(spark):
     df = spark.createDataFrame([("c", 0, 1, True), ("c", 1, 2, False), ("c", 2, 3, True)], "client string, t_ms long, seq long, ok boolean")
     got = {r["seq"]: r["window_count"] for r in sliding_window_counts(df, counted="ok").collect()}
     assert got == {1: 1, 2: None, 3: 2}
+
+
+def test_long_window_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for seq in range(2500):
+        client = rng.choice(["hot", "hot", "hot", "a", "b"])
+        rows.append((client, rng.randrange(0, 3 * 86_400_000) // 1000 * 1000, seq))
+    rows += [rows[5], rows[9]]  # logged copies
+    window = 3_600_000
+    got = _counts(spark, rows, window)
+    assert len(got) == 2500
+    for client, t, seq in rows[:300]:
+        expect = sum(1 for c2, t2, s2 in set(rows) if c2 == client and t - window < t2 and (t2, s2) <= (t, seq))
+        assert got[seq] == expect
+
+
+def test_long_window_edges(spark):
+    day = 86_400_000
+    times = [0, 0, 0, day - 1, day, day, 2 * day]
+    got = _counts(spark, [("c", t, i + 1) for i, t in enumerate(times)], day)
+    assert [got[i + 1] for i in range(7)] == [1, 2, 3, 4, 2, 3, 1]

@@ -356,3 +356,24 @@ SELECT CAST(row_number() OVER (ORDER BY attempts DESC, client) AS INTEGER) AS ra
        attempts / (SELECT sum(attempts) FROM c) AS share
 FROM c ORDER BY attempts DESC, client LIMIT 20
 """
+
+RATE_LIMIT_CUSTOM_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT seq,
+         coalesce(nullif(regexp_replace(split_part(x_forwarded_for, ',', 1),
+                                        '^[\s\x0B\p{Z}\x{FEFF}]+|[\s\x0B\p{Z}\x{FEFF}]+$', '', 'g'), ''),
+                  remote_addr, '127.0.0.1') AS client,
+         epoch_ms(received_at) AS t
+  FROM event_requests
+  WHERE body IS NULL OR body = ''
+     OR (json_valid(body) AND json_type(CAST(body AS JSON)) IN ('OBJECT', 'ARRAY'))
+),
+c AS (
+  SELECT seq, client,
+         count(*) OVER (PARTITION BY client ORDER BY t, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         - coalesce(count(*) OVER (PARTITION BY client ORDER BY t
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 86400000 PRECEDING), 0) AS window_count
+  FROM a
+)
+SELECT seq, client, window_count, window_count <= 3 AS admitted FROM c
+"""
