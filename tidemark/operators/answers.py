@@ -5,14 +5,16 @@ one query per request, the requests are exploded into the buckets their
 range covers and equi-joined with the stored rollups and with raw events
 counted per (hour, type). Hours only partly inside a request's raw range (at
 most two per request, since the raw tier's lower bounds are whole hours or
-the request's own start) are counted from the raw rows of those hours alone.
+the request's own start) are split into whole minutes and at most two
+partial minutes, counted exactly without pairing requests with rows (see
+:func:`raw_counts`).
 Bucket lists are clamped to the span of the data, so a request reaching
 back years does not explode into empty hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = F.expr("INTERVAL 1 HOUR")
@@ -29,32 +31,79 @@ def _buckets(df: DataFrame, lo: Column, hi: Column, step: Column, name: str) ->
     return df.withColumn(name, F.explode_outer(seq)).where(F.col(name).isNotNull())
 
 
+MINUTE = F.expr("INTERVAL 1 MINUTE")
+MICRO = F.expr("INTERVAL 1 MICROSECOND")
+# Largest key set, in rows, broadcast to a semi-join here.
+BROADCAST_ROWS = 1_000_000
+
+
+def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    keys = keys.distinct().checkpoint(eager=True)
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, "left_semi")
+
+
+def _whole(bucket: str, step: Column) -> Column:
+    return (F.col(bucket) >= F.col("raw_lo")) & (F.col(bucket) + step - MICRO <= F.col("raw_hi"))
+
+
 def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw events per request, hour and type inside ``[raw_lo, raw_hi]``.
 
-    ``requests``: ``request_id, raw_lo, raw_hi, type_filter``.
+    ``requests``: ``request_id, raw_lo, raw_hi, type_filter``. Whole hours
+    come from counts per (hour, type) and whole minutes of the edge hours
+    from counts per (minute, type). The few minutes only partly inside a
+    range are counted exactly: their bounds become marker rows merged into
+    the (minute, type) group of raw rows, and a running count read at the
+    two markers gives the rows between them, with no pairing of requests and
+    rows.
     """
     span = raw.agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b"))
     first, last = span.select(F.date_trunc("hour", "a")).scalar(), span.select(F.date_trunc("hour", "b")).scalar()
     lo_h = F.greatest(F.date_trunc("hour", "raw_lo"), first)
     hi_h = F.least(F.date_trunc("hour", "raw_hi"), last)
-    hours = _buckets(requests, lo_h, hi_h, HOUR, "hour")
-    whole = (F.col("hour") >= F.col("raw_lo")) & (F.col("hour") + HOUR - F.expr("INTERVAL 1 MICROSECOND") <= F.col("raw_hi"))
+    hours = _buckets(requests, lo_h, hi_h, HOUR, "hour").checkpoint(eager=True)
+    out = ["request_id", "hour", "event_type", "n"]
 
     per_hour = raw.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "event_type").agg(F.count("*").alias("n"))
-    full = hours.where(whole).join(per_hour, "hour").where(_match_type("type_filter"))
-
-    edges = hours.where(~whole)
-    rows = raw.select(F.date_trunc("hour", "timestamp").alias("hour"), "event_type", "timestamp")
-    edge_hours = edges.select("hour").distinct()
-    near = rows.join(edge_hours, "hour", "left_semi")
+    full_hours = hours.where(_whole("hour", HOUR)).join(per_hour, "hour").where(_match_type("type_filter"))
+
+    edges = hours.where(~_whole("hour", HOUR))
+    minutes = _buckets(
+        edges,
+        F.greatest(F.col("hour"), F.date_trunc("minute", "raw_lo")),
+        F.least(F.col("hour") + HOUR - MINUTE, F.date_trunc("minute", "raw_hi")),
+        MINUTE,
+        "minute",
+    ).checkpoint(eager=True)
+    rows = raw.select(F.date_trunc("minute", "timestamp").alias("minute"), "event_type", "timestamp")
+    edge_rows = _semi(rows, minutes.select("minute"), "minute")
+    per_minute = edge_rows.groupBy("minute", "event_type").agg(F.count("*").alias("n"))
+    full_minutes = minutes.where(_whole("minute", MINUTE)).join(per_minute, "minute").where(_match_type("type_filter"))
+
+    parts = minutes.where(~_whole("minute", MINUTE))
+    part_rows = _semi(edge_rows, parts.select("minute"), "minute")
+    types_there = part_rows.select("minute", "event_type").distinct()
+    marks = parts.join(types_there, "minute").where(_match_type("type_filter"))
+    # Kind orders ties: the lower bound before rows at the same instant, the upper after.
+    merged = (
+        part_rows.select("minute", "event_type", F.col("timestamp").alias("at"), F.lit(0).alias("kind"),
+                         F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("timestamp").alias("hour"))
+        .unionByName(marks.select("minute", "event_type", F.col("raw_lo").alias("at"), F.lit(-1).alias("kind"), "request_id", "hour"))
+        .unionByName(marks.select("minute", "event_type", F.col("raw_hi").alias("at"), F.lit(1).alias("kind"), "request_id", "hour"))
+    )
+    running = Window.partitionBy("minute", "event_type").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = merged.withColumn("_c", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(running))
     partial = (
-        edges.join(near, "hour")
-        .where(_match_type("type_filter") & F.col("timestamp").between(F.col("raw_lo"), F.col("raw_hi")))
-        .groupBy("request_id", "hour", "event_type")
-        .agg(F.count("*").alias("n"))
+        counted.where(F.col("kind") != 0)
+        .groupBy("request_id", "hour", "minute", "event_type")
+        .agg((F.sum(F.when(F.col("kind") == 1, F.col("_c"))) - F.sum(F.when(F.col("kind") == -1, F.col("_c")))).alias("n"))
+        .where(F.col("n") > 0)
+    )
+    return (
+        full_hours.select(*out)
+        .unionByName(full_minutes.select(*out))
+        .unionByName(partial.select(*out))
     )
-    return full.select("request_id", "hour", "event_type", "n").unionByName(partial)
 
 
 def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -125,12 +125,13 @@ def purge(es: EventStore, as_of: datetime, retention_days: int = D.RETENTION_DAY
     es.record_cutoff(cutoff, as_of)
     raw_path = es.path("raw_events")
     stored = es.spark.read.parquet(raw_path)
-    deleted = stored.where(F.col("timestamp") < ts(cutoff)).count()
     cut_day = floor_day(cutoff).date()
+    cut_date = F.lit(cut_day.isoformat()).cast("date")
+    deleted = stored.where((F.col("event_date") <= cut_date) & (F.col("timestamp") < ts(cutoff))).count()
     days = store.partition_values(es.spark, raw_path, "event_date")
     whole = [d for d in days if d < cut_day.isoformat()]
     if cutoff != floor_day(cutoff) and cut_day.isoformat() in days:
-        boundary = stored.where(F.col("event_date") == F.lit(cut_day.isoformat()).cast("date"))
+        boundary = stored.where(F.col("event_date") == cut_date)
         survivors = boundary.where(F.col("timestamp") >= ts(cutoff)).checkpoint(eager=True)
         if survivors.isEmpty():
             whole.append(cut_day.isoformat())

@@ -15,6 +15,8 @@ from tidemark.sources.schemas import MAX_TYPE_LENGTH
 from tidemark.sources.workspace import run_dir
 
 KEYS = R.KEYS
+# Largest side, in rows, that a join here broadcasts.
+BROADCAST_ROWS = 1_000_000
 
 
 def _recount(raw: DataFrame, cond: Column) -> DataFrame:
@@ -225,8 +227,12 @@ def load_raw_events(spark: SparkSession, tables_dir: str, store_dir: str | None
     """
     store_dir = store_dir or run_dir(spark, "load")
     raw = tables.raw_events(spark, tables_dir)
-    dup_ids = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    flagged = raw.join(dup_ids, "id", "left")
+    dup_ids = (
+        raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    ).checkpoint(eager=True)
+    # Repeated ids are normally few; broadcast them only when that is checked.
+    small = dup_ids.count() <= BROADCAST_ROWS
+    flagged = raw.join(F.broadcast(dup_ids) if small else dup_ids, "id", "left")
     reason = None
     for name, broken in {**raw_event_rules(), "unique:id": F.col("_n").isNotNull()}.items():
         reason = F.when(broken, F.lit(name)) if reason is None else reason.when(broken, F.lit(name))
