@@ -144,3 +144,20 @@ def test_client_key(spark):
     df = spark.createDataFrame(rows, "seq long, xff string, remote string")
     got = {r["seq"]: r["c"] for r in df.select("seq", client_key(df.xff, df.remote).alias("c")).collect()}
     assert got == {1: "203.0.113.45", 2: "::ffff:192.0.2.1", 3: "127.0.0.1", 4: "10.0.0.9", 5: "2001:DB8::1"}
+
+
+def test_cache_replay(spark):
+    from datetime import timedelta
+
+    from tidemark.operators.requests import replay_cache
+
+    t0 = datetime(2026, 5, 1, 0, 0, 0)
+    offsets = [0, 30, 59.9, 60, 61, 200, 259, 260.5]
+    rows = [(i + 1, t0 + timedelta(seconds=s), "k") for i, s in enumerate(offsets)]
+    rows.append((100, t0 + timedelta(seconds=10), "other"))
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, cache_key string")
+    got = {r["request_id"]: (r["hit"], r["filled_at"]) for r in replay_cache(df).collect()}
+    hits = [got[i + 1][0] for i in range(len(offsets))]
+    assert hits == [False, True, True, False, True, False, True, False]
+    assert got[5][1] == t0 + timedelta(seconds=60)
+    assert got[100] == (False, t0 + timedelta(seconds=10))
