@@ -1,8 +1,8 @@
 """Maintenance: hourly recount and merge, daily sum and merge, retention purge.
 
 The jobs work on an *event store*: a folder holding ``raw_events``
-(partitioned by ``event_date``), ``hourly_stats`` (by ``bucket_date``),
-``daily_stats`` (by ``bucket_month``) and ``purge_log``, the cutoffs of past
+(partitioned by ``event_date``), ``hourly_stats`` (by ``bucket_month``),
+``daily_stats`` (by ``bucket_year``) and ``purge_log``, the cutoffs of past
 purges. A store can be seeded from a folder of tables.
 
 Every job takes one clock, ``as_of``. Hourly merges run before daily ones and
@@ -27,8 +27,8 @@ from tidemark.sources.workspace import run_dir
 
 PARTITIONS = {
     "raw_events": ("event_date", lambda: F.to_date("timestamp"), ["timestamp"]),
-    "hourly_stats": ("bucket_date", lambda: F.to_date("bucket_time"), ["bucket_time", "event_type"]),
-    "daily_stats": ("bucket_month", lambda: F.date_format("bucket_time", "yyyy-MM"), ["bucket_time", "event_type"]),
+    "hourly_stats": ("bucket_month", lambda: F.date_format("bucket_time", "yyyy-MM"), ["bucket_time", "event_type"]),
+    "daily_stats": ("bucket_year", lambda: F.year("bucket_time"), ["bucket_time", "event_type"]),
 }
 
 
@@ -56,6 +56,15 @@ class EventStore:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if part in df.columns else df
 
+    def partition_of(self, name: str) -> F.Column:
+        """The partition value of a row of the named table."""
+        return PARTITIONS[name][1]()
+
+    def in_partitions_of(self, name: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows lying in the partitions that ``rows`` fall in."""
+        touched = rows.select(self.partition_of(name).alias("_p")).distinct()
+        return stored.join(touched, self.partition_of(name) == touched["_p"], "left_semi")
+
     def _partitioned(self, name: str, df: DataFrame) -> DataFrame:
         part, expr, _ = PARTITIONS[name]
         return df.select(*schemas.TABLES[name].fieldNames()).withColumn(part, expr())

@@ -46,14 +46,12 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
     previous = _progress(es)
 
     if store.exists(spark, counts_path):
-        old = spark.read.parquet(counts_path).select(*KEYS, "event_count")
-        days = totals.select(F.to_date("bucket_time").alias("d")).distinct()
-        old = old.join(days, F.to_date(old["bucket_time"]) == days["d"], "left_semi")
+        old = es.in_partitions_of("hourly_stats", spark.read.parquet(counts_path).select(*KEYS, "event_count"), totals)
         merged_counts = old.join(totals, KEYS, "left_anti").unionByName(totals)
     else:
         merged_counts = totals
     store.overwrite_partitions(
-        merged_counts.withColumn("bucket_date", F.to_date("bucket_time")), counts_path, "bucket_date", ["bucket_time"]
+        merged_counts.withColumn("bucket_month", es.partition_of("hourly_stats")), counts_path, "bucket_month", ["bucket_time"]
     )
 
     closed_before = ts(floor_hour(as_of))
@@ -65,9 +63,7 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
         fresh = fresh.unionByName(newly_closed).dropDuplicates(KEYS)
     fresh = fresh.checkpoint(eager=True)
 
-    hour_days = fresh.select(F.to_date("bucket_time").alias("bucket_date")).distinct()
-    stored = es.read("hourly_stats")
-    stored_touched = stored.join(hour_days, F.to_date(stored["bucket_time"]) == hour_days["bucket_date"], "left_semi")
+    stored_touched = es.in_partitions_of("hourly_stats", es.read("hourly_stats"), fresh)
     merged_hours = R.merge_counts(stored_touched, fresh).select(*KEYS, "event_count")
     if not fresh.isEmpty():
         es.overwrite("hourly_stats", merged_hours)
@@ -82,9 +78,7 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
         day_fresh = R.daily_rollup(in_days, as_of)
     day_fresh = day_fresh.checkpoint(eager=True)
     if not day_fresh.isEmpty():
-        months = day_fresh.select(F.date_format("bucket_time", "yyyy-MM").alias("m")).distinct()
-        daily = es.read("daily_stats")
-        daily_touched = daily.join(months, F.date_format(daily["bucket_time"], "yyyy-MM") == months["m"], "left_semi")
+        daily_touched = es.in_partitions_of("daily_stats", es.read("daily_stats"), day_fresh)
         es.overwrite("daily_stats", R.merge_counts(daily_touched, day_fresh).select(*KEYS, "event_count"))
 
     progress = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), ts(as_of).alias("as_of"))
