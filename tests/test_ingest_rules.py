@@ -161,3 +161,19 @@ def test_cache_replay(spark):
     assert hits == [False, True, True, False, True, False, True, False]
     assert got[5][1] == t0 + timedelta(seconds=60)
     assert got[100] == (False, t0 + timedelta(seconds=10))
+
+
+def test_hot_client_windows_against_direct_count(spark, data_root):
+    from collections import Counter
+
+    from tidemark.plans import ingest
+    from tidemark.sources import tables
+
+    folder = f"{data_root}/sf0.001"
+    outcome = I.classify(tables.event_requests(spark, folder)).where("reason != 'malformed'").collect()
+    per = Counter((r["client"], r["received_at"].replace(second=0, microsecond=0)) for r in outcome)
+    limited = Counter((r["client"], r["received_at"].replace(second=0, microsecond=0)) for r in outcome if r["reason"] == "limited")
+    want = sorted(per.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:50]
+    got = ingest.hot_client_windows(spark, folder).orderBy("rank").collect()
+    assert [(r["client"], r["minute"], r["attempts"]) for r in got] == [(c, m, n) for (c, m), n in want]
+    assert all(r["limited"] == limited[(r["client"], r["minute"])] for r in got)

@@ -377,3 +377,26 @@ c AS (
 )
 SELECT seq, client, window_count, window_count <= 3 AS admitted FROM c
 """
+
+
+def hot_client_windows(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The k busiest (client, UTC minute) windows, with attempts and limited share.
+
+    Shows which clients and minutes drive the limiter and where its work
+    concentrates. Ranked by attempts, then client and minute.
+    """
+    outcome = I.classify(_requests(spark, tables_dir)).where(F.col("reason") != "malformed")
+    minute = F.date_trunc("minute", "received_at").alias("minute")
+    per = outcome.groupBy("client", minute).agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("reason") == "limited").alias("limited")
+    )
+    order = [F.desc("attempts"), F.asc("client"), F.asc("minute")]
+    top = per.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "client",
+        "minute",
+        "attempts",
+        "limited",
+        (F.col("limited") / F.col("attempts")).cast("double").alias("limited_share"),
+    )

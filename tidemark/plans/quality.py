@@ -330,3 +330,51 @@ FROM hourly_stats h JOIN recount r
   ON h.bucket_time AT TIME ZONE 'UTC' = r.bucket_time AND h.event_type = r.event_type
 WHERE r.recount > h.event_count
 """
+
+
+def _day(col: str) -> Column:
+    return F.date_trunc("day", col).alias("day")
+
+
+def tier_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and type: raw events, sum of stored hours and stored day count.
+
+    Days where the three tiers disagree show where a query's answer depends
+    on which tier serves it (late events, purged raw rows, stale rollups).
+    """
+    raw, hourly, daily = (
+        tables.raw_events(spark, tables_dir),
+        tables.hourly_stats(spark, tables_dir),
+        tables.daily_stats(spark, tables_dir),
+    )
+    parts = [
+        raw.select(_day("timestamp"), "event_type", F.lit(1).cast("long").alias("raw_events"),
+                   F.lit(0).cast("long").alias("hourly_sum"), F.lit(0).cast("long").alias("daily_count")),
+        hourly.select(_day("bucket_time"), "event_type", F.lit(0).cast("long").alias("raw_events"),
+                      F.col("event_count").alias("hourly_sum"), F.lit(0).cast("long").alias("daily_count")),
+        daily.select(_day("bucket_time"), "event_type", F.lit(0).cast("long").alias("raw_events"),
+                     F.lit(0).cast("long").alias("hourly_sum"), F.col("event_count").alias("daily_count")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    totals = union.groupBy("day", "event_type").agg(
+        F.sum("raw_events").cast("long").alias("raw_events"),
+        F.sum("hourly_sum").cast("long").alias("hourly_sum"),
+        F.sum("daily_count").cast("long").alias("daily_count"),
+    )
+    return totals.withColumn(
+        "agree", (F.col("raw_events") == F.col("hourly_sum")) & (F.col("hourly_sum") == F.col("daily_count"))
+    )
+
+
+TIER_RECONCILIATION_DAILY_SQL = """
+WITH u AS (
+  SELECT date_trunc('day', "timestamp" AT TIME ZONE 'UTC') AS day, event_type, 1 AS r, 0 AS h, 0 AS d FROM raw_events
+  UNION ALL
+  SELECT date_trunc('day', bucket_time AT TIME ZONE 'UTC'), event_type, 0, event_count, 0 FROM hourly_stats
+  UNION ALL
+  SELECT date_trunc('day', bucket_time AT TIME ZONE 'UTC'), event_type, 0, 0, event_count FROM daily_stats
+)
+SELECT day, event_type, CAST(sum(r) AS BIGINT) AS raw_events, CAST(sum(h) AS BIGINT) AS hourly_sum,
+       CAST(sum(d) AS BIGINT) AS daily_count, sum(r) = sum(h) AND sum(h) = sum(d) AS agree
+FROM u GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ No watermark is used: an event is counted however late it is.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ def start(
     )
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        clock = as_of or instant(datetime.utcnow().strftime("%Y-%m-%d %H:%M:%S"))
+        clock = as_of or datetime.now(timezone.utc).replace(microsecond=0)
         merge_batch(es, df, batch_id, clock)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
