@@ -107,7 +107,7 @@ def series_daily(
     Stored hours count from the daily frontier (or the current day if that
     is earlier). Raw events count from the later of the two frontiers, so no
     event is counted by two tiers. With ``compat`` the raw tier starts at the
-    daily frontier instead, as the original service does, which counts
+    daily frontier instead (the compatibility rule), which counts
     already rolled-up hours of the current day twice.
     """
     _check_range(start, end)

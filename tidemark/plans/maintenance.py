@@ -168,7 +168,7 @@ def upsert_hourly(
 
 
 def upsert_hourly_compat(spark: SparkSession, tables_dir: str, as_of: str = D.AS_OF, store_dir: str | None = None) -> DataFrame:
-    """The hourly merge as the original service does it: recounts always replace."""
+    """The unprotected hourly merge: recounts replace stored counts however old the hour."""
     es = _store(spark, store_dir, "upsert_hourly_compat").seed(tables_dir)
     return merge_hourly(es, instant(as_of), None, protect=False).table
 

@@ -69,7 +69,7 @@ def series_daily_compat(
     as_of: str = D.AS_OF,
     event_type: str | None = None,
 ) -> DataFrame:
-    """Daily counts computed as the original service does, raw tail from the daily frontier."""
+    """Daily counts under the compatibility rule: the raw tail starts at the daily frontier."""
     raw, hourly, daily = _inputs(spark, tables_dir)
     return S.series_daily(raw, hourly, daily, instant(start), instant(end), instant(as_of), event_type, compat=True)
 
@@ -99,7 +99,7 @@ def dense_series_hourly(
 
 
 def direct_hourly_counts(spark: SparkSession, tables_dir: str, start: str = D.HOURLY_START, end: str = D.RANGE_END) -> DataFrame:
-    """Raw events per hour and type over a range, the reference for the tiered answer."""
+    """Raw events per hour and type over a range, a direct count to check the tiered answer against."""
     return _direct(spark, tables_dir, start, end, "hour")
 
 
