@@ -61,16 +61,19 @@ def value_json(value: Column) -> Column:
     return F.to_json(value)
 
 
-def value_kind(value: Column, value_text: Column) -> Column:
-    """JSON kind of a variant value from its JSON text, ``absent`` when null."""
-    first = F.substring(value_text, 1, 1)
+def value_kind(value: Column) -> Column:
+    """JSON kind of a variant value, ``absent`` when null.
+
+    Read from the variant's type, which is cheaper than rendering it.
+    """
+    schema = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), "absent")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "STRING", "string")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
         .otherwise("number")
     )
 

@@ -47,8 +47,10 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     df = df.withColumn("body_kind", J.text_kind(F.col("_text"), F.col("_v")))
     for name in FIELDS:
         value = F.when(F.col("body_kind") == "object", J.field(F.col("_v"), name))
-        df = df.withColumn(f"_{name}", value).withColumn(f"_{name}_json", J.value_json(F.col(f"_{name}")))
-        df = df.withColumn(f"{name}_kind", J.value_kind(F.col(f"_{name}"), F.col(f"_{name}_json")))
+        df = df.withColumn(f"_{name}", value).withColumn(f"{name}_kind", J.value_kind(F.col(f"_{name}")))
+    df = df.withColumn(
+        "_metadata_json", F.when(F.col("metadata_kind") == "object", J.value_json(F.col("_metadata")))
+    )
     return df.drop("_text", "_v")
 
 
@@ -70,9 +72,13 @@ def validate(parsed: DataFrame) -> DataFrame:
         .withColumn("too_long", F.col("type_length") > F.lit(MAX_TYPE_LENGTH))
     )
     ts_kind = F.col("timestamp_kind")
-    falsy = J.is_falsy(F.col("_timestamp"), ts_kind)
-    ts_text = F.when(ts_kind == "string", J.as_string(F.col("_timestamp")))
-    df = df.withColumn("_ts_parsed", F.when(~falsy, parse_iso_instant(ts_text)))
+    # Each is computed once as a column and then referenced, so the optimizer
+    # does not copy the expressions into every place that uses them.
+    df = df.withColumn("_falsy", J.is_falsy(F.col("_timestamp"), ts_kind)).withColumn(
+        "_ts_text", F.when(ts_kind == "string", J.as_string(F.col("_timestamp")))
+    )
+    falsy = F.col("_falsy")
+    df = df.withColumn("_ts_parsed", F.when(~falsy, parse_iso_instant(F.col("_ts_text"))))
     df = df.withColumn(
         "timestamp_outcome",
         F.when(falsy, "default").when(F.col("_ts_parsed").isNull(), "rejected").otherwise("parsed"),
@@ -90,7 +96,7 @@ def validate(parsed: DataFrame) -> DataFrame:
         .when(F.col("too_long"), "too_long")
         .otherwise("accepted")
     )
-    return df.withColumn("pre_limit_reason", reason).drop("_type_trimmed", "_ts_parsed")
+    return df.withColumn("pre_limit_reason", reason).drop("_type_trimmed", "_ts_parsed", "_falsy", "_ts_text")
 
 
 def with_client(requests: DataFrame) -> DataFrame:
