@@ -73,3 +73,30 @@ def test_rate_limit_stream_entry(spark, small_dir, tmp_path):
     got = sorted(map(tuple, streams.stream_rate_limit(spark, small_dir, str(tmp_path / "rl")).collect()))
     want = sorted(map(tuple, ingest.rate_limit(spark, small_dir).collect()))
     assert got == want
+
+
+def test_late_attempt_revokes_an_accepted_event(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    base = datetime(2026, 5, 1, 12, 0, 0)
+    body = '{"event_type":"click"}'  # made-up submission
+    schema = "seq long, received_at timestamp, x_forwarded_for string, remote_addr string, body string"
+    first = [(i, base + timedelta(milliseconds=10 * i), None, "10.9.9.9", body) for i in range(1, 201)]
+    late = [(1000, base - timedelta(milliseconds=5), None, "10.9.9.9", body)]
+    source = str(tmp_path / "landing")
+    store_dir, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{source}/a")
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(f"{source}/*")
+
+    SI.start(spark, stream(), store_dir, ck).awaitTermination()
+    assert spark.read.parquet(f"{store_dir}/raw_events").count() == 200
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{source}/b")
+    SI.start(spark, stream(), store_dir, ck).awaitTermination()
+    current = {r["seq"]: r["reason"] for r in SI.current_outcomes(spark, store_dir).collect()}
+    assert current[1000] == "accepted" and current[200] == "limited"
+    assert sum(1 for r in current.values() if r == "accepted") == 200
+    stored = spark.read.parquet(f"{store_dir}/raw_events")
+    assert stored.count() == 200
+    assert stored.where(F.col("seq") == 200).count() == 0 and stored.where(F.col("seq") == 1000).count() == 1
