@@ -41,3 +41,14 @@ def test_classification_shuffles_once(spark, folder):
     text = plan_of(ingest.classify_events(spark, folder))
     assert text.count("Exchange") == 1
     assert "REPARTITION_BY_COL" in text
+
+
+def test_store_tables_prune_partitions(spark, data_root, tmp_path):
+    from tidemark.plans import maintenance as M
+
+    es = M.EventStore(spark, str(tmp_path / "store")).seed(f"{data_root}/sf0.001")
+    text = plan_of(series.series_hourly(spark, es.root))
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert "PartitionFilters: [isnotnull(bucket_month" in text
+    plain = sorted(map(tuple, series.series_hourly(spark, f"{data_root}/sf0.001").collect()))
+    assert sorted(map(tuple, series.series_hourly(spark, es.root).collect())) == plain

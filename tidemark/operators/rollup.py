@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import floor_day, floor_hour, ts
+from tidemark.functions.clock import floor_day, floor_hour, in_range, ts
 
 KEYS = ["bucket_time", "event_type"]
 UNITS = {"hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY"}
@@ -21,7 +21,7 @@ UNITS = {"hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY"}
 
 def hourly_rollup(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Events per (UTC hour, type) for every event before ``H(as_of)``."""
-    closed = raw.where(F.col("timestamp") < ts(floor_hour(as_of)))
+    closed = in_range(raw, "timestamp", hi=ts(floor_hour(as_of)), hi_open=True)
     return closed.groupBy(F.date_trunc("hour", "timestamp").alias("bucket_time"), "event_type").agg(
         F.count("*").alias("event_count")
     )
@@ -29,7 +29,7 @@ def hourly_rollup(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 def daily_rollup(hourly: DataFrame, as_of: datetime) -> DataFrame:
     """Stored hours summed per (UTC day, type) for hours before ``D(as_of)``."""
-    closed = hourly.where(F.col("bucket_time") < ts(floor_day(as_of)))
+    closed = in_range(hourly, "bucket_time", hi=ts(floor_day(as_of)), hi_open=True)
     return closed.groupBy(F.date_trunc("day", "bucket_time").alias("bucket_time"), "event_type").agg(
         F.sum("event_count").cast("long").alias("event_count")
     )

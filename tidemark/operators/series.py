@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import EPOCH_DAY_AFTER, HOUR, floor_day, floor_hour, ts
+from tidemark.functions.clock import EPOCH_DAY_AFTER, HOUR, floor_day, floor_hour, in_range, ts
 from tidemark.functions.text import trim_text
 from tidemark.operators.rollup import frontier, lower_bound
 
@@ -54,18 +54,18 @@ def _total(tiers: list[DataFrame], keys: list[str]) -> DataFrame:
 
 
 def _raw_rows(raw: DataFrame, start: datetime, end: datetime, lower: Column | None, unit: str, wanted: str | None) -> DataFrame:
-    cond = (F.col("timestamp") >= ts(start)) & (F.col("timestamp") <= ts(end))
+    rows = in_range(raw, "timestamp", ts(start), ts(end))
     if lower is not None:
-        cond = cond & (F.col("timestamp") >= lower)
-    rows = _typed(raw.where(cond), wanted)
+        rows = in_range(rows, "timestamp", lower)
+    rows = _typed(rows, wanted)
     return rows.select(F.date_trunc(unit, "timestamp").alias("bucket"), "event_type", F.lit(1).cast("long").alias("count"))
 
 
 def _stored_rows(counts: DataFrame, low: datetime, end: datetime, lower: Column | None, unit: str, wanted: str | None) -> DataFrame:
-    cond = (F.col("bucket_time") >= ts(low)) & (F.col("bucket_time") <= ts(end))
+    rows = in_range(counts, "bucket_time", ts(low), ts(end))
     if lower is not None:
-        cond = cond & (F.col("bucket_time") >= lower)
-    rows = _typed(counts.where(cond), wanted)
+        rows = in_range(rows, "bucket_time", lower)
+    rows = _typed(rows, wanted)
     return rows.select(F.date_trunc(unit, "bucket_time").alias("bucket"), "event_type", F.col("event_count").alias("count"))
 
 
@@ -135,10 +135,10 @@ def dashboard_summary(raw: DataFrame, hourly: DataFrame, as_of: datetime) -> Dat
     there is none). There is no upper bound, so future-dated events count.
     """
     cutoff = as_of - 24 * HOUR
-    recent = hourly.where(F.col("bucket_time") >= ts(cutoff))
+    recent = in_range(hourly, "bucket_time", ts(cutoff))
     newest = recent.agg(F.max("bucket_time")).scalar()
     raw_lower = F.coalesce(newest + F.expr("INTERVAL 1 HOUR"), ts(cutoff))
-    raw_rows = raw.where((F.col("timestamp") >= ts(cutoff)) & (F.col("timestamp") >= raw_lower))
+    raw_rows = in_range(in_range(raw, "timestamp", ts(cutoff)), "timestamp", raw_lower)
     tiers = [
         recent.select("event_type", F.col("event_count").alias("count")),
         raw_rows.select("event_type", F.lit(1).cast("long").alias("count")),
@@ -149,7 +149,7 @@ def dashboard_summary(raw: DataFrame, hourly: DataFrame, as_of: datetime) -> Dat
 
 def read_rollup(counts: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Stored buckets whose start lies in ``[start, end]``; no flooring, no raw tail."""
-    rows = counts.where((F.col("bucket_time") >= ts(start)) & (F.col("bucket_time") <= ts(end)))
+    rows = in_range(counts, "bucket_time", ts(start), ts(end))
     return rows.select(F.col("bucket_time").alias("bucket"), "event_type", F.col("event_count").alias("count"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import instant
+from tidemark.functions.clock import in_range, instant
 from tidemark.functions.timefmt import iso_millis
 from tidemark.operators import rollup as R
 from tidemark.operators import series as S
@@ -111,7 +111,7 @@ def direct_daily_counts(spark: SparkSession, tables_dir: str, start: str = D.DAI
 def _direct(spark: SparkSession, tables_dir: str, start: str, end: str, unit: str) -> DataFrame:
     raw = tables.raw_events(spark, tables_dir)
     lo, hi = instant(start), instant(end)
-    rows = raw.where((F.col("timestamp") >= S.ts(lo)) & (F.col("timestamp") <= S.ts(hi)))
+    rows = in_range(raw, "timestamp", S.ts(lo), S.ts(hi))
     return rows.groupBy(F.date_trunc(unit, "timestamp").alias("bucket"), "event_type").agg(F.count("*").alias("count"))
 
 

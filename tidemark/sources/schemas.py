@@ -49,3 +49,10 @@ TABLES = {
     "daily_stats": COUNTS,
     "api_requests": API_REQUESTS,
 }
+
+# Partition column of each table as the store writes it.
+PARTITION_COLUMNS = {
+    "raw_events": "event_date",
+    "hourly_stats": "bucket_month",
+    "daily_stats": "bucket_year",
+}

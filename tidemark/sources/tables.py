@@ -24,9 +24,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared columns.
+
+    A partitioned store table also keeps its partition column, so that time
+    filters can be paired with partition filters (see
+    :func:`tidemark.functions.clock.in_range`).
+    """
     configure(spark)
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    extra = [c for c in schemas.PARTITION_COLUMNS.values() if c in df.columns]
+    return df.select(*schema.fieldNames(), *extra)
 
 
 def event_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
