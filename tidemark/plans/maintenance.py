@@ -65,6 +65,11 @@ class EventStore:
         touched = rows.select(self.partition_of(name).alias("_p")).distinct()
         return stored.join(touched, self.partition_of(name) == touched["_p"], "left_semi")
 
+    def outside_partitions_of(self, name: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows lying outside the partitions that ``rows`` fall in."""
+        touched = rows.select(self.partition_of(name).alias("_p")).distinct()
+        return stored.join(touched, self.partition_of(name) == touched["_p"], "left_anti")
+
     def _partitioned(self, name: str, df: DataFrame) -> DataFrame:
         part, expr, _ = PARTITIONS[name]
         return df.select(*schemas.TABLES[name].fieldNames()).withColumn(part, expr())
@@ -99,22 +104,37 @@ class MergeResult:
     upserted: int
 
 
+def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: datetime | None) -> MergeResult:
+    """Merge fresh counts into the stored partitions they touch; leave the rest.
+
+    Only touched partitions are rewritten. The returned table is the whole
+    rollup after the merge: the merged rows plus the untouched stored rows,
+    which are ``kept``.
+    """
+    fresh = fresh.checkpoint(eager=True)
+    stored = es.read(name)
+    touched = es.in_partitions_of(name, stored, fresh)
+    merged = R.merge_counts(touched, fresh, frozen_before).checkpoint(eager=True)
+    # Rows of partitions the merge does not rewrite read the same before and after it.
+    untouched = es.outside_partitions_of(name, stored, fresh).select(*R.KEYS, "event_count").withColumn(
+        "action", F.lit("kept")
+    )
+    if not merged.isEmpty():
+        es.overwrite(name, merged)
+    upserted = merged.where(F.col("action").isin("inserted", "replaced")).count()
+    return MergeResult(merged.unionByName(untouched), upserted)
+
+
 def merge_hourly(es: EventStore, as_of: datetime, frozen_before: datetime | None, protect: bool = True) -> MergeResult:
     """Recount closed hours from the stored raw events and merge them in."""
     fresh = R.hourly_rollup(es.read("raw_events"), as_of)
-    merged = R.merge_counts(es.read("hourly_stats"), fresh, frozen_before if protect else None).checkpoint(eager=True)
-    es.overwrite("hourly_stats", merged)
-    upserted = merged.where(F.col("action").isin("inserted", "replaced")).count()
-    return MergeResult(merged, upserted)
+    return _merge_into(es, "hourly_stats", fresh, frozen_before if protect else None)
 
 
 def merge_daily(es: EventStore, as_of: datetime) -> MergeResult:
     """Sum the stored closed hours per day and merge them into the daily table."""
     fresh = R.daily_rollup(es.read("hourly_stats"), as_of)
-    merged = R.merge_counts(es.read("daily_stats"), fresh).checkpoint(eager=True)
-    es.overwrite("daily_stats", merged)
-    upserted = merged.where(F.col("action").isin("inserted", "replaced")).count()
-    return MergeResult(merged, upserted)
+    return _merge_into(es, "daily_stats", fresh, None)
 
 
 @dataclass
