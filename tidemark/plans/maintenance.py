@@ -115,12 +115,13 @@ def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: date
     stored = es.read(name)
     touched = es.in_partitions_of(name, stored, fresh)
     merged = R.merge_counts(touched, fresh, frozen_before).checkpoint(eager=True)
-    # Rows of partitions the merge does not rewrite read the same before and after it.
-    untouched = es.outside_partitions_of(name, stored, fresh).select(*R.KEYS, "event_count").withColumn(
-        "action", F.lit("kept")
-    )
     if not merged.isEmpty():
         es.overwrite(name, merged)
+    # Read after the write, so the file listing is current; the partitions the
+    # merge did not rewrite hold the kept rows.
+    untouched = es.outside_partitions_of(name, es.read(name), fresh).select(*R.KEYS, "event_count").withColumn(
+        "action", F.lit("kept")
+    )
     upserted = merged.where(F.col("action").isin("inserted", "replaced")).count()
     return MergeResult(merged.unionByName(untouched), upserted)
 
