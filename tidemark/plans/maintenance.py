@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import floor_day, instant, ts
@@ -78,10 +78,10 @@ class EventStore:
         part, _, order = PARTITIONS[name]
         store.write_table(self._partitioned(name, df), self.path(name), part, order)
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
+    def overwrite(self, name: str, df: DataFrame, materialised: bool = False) -> None:
         """Replace the partitions ``df`` has rows for."""
         part, _, order = PARTITIONS[name]
-        store.overwrite_partitions(self._partitioned(name, df), self.path(name), part, order)
+        store.overwrite_partitions(self._partitioned(name, df), self.path(name), part, order, materialised)
 
     def last_cutoff(self) -> datetime | None:
         if not self.has("purge_log"):
@@ -114,16 +114,22 @@ def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: date
     fresh = fresh.checkpoint(eager=True)
     stored = es.read(name)
     touched = es.in_partitions_of(name, stored, fresh)
-    merged = R.merge_counts(touched, fresh, frozen_before).checkpoint(eager=True)
-    if not merged.isEmpty():
-        es.overwrite(name, merged)
+    # The affected-row count is observed while the merged rows are materialised.
+    counts = Observation(f"merge_{name}")
+    merged = (
+        R.merge_counts(touched, fresh, frozen_before)
+        .observe(counts, F.count("*").alias("rows"), F.count_if(F.col("action").isin("inserted", "replaced")).alias("upserted"))
+        .checkpoint(eager=True)
+    )
+    stats = counts.get
+    if stats["rows"] > 0:
+        es.overwrite(name, merged, materialised=True)
     # Read after the write, so the file listing is current; the partitions the
     # merge did not rewrite hold the kept rows.
     untouched = es.outside_partitions_of(name, es.read(name), fresh).select(*R.KEYS, "event_count").withColumn(
         "action", F.lit("kept")
     )
-    upserted = merged.where(F.col("action").isin("inserted", "replaced")).count()
-    return MergeResult(merged.unionByName(untouched), upserted)
+    return MergeResult(merged.unionByName(untouched), int(stats["upserted"]))
 
 
 def merge_hourly(es: EventStore, as_of: datetime, frozen_before: datetime | None, protect: bool = True) -> MergeResult:
