@@ -100,3 +100,27 @@ def test_late_attempt_revokes_an_accepted_event(spark, tmp_path):
     stored = spark.read.parquet(f"{store_dir}/raw_events")
     assert stored.count() == 200
     assert stored.where(F.col("seq") == 200).count() == 0 and stored.where(F.col("seq") == 1000).count() == 1
+
+
+def test_rollup_stream_merges_hours_closed_since_last_batch(spark, tmp_path):
+    from datetime import datetime
+
+    schema = "id string, event_type string, timestamp timestamp, metadata string"
+    empty = spark.createDataFrame([], "bucket_time timestamp, event_type string, event_count long")
+    tables_dir = str(tmp_path / "tables")
+    empty.write.parquet(f"{tables_dir}/hourly_stats.parquet")
+    empty.write.parquet(f"{tables_dir}/daily_stats.parquet")
+    es = M.EventStore(spark, str(tmp_path / "store")).seed(tables_dir, names=("hourly_stats", "daily_stats"))
+    source = str(tmp_path / "events")
+    spark.createDataFrame([("e1", "click", datetime(2026, 5, 1, 10, 10), "{}")], schema).write.parquet(f"{source}/a")
+
+    def run(clock):
+        events = spark.readStream.schema(schema).parquet(f"{source}/*")
+        SR.start(es, events, str(tmp_path / "ck"), M.instant(clock)).awaitTermination()
+
+    run("2026-05-01 10:30")
+    assert es.read("hourly_stats").count() == 0
+    spark.createDataFrame([("e2", "click", datetime(2026, 5, 1, 11, 5), "{}")], schema).write.parquet(f"{source}/b")
+    run("2026-05-01 11:30")
+    hours = {(r["bucket_time"], r["event_count"]) for r in es.read("hourly_stats").collect()}
+    assert hours == {(datetime(2026, 5, 1, 10), 1)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as I
 from tidemark.operators.limiter import DEFAULT_LIMIT, DEFAULT_WINDOW_MS
-from tidemark.sources import store, tables
+from tidemark.sources import schemas, store, tables
 from tidemark.sources.workspace import run_dir
 
 # Namespace mixed into ids of events created from the submission log, so that
@@ -307,7 +307,7 @@ def append_events(spark: SparkSession, tables_dir: str, store_dir: str | None =
         store.write_table(existing, path, "event_date", ["timestamp"])
     outcome = I.classify(_requests(spark, tables_dir))
     store.append_new(stored_rows(outcome), path, "event_date", ["id"], ["timestamp"])
-    return spark.read.parquet(path).select("id", "seq", "event_type", "timestamp", "metadata")
+    return spark.read.schema(schemas.APPENDED_EVENTS).parquet(path).select("id", "seq", "event_type", "timestamp", "metadata")
 
 
 # Reference SQL (DuckDB dialect). DuckDB's JSON validity test stands in for

@@ -52,9 +52,8 @@ class EventStore:
 
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
-        part = PARTITIONS[name][0]
-        df = self.spark.read.parquet(self.path(name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if part in df.columns else df
+        # The declared schema also reads an empty table, which has no files to infer from.
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def partition_of(self, name: str) -> F.Column:
         """The partition value of a row of the named table."""
@@ -160,7 +159,7 @@ def purge(es: EventStore, as_of: datetime, retention_days: int = D.RETENTION_DAY
     cutoff = as_of - timedelta(days=retention_days)
     es.record_cutoff(cutoff, as_of)
     raw_path = es.path("raw_events")
-    stored = es.spark.read.parquet(raw_path)
+    stored = es.spark.read.schema(schemas.STORED_EVENTS).parquet(raw_path)
     cut_day = floor_day(cutoff).date()
     cut_date = F.lit(cut_day.isoformat()).cast("date")
     deleted = stored.where((F.col("event_date") <= cut_date) & (F.col("timestamp") < ts(cutoff))).count()

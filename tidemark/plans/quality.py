@@ -10,7 +10,7 @@ from tidemark.functions.clock import floor_hour, instant, ts
 from tidemark.functions.timefmt import iso_millis
 from tidemark.operators import rollup as R
 from tidemark.plans import defaults as D
-from tidemark.sources import store, tables
+from tidemark.sources import schemas, store, tables
 from tidemark.sources.schemas import MAX_TYPE_LENGTH
 from tidemark.sources.workspace import run_dir
 
@@ -240,7 +240,7 @@ def load_raw_events(spark: SparkSession, tables_dir: str, store_dir: str | None
     valid = checked.where(F.col("rule").isNull()).drop("rule").withColumn("event_date", F.to_date("timestamp"))
     store.write_table(valid, f"{store_dir}/raw_events", "event_date", ["timestamp"])
     store.replace_table(checked.where(F.col("rule").isNotNull()), f"{store_dir}/rejected")
-    stored = spark.read.parquet(f"{store_dir}/raw_events")
+    stored = spark.read.schema(schemas.STORED_EVENTS).parquet(f"{store_dir}/raw_events")
     return stored.groupBy("event_date").agg(
         F.count("*").alias("rows"),
         F.count_distinct("event_type").alias("types"),

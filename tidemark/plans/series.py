@@ -11,6 +11,7 @@ from tidemark.operators import rollup as R
 from tidemark.operators import series as S
 from tidemark.plans import defaults as D
 from tidemark.sources import store, tables
+from tidemark.sources.schemas import SNAPSHOT
 from tidemark.sources.workspace import run_dir
 
 
@@ -178,7 +179,7 @@ def dashboard_snapshot(
     clock = instant(as_of)
     path = snapshot_dir or f"{run_dir(spark, 'dashboard')}/snapshot"
     if store.exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(SNAPSHOT).parquet(path)
         age = stored.agg(
             ((F.unix_micros(S.ts(clock)) - F.unix_micros(F.max("computed_at"))) / F.lit(1e6)).alias("age")
         ).first()["age"]
@@ -186,7 +187,7 @@ def dashboard_snapshot(
             return stored
     fresh = dashboard_summary(spark, tables_dir, as_of).withColumn("computed_at", S.ts(clock))
     store.replace_table(fresh, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(SNAPSHOT).parquet(path)
 
 
 # Reference SQL (DuckDB dialect) for the default arguments, used to test the

@@ -56,3 +56,21 @@ PARTITION_COLUMNS = {
     "hourly_stats": "bucket_month",
     "daily_stats": "bucket_year",
 }
+
+
+def with_partition(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A table schema plus the partition column it is stored under."""
+    return T.StructType([*schema.fields, T.StructField(name, data_type)])
+
+
+STORED_EVENTS = with_partition(RAW_EVENTS, "event_date", T.DateType())
+APPENDED_EVENTS = with_partition(
+    T.StructType([RAW_EVENTS["id"], T.StructField("seq", T.LongType()), *RAW_EVENTS.fields[1:]]),
+    "event_date",
+    T.DateType(),
+)
+SNAPSHOT = T.StructType([
+    T.StructField("event_type", T.StringType()),
+    T.StructField("last_24h_count", T.LongType()),
+    T.StructField("computed_at", T.TimestampType()),
+])

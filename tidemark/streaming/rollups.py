@@ -46,7 +46,7 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
     previous = _progress(es)
 
     if store.exists(spark, counts_path):
-        old = es.in_partitions_of("hourly_stats", spark.read.parquet(counts_path).select(*KEYS, "event_count"), totals)
+        old = es.in_partitions_of("hourly_stats", spark.read.schema(schemas.COUNTS).parquet(counts_path).select(*KEYS, "event_count"), totals)
         merged_counts = old.join(totals, KEYS, "left_anti").unionByName(totals)
     else:
         merged_counts = totals
@@ -57,7 +57,7 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
     closed_before = ts(floor_hour(as_of))
     fresh = totals.where(F.col("bucket_time") < closed_before)
     if previous is not None and floor_hour(previous) < floor_hour(as_of):
-        newly_closed = spark.read.parquet(counts_path).where(
+        newly_closed = spark.read.schema(schemas.COUNTS).parquet(counts_path).where(
             (F.col("bucket_time") >= ts(floor_hour(previous))) & (F.col("bucket_time") < closed_before)
         ).select(*KEYS, "event_count")
         fresh = fresh.unionByName(newly_closed).dropDuplicates(KEYS)
