@@ -8,8 +8,8 @@ most two per request, since the raw tier's lower bounds are whole hours or
 the request's own start) are split into whole minutes and at most two
 partial minutes, counted exactly without pairing requests with rows (see
 :func:`raw_counts`).
-Bucket lists are clamped to the span of the data, so a request reaching
-back years does not explode into empty hours.
+Requests meet the tables through an equi-join on month, so a request
+reaching back years does not explode into empty hours.
 """
 
 from __future__ import annotations
@@ -46,28 +46,48 @@ def _whole(bucket: str, step: Column) -> Column:
     return (F.col(bucket) >= F.col("raw_lo")) & (F.col(bucket) + step - MICRO <= F.col("raw_hi"))
 
 
+def _by_month(requests: DataFrame, lo: Column, hi: Column, table: DataFrame, time_col: str) -> DataFrame:
+    """Rows of ``table`` with ``lo <= time_col <= hi``, paired with each request.
+
+    Requests are exploded into the months their range covers and equi-joined
+    on the month, so the fan-out follows the rows present, not every bucket of
+    a long range.
+    """
+    months = F.sequence(F.date_trunc("month", lo), F.date_trunc("month", hi), F.expr("INTERVAL 1 MONTH"))
+    spread = requests.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi"))
+    spread = spread.withColumn("_month", F.explode(months))
+    keyed = table.withColumn("_month", F.date_trunc("month", time_col))
+    joined = spread.join(keyed, "_month").where(F.col(time_col).between(F.col("_lo"), F.col("_hi")))
+    return joined.drop("_month", "_lo", "_hi")
+
+
 def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw events per request, hour and type inside ``[raw_lo, raw_hi]``.
 
     ``requests``: ``request_id, raw_lo, raw_hi, type_filter``. Whole hours
-    come from counts per (hour, type) and whole minutes of the edge hours
-    from counts per (minute, type). The few minutes only partly inside a
-    range are counted exactly: their bounds become marker rows merged into
-    the (minute, type) group of raw rows, and a running count read at the
-    two markers gives the rows between them, with no pairing of requests and
-    rows.
+    come from counts per (hour, type) and whole minutes of the (at most two)
+    edge hours from counts per (minute, type). The few minutes only partly
+    inside a range are counted exactly: their bounds become marker rows
+    merged into the (minute, type) group of raw rows, and a running count
+    read at the two markers gives the rows between them, with no pairing of
+    requests and rows.
     """
-    span = raw.agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b"))
-    first, last = span.select(F.date_trunc("hour", "a")).scalar(), span.select(F.date_trunc("hour", "b")).scalar()
-    lo_h = F.greatest(F.date_trunc("hour", "raw_lo"), first)
-    hi_h = F.least(F.date_trunc("hour", "raw_hi"), last)
-    hours = _buckets(requests, lo_h, hi_h, HOUR, "hour").checkpoint(eager=True)
     out = ["request_id", "hour", "event_type", "n"]
-
     per_hour = raw.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "event_type").agg(F.count("*").alias("n"))
-    full_hours = hours.where(_whole("hour", HOUR)).join(per_hour, "hour").where(_match_type("type_filter"))
-
-    edges = hours.where(~_whole("hour", HOUR))
+    first_whole = F.when(
+        F.date_trunc("hour", "raw_lo") == F.col("raw_lo"), F.col("raw_lo")
+    ).otherwise(F.date_trunc("hour", "raw_lo") + HOUR)
+    last_whole = F.date_trunc("hour", F.col("raw_hi") + MICRO) - HOUR
+    full_hours = _by_month(requests, first_whole, last_whole, per_hour, "hour").where(_match_type("type_filter"))
+
+    # Edge hours: the hour holding each bound when that hour is not whole.
+    lo_edge = F.when(F.date_trunc("hour", "raw_lo") != F.col("raw_lo"), F.date_trunc("hour", "raw_lo"))
+    hi_edge = F.when(F.date_trunc("hour", F.col("raw_hi") + MICRO) != F.col("raw_hi") + MICRO, F.date_trunc("hour", "raw_hi"))
+    edges = (
+        requests.where(F.col("raw_lo") <= F.col("raw_hi"))
+        .withColumn("hour", F.explode(F.array_distinct(F.array(lo_edge, hi_edge))))
+        .where(F.col("hour").isNotNull())
+    )
     minutes = _buckets(
         edges,
         F.greatest(F.col("hour"), F.date_trunc("minute", "raw_lo")),
@@ -113,21 +133,15 @@ def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, dail
     """
     f_h = hourly.agg(F.max("bucket_time") + HOUR).scalar()
     f_d = daily.agg(F.max("bucket_time") + DAY).scalar()
-    h_first, h_last = hourly.agg(F.min("bucket_time")).scalar(), hourly.agg(F.max("bucket_time")).scalar()
-    d_first, d_last = daily.agg(F.min("bucket_time")).scalar(), daily.agg(F.max("bucket_time")).scalar()
     reqs = requests.select("request_id", "interval", "start_ts", "end_ts", "type_filter", "as_of")
     hour_reqs = reqs.where(F.col("interval") == "hour")
     day_reqs = reqs.where(F.col("interval") == "day")
     keys = ["request_id", "bucket", "event_type", "count"]
 
     # Hourly requests: stored hours from H(start), raw events from the hourly frontier.
-    h_tier = _buckets(
-        hour_reqs,
-        F.greatest(F.date_trunc("hour", "start_ts"), h_first),
-        F.least(F.date_trunc("hour", "end_ts"), h_last),
-        HOUR,
-        "bucket",
-    ).join(hourly.withColumnRenamed("bucket_time", "bucket"), "bucket").where(_match_type("type_filter"))
+    h_tier = _by_month(
+        hour_reqs, F.date_trunc("hour", "start_ts"), F.col("end_ts"), hourly.withColumnRenamed("bucket_time", "bucket"), "bucket"
+    ).where(_match_type("type_filter"))
     h_raw_lo = F.greatest(
         F.col("start_ts"),
         F.when(f_h.isNull(), F.col("start_ts")).otherwise(F.least(F.date_trunc("hour", "as_of"), f_h)),
@@ -138,21 +152,15 @@ def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, dail
 
     # Daily requests: stored days from D(start), stored hours from the daily frontier,
     # raw events from the later of the two frontiers.
-    d_tier = _buckets(
-        day_reqs,
-        F.greatest(F.date_trunc("day", "start_ts"), d_first),
-        F.least(F.date_trunc("day", "end_ts"), d_last),
-        DAY,
-        "bucket",
-    ).join(daily.withColumnRenamed("bucket_time", "bucket"), "bucket").where(_match_type("type_filter"))
+    d_tier = _by_month(
+        day_reqs, F.date_trunc("day", "start_ts"), F.col("end_ts"), daily.withColumnRenamed("bucket_time", "bucket"), "bucket"
+    ).where(_match_type("type_filter"))
     hour_lo = F.greatest(
         F.date_trunc("day", "start_ts"),
         F.when(f_d.isNull(), F.date_trunc("day", "start_ts")).otherwise(F.least(F.date_trunc("day", "as_of"), f_d)),
-        h_first,
     )
     dh_tier = (
-        _buckets(day_reqs, hour_lo, F.least(F.date_trunc("hour", "end_ts"), h_last), HOUR, "hour")
-        .join(hourly.withColumnRenamed("bucket_time", "hour"), "hour")
+        _by_month(day_reqs, hour_lo, F.col("end_ts"), hourly.withColumnRenamed("bucket_time", "hour"), "hour")
         .where(_match_type("type_filter"))
         .withColumn("bucket", F.date_trunc("day", "hour"))
     )
