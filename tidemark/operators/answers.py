@@ -8,8 +8,9 @@ most two per request, since the raw tier's lower bounds are whole hours or
 the request's own start) are split into whole minutes and at most two
 partial minutes, counted exactly without pairing requests with rows (see
 :func:`raw_counts`).
-Requests meet the tables through an equi-join on month, so a request
-reaching back years does not explode into empty hours.
+Requests meet the tables through an equi-join on hour or day keys chosen by
+the length of their range, so a request reaching back years does not
+explode into every hour and a short one does not read whole days.
 """
 
 from __future__ import annotations
@@ -17,8 +18,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-DAY = F.expr("INTERVAL 1 DAY")
+def _interval(text: str) -> Column:
+    return F.expr(f"INTERVAL {text}")
+
+
+def HOUR() -> Column:
+    return _interval("1 HOUR")
+
+
+def DAY() -> Column:
+    return _interval("1 DAY")
+
+
+def MINUTE() -> Column:
+    return _interval("1 MINUTE")
+
+
+def MICRO() -> Column:
+    return _interval("1 MICROSECOND")
+
+
+def SHORT_SPAN() -> Column:
+    return _interval("2 DAYS")
 
 
 def _match_type(filter_col: str) -> Column:
@@ -31,8 +52,6 @@ def _buckets(df: DataFrame, lo: Column, hi: Column, step: Column, name: str) ->
     return df.withColumn(name, F.explode_outer(seq)).where(F.col(name).isNotNull())
 
 
-MINUTE = F.expr("INTERVAL 1 MINUTE")
-MICRO = F.expr("INTERVAL 1 MICROSECOND")
 # Largest key set, in rows, broadcast to a semi-join here.
 BROADCAST_ROWS = 1_000_000
 
@@ -43,22 +62,27 @@ def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def _whole(bucket: str, step: Column) -> Column:
-    return (F.col(bucket) >= F.col("raw_lo")) & (F.col(bucket) + step - MICRO <= F.col("raw_hi"))
+    return (F.col(bucket) >= F.col("raw_lo")) & (F.col(bucket) + step - MICRO() <= F.col("raw_hi"))
 
 
 def _by_month(requests: DataFrame, lo: Column, hi: Column, table: DataFrame, time_col: str) -> DataFrame:
     """Rows of ``table`` with ``lo <= time_col <= hi``, paired with each request.
 
-    Requests are exploded into the months their range covers and equi-joined
-    on the month, so the fan-out follows the rows present, not every bucket of
-    a long range.
+    Requests are exploded into the hours (ranges up to two days) or days
+    (longer ranges) they cover and equi-joined on that key, so the fan-out
+    follows the rows present: short ranges do not read whole days, and long
+    ones do not explode into every hour.
     """
-    months = F.sequence(F.date_trunc("month", lo), F.date_trunc("month", hi), F.expr("INTERVAL 1 MONTH"))
     spread = requests.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi"))
-    spread = spread.withColumn("_month", F.explode(months))
-    keyed = table.withColumn("_month", F.date_trunc("month", time_col))
-    joined = spread.join(keyed, "_month").where(F.col(time_col).between(F.col("_lo"), F.col("_hi")))
-    return joined.drop("_month", "_lo", "_hi")
+    short = F.col("_hi") - F.col("_lo") <= SHORT_SPAN()
+    parts = []
+    for unit, step, cond in (("hour", HOUR(), short), ("day", DAY(), ~short)):
+        keys = F.sequence(F.date_trunc(unit, "_lo"), F.date_trunc(unit, "_hi"), step)
+        side = spread.where(cond).withColumn("_key", F.explode(keys)).withColumn("_unit", F.lit(unit))
+        keyed = table.withColumn("_key", F.date_trunc(unit, time_col)).withColumn("_unit", F.lit(unit))
+        parts.append(side.join(keyed, ["_unit", "_key"]))
+    joined = parts[0].unionByName(parts[1])
+    return joined.where(F.col(time_col).between(F.col("_lo"), F.col("_hi"))).drop("_key", "_unit", "_lo", "_hi")
 
 
 def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
@@ -76,13 +100,13 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
     per_hour = raw.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "event_type").agg(F.count("*").alias("n"))
     first_whole = F.when(
         F.date_trunc("hour", "raw_lo") == F.col("raw_lo"), F.col("raw_lo")
-    ).otherwise(F.date_trunc("hour", "raw_lo") + HOUR)
-    last_whole = F.date_trunc("hour", F.col("raw_hi") + MICRO) - HOUR
+    ).otherwise(F.date_trunc("hour", "raw_lo") + HOUR())
+    last_whole = F.date_trunc("hour", F.col("raw_hi") + MICRO()) - HOUR()
     full_hours = _by_month(requests, first_whole, last_whole, per_hour, "hour").where(_match_type("type_filter"))
 
     # Edge hours: the hour holding each bound when that hour is not whole.
     lo_edge = F.when(F.date_trunc("hour", "raw_lo") != F.col("raw_lo"), F.date_trunc("hour", "raw_lo"))
-    hi_edge = F.when(F.date_trunc("hour", F.col("raw_hi") + MICRO) != F.col("raw_hi") + MICRO, F.date_trunc("hour", "raw_hi"))
+    hi_edge = F.when(F.date_trunc("hour", F.col("raw_hi") + MICRO()) != F.col("raw_hi") + MICRO(), F.date_trunc("hour", "raw_hi"))
     edges = (
         requests.where(F.col("raw_lo") <= F.col("raw_hi"))
         .withColumn("hour", F.explode(F.array_distinct(F.array(lo_edge, hi_edge))))
@@ -91,16 +115,16 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
     minutes = _buckets(
         edges,
         F.greatest(F.col("hour"), F.date_trunc("minute", "raw_lo")),
-        F.least(F.col("hour") + HOUR - MINUTE, F.date_trunc("minute", "raw_hi")),
-        MINUTE,
+        F.least(F.col("hour") + HOUR() - MINUTE(), F.date_trunc("minute", "raw_hi")),
+        MINUTE(),
         "minute",
     ).checkpoint(eager=True)
     rows = raw.select(F.date_trunc("minute", "timestamp").alias("minute"), "event_type", "timestamp")
     edge_rows = _semi(rows, minutes.select("minute"), "minute")
     per_minute = edge_rows.groupBy("minute", "event_type").agg(F.count("*").alias("n"))
-    full_minutes = minutes.where(_whole("minute", MINUTE)).join(per_minute, "minute").where(_match_type("type_filter"))
+    full_minutes = minutes.where(_whole("minute", MINUTE())).join(per_minute, "minute").where(_match_type("type_filter"))
 
-    parts = minutes.where(~_whole("minute", MINUTE))
+    parts = minutes.where(~_whole("minute", MINUTE()))
     part_rows = _semi(edge_rows, parts.select("minute"), "minute")
     types_there = part_rows.select("minute", "event_type").distinct()
     marks = parts.join(types_there, "minute").where(_match_type("type_filter"))
@@ -131,8 +155,8 @@ def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, dail
 
     ``requests``: ``request_id, interval, start_ts, end_ts, type_filter, as_of``.
     """
-    f_h = hourly.agg(F.max("bucket_time") + HOUR).scalar()
-    f_d = daily.agg(F.max("bucket_time") + DAY).scalar()
+    f_h = hourly.agg(F.max("bucket_time") + HOUR()).scalar()
+    f_d = daily.agg(F.max("bucket_time") + DAY()).scalar()
     reqs = requests.select("request_id", "interval", "start_ts", "end_ts", "type_filter", "as_of")
     hour_reqs = reqs.where(F.col("interval") == "hour")
     day_reqs = reqs.where(F.col("interval") == "day")
@@ -176,10 +200,11 @@ def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, dail
         dh_tier.select("request_id", "bucket", "event_type", F.col("event_count").alias("count")),
         d_raw.select("request_id", "bucket", "event_type", F.col("n").alias("count")),
     ]
-    union = tiers[0]
-    for t in tiers[1:]:
-        union = union.unionByName(t)
-    totals = union.groupBy("request_id", "bucket", "event_type").agg(F.sum("count").cast("long").alias("count"))
-    return totals.where(F.col("count") != 0).join(reqs.select("request_id", "interval"), "request_id").select(
-        "request_id", "interval", *keys[1:]
-    )
+    labels = ["hour", "hour", "day", "day", "day"]
+    # The interval travels with each tier, so the result needs no join back to the requests.
+    union = None
+    for label, tier in zip(labels, tiers):
+        part = tier.withColumn("interval", F.lit(label))
+        union = part if union is None else union.unionByName(part)
+    totals = union.groupBy("request_id", "interval", "bucket", "event_type").agg(F.sum("count").cast("long").alias("count"))
+    return totals.where(F.col("count") != 0)
