@@ -69,3 +69,18 @@ def test_snapshot_reuse(spark, tables_dir, tmp_path):
     fresh = SP.dashboard_snapshot(spark, tables_dir, as_of="2023-10-03 10:31:01", snapshot_dir=path).collect()
     assert {r["computed_at"] for r in fresh} == {datetime(2023, 10, 3, 10, 31, 1)}
     assert sorted((r["event_type"], r["last_24h_count"]) for r in first) == [("pageview", 3), ("signup", 3)]
+
+
+def test_ingest_rerun_stores_nothing_twice(spark, data_root, tmp_path):
+    from tidemark.plans import ingest
+
+    folder, store_dir = f"{data_root}/sf0.001", str(tmp_path / "ingest")
+    first = ingest.ingest_events(spark, folder, store_dir)
+    accepted = first.where(F.col("status") == 201).count()
+    events = spark.read.parquet(f"{store_dir}/raw_events")
+    assert events.count() == accepted and events.select("id").distinct().count() == accepted
+    rejected = spark.read.parquet(f"{store_dir}/quarantine").count()
+    assert rejected == first.count() - accepted
+    ingest.ingest_events(spark, folder, store_dir)
+    assert spark.read.parquet(f"{store_dir}/raw_events").count() == accepted
+    assert spark.read.parquet(f"{store_dir}/quarantine").count() == rejected

@@ -272,13 +272,16 @@ def quarantine_rows(outcome: DataFrame) -> DataFrame:
     )
 
 
-def store_outcome(outcome: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Append accepted events and quarantine rejected attempts, skipping stored seqs."""
+def store_outcome(outcome: DataFrame, store_dir: str, materialised: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Append accepted events and quarantine rejected attempts, skipping stored seqs.
+
+    ``materialised`` says ``outcome`` reads from a checkpoint already.
+    """
     events = store.append_new(
-        stored_rows(outcome), f"{store_dir}/raw_events", "event_date", ["id"], ["timestamp"]
+        stored_rows(outcome), f"{store_dir}/raw_events", "event_date", ["id"], ["timestamp"], materialised
     )
     rejected = store.append_new(
-        quarantine_rows(outcome), f"{store_dir}/quarantine", "arrival_date", ["seq"], ["received_at"]
+        quarantine_rows(outcome), f"{store_dir}/quarantine", "arrival_date", ["seq"], ["received_at"], materialised
     )
     return events, rejected
 
@@ -291,7 +294,7 @@ def ingest_events(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """
     store_dir = store_dir or run_dir(spark, "ingest")
     outcome = I.classify(_requests(spark, tables_dir)).checkpoint(eager=True)
-    store_outcome(outcome, store_dir)
+    store_outcome(outcome, store_dir, materialised=True)
     return outcome.select("seq", "status", "event_type", "timestamp", "metadata")
 
 
