@@ -68,9 +68,11 @@ def client_of(xff, remote):
     return remote if remote is not None else "127.0.0.1"
 
 
-def classify(rows):
+def classify(rows, details=None):
+    """Outcome per seq; ``details`` (a dict), when given, gets client, t_ms and window count."""
     out = {}
     attempts = defaultdict(list)
+    details = {} if details is None else details
     for seq, received, xff, remote, body in rows:
         if seq in out:
             continue
@@ -78,6 +80,7 @@ def classify(rows):
         t_ms = int(received.replace(tzinfo=timezone.utc).timestamp() * 1000) if received.tzinfo is None else int(received.timestamp() * 1000)
         received_ms = received.replace(microsecond=received.microsecond // 1000 * 1000)
         client = client_of(xff, remote)
+        details[seq] = {"client": client, "t_ms": t_ms, "received": received, "window": None, "body": (kind, value)}
         if kind not in ("object", "array"):
             out[seq] = ["malformed", None, None]
             continue
@@ -102,6 +105,7 @@ def classify(rows):
         for i, (t, seq) in enumerate(items):
             while times[lo] <= t - 60_000:
                 lo += 1
+            details[seq]["window"] = i - lo + 1
             if i - lo + 1 > 200:
                 out[seq] = ["limited", None, None]
     return out
