@@ -177,12 +177,17 @@ def top_clients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Attempts per UTC hour and an estimate of the distinct clients behind them."""
+def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Attempts per UTC hour and an estimate of the distinct clients behind them.
+
+    Uses a mergeable HLL sketch (2**14 buckets, about 0.8% standard error).
+    While an hour has few clients the sketch still holds them as a list, so
+    small counts come out exact.
+    """
     attempts = _distinct_attempts(spark, tables_dir)
     return attempts.groupBy(F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.count("*").alias("attempts"),
-        F.approx_count_distinct("client", rsd).cast("double").alias("clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_config_k)).cast("double").alias("clients"),
     )
 
 
