@@ -13,56 +13,54 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import checkpointed, read
 
-#: A shingle starts at each word start, and every ten characters within longer words. Scripts
-#: without spaces between words start one at each character.
-SHINGLES = r"(?=(\S.{0,9}))(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|\S{1,10})"
+#: A shingle starts at each word start and every ten characters within longer words. Outside the
+#: Latin script, where words may have no spaces between them, one starts at each character.
+SHINGLES = r"(?=([^ ].{0,9}))(?:[\x21-ɏ]{1,10}|[^ ])"
 
 
-def shingle_hashes(line: Column) -> Column:
-    shingles = F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
-    return F.transform(shingles, lambda s: F.xxhash64(s))
+def shingle_hashes(line: str) -> Column:
+    shingles = F.regexp_extract_all(F.col(line), F.lit(SHINGLES), F.lit(1))
+    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
-def band_keys(hashes: Column, bands: int, rows: int) -> Column:
-    """One key per band, made of the ``rows`` smallest shingles in the band's own order.
+def band_keys(signature: str, minima: int) -> Column:
+    """A key for each pair of the signature's minima.
 
-    Exclusive-or with a constant reorders the hashes, so one hash per shingle
-    serves all bands. Two lines of similarity s share a band's key with a
-    probability near s^rows.
+    Lines share a pair unless two or more of the lowest shingles of either are
+    missing in the other: at a similarity of 0.8 they share one in 99 of 100 cases.
     """
-    salts = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 63) for band in range(bands)]
     return F.array(*[
-        F.xxhash64(F.slice(F.sort_array(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(salt)))), 1, rows), F.lit(band))
-        for band, salt in enumerate(salts)
+        F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))) for i in range(minima) for j in range(i + 1, minima)
     ])
 
 
-def similar_lines(distinct: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
+def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFrame:
     """Links ``(a, b)`` between different lines whose shingle sets have at least the given Jaccard similarity.
 
-    ``distinct`` has ``(line_id, line)``, each line once. Lines that share a
-    band key are not paired with each other but each with the first of them
-    and with its predecessor, so the pairs grow with the lines, not with the
-    square of a group.
+    ``distinct`` has ``(line_id, line)``, each line once. A line's signature is
+    its ``minima`` smallest shingle hashes. Lines that share a band key are
+    not paired with each other, but each with the first of them and with its
+    predecessor in the order of signatures. So the pairs grow with the lines,
+    not with the square of a group.
     """
-    hashed = distinct.select("line_id", shingle_hashes(F.col("line")).alias("hashes"))
-    keyed = hashed.where(F.size("hashes") > rows).select("line_id", F.explode(band_keys(F.col("hashes"), bands, rows)).alias("band_key"))
-    group = Window.partitionBy("band_key").orderBy("line_id")
-    near = keyed.select("line_id", F.array(F.first("line_id").over(group), F.lag("line_id").over(group)).alias("others"))
-    pairs = (
-        near.where(F.col("others")[1].isNotNull())
-        .select(F.explode("others").alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
+    signed = distinct.select("line_id", F.slice(F.sort_array(shingle_hashes("line")), 1, minima).alias("signature"))
+    keyed = signed.where(F.size("signature") == minima).select(
+        "line_id", F.xxhash64("signature").alias("rank"), F.explode(band_keys("signature", minima)).alias("band_key")
     )
-    of = lambda side: distinct.select(F.col("line_id").alias(side), F.array_distinct(shingle_hashes(F.col("line"))).alias(f"{side}_hashes"))
-    common = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    return (
-        pairs.join(of("a"), "a").join(of("b"), "b")
-        .where(common >= similarity * (F.size("a_hashes") + F.size("b_hashes") - common)).select("a", "b")
+    group = Window.partitionBy("band_key").orderBy("rank", "line_id")
+    near = keyed.select("line_id", F.first("line_id").over(group).alias("first"), F.lag("line_id").over(group).alias("previous"))
+    pairs = (
+        near.where("previous is not null")
+        .select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
     )
+    text_of = lambda side: distinct.select(F.col("line_id").alias(side), F.col("line").alias(f"{side}_line"))
+    a_shingles, b_shingles = shingle_hashes("a_line"), shingle_hashes("b_line")
+    alike = F.size(F.array_intersect(a_shingles, b_shingles)) >= similarity * F.size(F.array_union(a_shingles, b_shingles))
+    return pairs.join(text_of("a"), "a").join(text_of("b"), "b").where(alike).select("a", "b")
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, bands: int = 8, rows: int = 3, min_chars: int = 20
+    docs: DataFrame, similarity: float = 0.8, minima: int = 4, min_chars: int = 20
 ) -> DataFrame:
     """Lines to take out of each document: ``(doc_id, line_ids)``, for documents that lose any.
 
@@ -76,7 +74,7 @@ def repeated_lines(
         .where(F.length("line") >= min_chars).select("doc_id", F.xxhash64("line").alias("line_id"), "line")
     )
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
-    links = similar_lines(distinct, similarity, bands, rows)
+    links = similar_lines(distinct, similarity, minima)
     components = connected_components(links)
     members = checkpointed(components.union(components.select("component", "component")).distinct())
 
