@@ -29,8 +29,10 @@ def band_keys(signature: str, minima: int) -> Column:
     Lines share a pair unless two or more of the lowest shingles of either are
     missing in the other: at a similarity of 0.8 they share one in 99 of 100 cases.
     """
+    whole = F.get(signature, F.lit(minima - 1)).isNotNull()
     return F.array(*[
-        F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))) for i in range(minima) for j in range(i + 1, minima)
+        F.when(whole, F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))))
+        for i in range(minima) for j in range(i + 1, minima)
     ])
 
 
@@ -44,19 +46,24 @@ def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFr
     not with the square of a group.
     """
     signed = distinct.select("line_id", F.slice(F.sort_array(shingle_hashes("line")), 1, minima).alias("signature"))
-    keyed = signed.where(F.size("signature") == minima).select(
+    keyed = signed.select(
         "line_id", F.xxhash64("signature").alias("rank"), F.explode(band_keys("signature", minima)).alias("band_key")
-    )
+    ).where("band_key is not null")
     group = Window.partitionBy("band_key").orderBy("rank", "line_id")
     near = keyed.select("line_id", F.first("line_id").over(group).alias("first"), F.lag("line_id").over(group).alias("previous"))
     pairs = (
         near.where("previous is not null")
         .select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
     )
-    text_of = lambda side: distinct.select(F.col("line_id").alias(side), F.col("line").alias(f"{side}_line"))
-    a_shingles, b_shingles = shingle_hashes("a_line"), shingle_hashes("b_line")
-    alike = F.size(F.array_intersect(a_shingles, b_shingles)) >= similarity * F.size(F.array_union(a_shingles, b_shingles))
-    return pairs.join(text_of("a"), "a").join(text_of("b"), "b").where(alike).select("a", "b")
+    pairs = checkpointed(pairs)
+    candidates = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    hashed = candidates.join(distinct, "line_id").select("line_id", shingle_hashes("line").alias("shingles"))
+    side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    # common / (a + b - common) >= similarity, solved for the common shingles
+    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        F.size(F.array_intersect("a_shingles", "b_shingles")) >= enough
+    ).select("a", "b")
 
 
 def repeated_lines(
