@@ -198,8 +198,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digests(tokenized(read(spark, tables_dir, "documents")))
 
 
-def digests(tokens: DataFrame) -> DataFrame:
-    """Checksums in place of token ids and decoded bytes, for comparing runs and tokenizers."""
+def digests(tokens: DataFrame, *kept: str) -> DataFrame:
+    """Checksums of token ids and decoded bytes, for comparing runs and tokenizers, with any columns to keep."""
     return tokens.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id", *kept, "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -65,7 +65,7 @@ def expected_pieces(word: bytes, chances: dict[bytes, tuple[float, ...]]) -> Ite
                 yield word[start:end], ahead[start] * chance[0] * behind[end] / ahead[-1]
 
 
-def learn(labelled: DataFrame, pieces: list[bytes], documents: int = 400, rounds: int = 2) -> tuple[list[str], dict[bytes, tuple[float, ...]]]:
+def learn(labelled: DataFrame, pieces: list[bytes], documents: int = 200, rounds: int = 2) -> tuple[list[str], dict[bytes, tuple[float, ...]]]:
     """Languages, and each piece's probability in each of them.
 
     ``labelled`` has ``(doc_id, text, lang)``. At most ``documents`` texts of each
@@ -85,7 +85,7 @@ def learn(labelled: DataFrame, pieces: list[bytes], documents: int = 400, rounds
             yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "word", "n"])
 
     sample = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang").join(picked, "doc_id")
-    words = checkpointed(sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    words = checkpointed(sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).repartition(32))
     languages = sorted(row["lang"] for row in words.select("lang").distinct().collect())
     chances = {piece: (1 / len(pieces),) * len(languages) for piece in pieces}
     for _ in range(rounds if languages else 0):
