@@ -86,12 +86,12 @@ def repeated_lines(
     members = checkpointed(components.union(components.select("component", "component")).distinct())
 
     places = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    placed = places.join(members.withColumnRenamed("node", "line_id"), "line_id", "left")
-    kept = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("first_doc", "line_id")).alias("kept"))
-    stays = F.coalesce(F.col("kept.line_id") == F.col("line_id"), F.lit(True))
+    placed = members.withColumnRenamed("node", "line_id").join(places, "line_id")
+    kept = placed.groupBy("component").agg(F.min(F.struct("first_doc", "line_id")).alias("kept"))
+    losers = placed.join(kept, "component").where("line_id != kept.line_id").select("line_id", F.lit(True).alias("lost"))
     decided = (
-        placed.join(kept, "component", "left").where(~stays | (F.col("first_doc") != F.col("last_doc")))
-        .select("line_id", F.when(stays, F.col("first_doc")).alias("home"))
+        places.join(losers, "line_id", "left").where("lost or first_doc != last_doc")
+        .select("line_id", F.when(F.col("lost").isNull(), F.col("first_doc")).alias("home"))
     )
     return (
         lines.select("doc_id", "line_id").join(decided, "line_id").where("home is null or home != doc_id")
