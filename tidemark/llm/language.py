@@ -117,19 +117,20 @@ def identify(docs: DataFrame, languages: list[str], chances: dict[bytes, tuple[f
     equally likely before. A text without a letter, and any text if no language
     was learned, is ``und`` with the score 0. Ties go to the first language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chances)
+    # a worker keeps the broadcast from task to task, and with it the words that it has summed up
+    shared = docs.sparkSession.sparkContext.broadcast((chances, {}))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import regex
 
-        find, known = regex.compile(WORD).findall, {}
+        find, (pieces, known) = regex.compile(WORD).findall, shared.value
 
         def logs(word: str) -> list[float]:
             found = known.get(word)
             if found is None:
                 if len(known) >= 200_000:
                     known.clear()
-                sums = forward(spelled(word), shared.value, len(languages))[-1]
+                sums = forward(spelled(word), pieces, len(languages))[-1]
                 found = known[word] = [math.log(max(s, 1e-300)) for s in sums]
             return found
 
