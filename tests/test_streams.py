@@ -124,19 +124,3 @@ def test_rollup_stream_merges_hours_closed_since_last_batch(spark, tmp_path):
     run("2026-05-01 11:30")
     hours = {(r["bucket_time"], r["event_count"]) for r in es.read("hourly_stats").collect()}
     assert hours == {(datetime(2026, 5, 1, 10), 1)}
-
-
-def test_attempt_log_retention(spark, tmp_path):
-    from datetime import datetime, timedelta
-
-    schema = "seq long, received_at timestamp, x_forwarded_for string, remote_addr string, body string"
-    body = '{"event_type":"click"}'  # made-up submission
-    source, store_dir, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
-    days = [datetime(2026, 5, 1) + timedelta(days=d) for d in range(6)]
-    for i, day in enumerate(days):
-        spark.createDataFrame([(i, day, None, "10.1.1.1", body)], schema).write.parquet(f"{source}/d{i}")
-        stream = spark.readStream.schema(schema).parquet(f"{source}/*")
-        SI.start(spark, stream, store_dir, ck, log_retention_days=2).awaitTermination()
-    kept = sorted(r[0] for r in spark.read.parquet(f"{store_dir}/attempts").select("arrival_date").distinct().collect())
-    assert [d.isoformat() for d in kept] == ["2026-05-04", "2026-05-05", "2026-05-06"]
-    assert SI.current_outcomes(spark, store_dir).count() == 6

@@ -183,7 +183,7 @@ def dashboard_snapshot(
         age = stored.agg(
             ((F.unix_micros(S.ts(clock)) - F.unix_micros(F.max("computed_at"))) / F.lit(1e6)).alias("age")
         ).first()["age"]
-        if age is not None and 0 <= age < SNAPSHOT_TTL_SECONDS:
+        if age is not None and age < SNAPSHOT_TTL_SECONDS:
             return stored
     fresh = dashboard_summary(spark, tables_dir, as_of).withColumn("computed_at", S.ts(clock))
     store.replace_table(fresh, path)
