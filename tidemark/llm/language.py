@@ -9,11 +9,11 @@ from a bounded sample of labelled documents.
 from __future__ import annotations
 
 import base64
-import math
 import os
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,41 +110,94 @@ def learn(labelled: DataFrame, pieces: list[bytes], documents: int = 200, rounds
     return languages, chances
 
 
-def identify(docs: DataFrame, languages: list[str], chances: dict[bytes, tuple[float, ...]]) -> DataFrame:
+class WordChances:
+    """The forward algorithm over many words at once.
+
+    Pieces are found by a 64-bit polynomial hash, which grows by a byte for all
+    words of one length together.
+    """
+
+    STEP = np.uint64(0x9E3779B97F4A7C15)
+    SLOT_BITS = np.uint64(44)
+
+    def __init__(self, chances: dict[bytes, tuple[float, ...]], languages: int):
+        hashes = np.zeros(len(chances), np.uint64)
+        for i, piece in enumerate(chances):
+            value = 0
+            for byte in piece:
+                value = (value * int(self.STEP) + byte + 1) & 0xFFFFFFFFFFFFFFFF
+            hashes[i] = value
+        order = np.argsort(hashes)
+        self.hashes, self.languages = hashes[order], languages
+        self.chances = np.array(list(chances.values()), np.float64).reshape(len(chances), languages)[order]
+        self.slots = np.zeros(1 << (64 - int(self.SLOT_BITS)), bool)  # rules most strings out before the search
+        self.slots[self.hashes >> self.SLOT_BITS] = True
+
+    def logs(self, words: list[str]) -> np.ndarray:
+        """The logarithm of each word's probability in each language."""
+        out = np.empty((len(words), self.languages))
+        spellings = [spelled(word) for word in words]
+        lengths = np.fromiter(map(len, spellings), np.int64, len(words))
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            letters = np.frombuffer(b"".join(spellings[i] for i in at), np.uint8).reshape(len(at), length).astype(np.uint64) + np.uint64(1)
+            out[at] = np.log(np.maximum(self._forward(letters), 1e-300))
+        return out
+
+    def _forward(self, letters: np.ndarray) -> np.ndarray:
+        sums = [np.ones((len(letters), self.languages))]
+        running: list[np.ndarray] = []
+        for end in range(1, letters.shape[1] + 1):
+            running.append(np.zeros(len(letters), np.uint64))
+            total = np.zeros((len(letters), self.languages))
+            for start in range(max(0, end - LONGEST_PIECE), end):
+                running[start] = running[start] * self.STEP + letters[:, end - 1]
+                maybe = np.flatnonzero(self.slots[running[start] >> self.SLOT_BITS])
+                wanted = running[start][maybe]
+                place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+                found = self.hashes[place] == wanted
+                maybe, place = maybe[found], place[found]
+                total[maybe] += sums[start][maybe] * self.chances[place]
+            sums.append(total)
+        return sums[-1]
+
+
+class Numbered(dict):
+    """Numbers words in the order of their first lookup."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def identify(docs: DataFrame, languages: list[str], chances: dict[bytes, tuple[float, ...]], together: int = 1000) -> DataFrame:
     """``(doc_id, lang_pred, score)`` of every whole text.
 
     ``score`` is the language's probability given the text, all languages being
     equally likely before. A text without a letter, and any text if no language
     was learned, is ``und`` with the score 0. Ties go to the first language.
+    The different words of ``together`` texts are summed up at once.
     """
-    # a worker keeps the broadcast from task to task, and with it the words that it has summed up
-    shared = docs.sparkSession.sparkContext.broadcast((chances, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(chances)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import regex
 
-        find, (pieces, known) = regex.compile(WORD).findall, shared.value
-
-        def logs(word: str) -> list[float]:
-            found = known.get(word)
-            if found is None:
-                if len(known) >= 200_000:
-                    known.clear()
-                sums = forward(spelled(word), pieces, len(languages))[-1]
-                found = known[word] = [math.log(max(s, 1e-300)) for s in sums]
-            return found
-
+        find, model = regex.compile(WORD).findall, WordChances(shared.value, len(languages)) if languages else None
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = Counter(find((text or "").lower())) if languages else {}
-                if not words:
-                    rows.append(("und", 0.0))
-                    continue
-                totals = [math.fsum(column) for column in zip(*([n * x for x in logs(word)] for word, n in words.items()))]
-                best = max(totals)
-                rows.append((languages[totals.index(best)], 1 / sum(math.exp(t - best) for t in totals)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [r[0] for r in rows], "score": [r[1] for r in rows]})
+            for begin in range(0, len(batch), together):
+                rows, numbers = batch.iloc[begin : begin + together], Numbered()
+                texts = [np.array([numbers[word] for word in find((text or "").lower())], np.int64) for text in rows["text"]]
+                logs = model.logs(list(numbers)) if model else None
+                found = []
+                for words in texts:
+                    if model is None or not len(words):
+                        found.append(("und", 0.0))
+                        continue
+                    totals = logs[words].sum(axis=0)
+                    best = int(totals.argmax())
+                    found.append((languages[best], 1 / float(np.exp(totals - totals[best]).sum())))
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
     return docs.select("doc_id", "text").mapInPandas(score, SCHEMA)
 
