@@ -66,36 +66,53 @@ def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFr
     ).select("a", "b")
 
 
+def own_lines(min_chars: int) -> Column:
+    """A document's lines, each one of at least ``min_chars`` characters once.
+
+    Shorter lines all stay. Their number and a line break stand before them,
+    which no other line has.
+    """
+    return F.array_distinct(F.transform(F.split("text", "\n"), lambda line, i: F.when(F.length(line) >= min_chars, line).otherwise(
+        F.concat(i.cast("string"), F.lit("\n"), line)
+    )))
+
+
+def is_long(line: Column) -> Column:
+    return ~F.contains(line, F.lit("\n"))
+
+
 def repeated_lines(
     docs: DataFrame, similarity: float = 0.8, minima: int = 4, min_chars: int = 20
 ) -> DataFrame:
-    """Lines to take out of each document: ``(doc_id, line_ids)``, for documents that lose any.
+    """Lines to take out of each document: ``(row_key, places)``, for documents that lose any.
 
     Of each component of alike lines, the line stays whose document has the
-    smallest ``doc_id``. A ``line_id`` is the 64-bit hash of a line's text.
-    Lines with fewer than ``min_chars`` characters are left alone. Documents
-    with null ``doc_id`` or null text take no part.
+    smallest ``doc_id``. Places count from 0 in :func:`own_lines`; ``row_key``
+    is the hash of ``doc_id`` and ``text``. Lines with fewer than
+    ``min_chars`` characters are left alone. Documents with null ``doc_id`` or
+    null text take no part.
     """
     lines = (
-        docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.length("line") >= min_chars).select("doc_id", F.xxhash64("line").alias("line_id"), "line")
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(own_lines(min_chars)).alias("place", "line"))
+        .where(is_long(F.col("line"))).select("doc_id", "row_key", "place", F.xxhash64("line").alias("line_id"), "line")
     )
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
     links = similar_lines(distinct, similarity, minima)
     components = connected_components(links)
     members = checkpointed(components.union(components.select("component", "component")).distinct())
 
-    places = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    placed = members.withColumnRenamed("node", "line_id").join(places, "line_id")
+    homes = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    placed = members.withColumnRenamed("node", "line_id").join(homes, "line_id")
     kept = placed.groupBy("component").agg(F.min(F.struct("first_doc", "line_id")).alias("kept"))
     losers = placed.join(kept, "component").where("line_id != kept.line_id").select("line_id", F.lit(True).alias("lost"))
     decided = (
-        places.join(losers, "line_id", "left").where("lost or first_doc != last_doc")
+        homes.join(losers, "line_id", "left").where("lost or first_doc != last_doc")
         .select("line_id", F.when(F.col("lost").isNull(), F.col("first_doc")).alias("home"))
     )
     return (
-        lines.select("doc_id", "line_id").join(decided, "line_id").where("home is null or home != doc_id")
-        .groupBy("doc_id").agg(F.collect_set("line_id").alias("line_ids"))
+        lines.select("doc_id", "row_key", "place", "line_id").join(decided, "line_id").where("home is null or home != doc_id")
+        .groupBy("row_key").agg(F.collect_set("place").alias("places"))
     )
 
 
@@ -109,23 +126,20 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     Options are those of :func:`repeated_lines`. Null and empty texts, and
     documents without ``doc_id``, stay as they are.
     """
-    min_chars = options.get("min_chars", 20)
-    gone = repeated_lines(docs, **options).select(F.col("doc_id").alias("_doc"), F.col("line_ids").alias("_gone"))
-    long_line = lambda line: F.length(line) >= min_chars
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left").withColumn("_lines", F.split("text", "\n"))
-    ids = F.transform("_lines", lambda line: F.when(long_line(line), F.xxhash64(line)))
-    once = F.size(F.array_distinct(F.array_compact("_ids"))) == F.size(F.array_compact("_ids"))
-    left = F.filter("_lines", lambda line, i: F.get("_ids", i).isNull() | (
-        ~F.coalesce(F.array_contains("_gone", F.get("_ids", i)), F.lit(False))
-        & (F.col("_once") | (F.array_position("_ids", F.get("_ids", i)) == i + 1))
-    ))
-    spent = F.exists("_lines", long_line) & ~F.exists("_left", long_line)
-    touched = F.col("doc_id").isNotNull() & (F.col("_gone").isNotNull() | ~F.col("_once"))
-    out = joined.withColumn("_ids", ids).withColumn("_once", once).withColumn("_left", F.when(touched, left))
-    out = out.withColumn("_left", F.when(touched & spent, F.array().cast("array<string>")).otherwise(F.col("_left")))
-    text = F.when(touched, F.array_join("_left", "\n")).otherwise(F.col("text"))
-    dropped = F.when(touched, F.size("_lines") - F.size("_left")).otherwise(0).alias("lines_dropped")
-    return out.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], dropped)
+    gone = repeated_lines(docs, **options).select(F.col("row_key").alias("_row"), F.col("places").alias("_gone"))
+    joined = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left")
+    own = joined.withColumn("_own", F.when(F.col("doc_id").isNotNull(), own_lines(options.get("min_chars", 20))))
+    places = F.sequence(F.lit(0), F.size("_own") - 1)
+    spent = F.size("_gone") == F.size(F.filter("_own", is_long))
+    none = F.array().cast("array<int>")
+    left = own.withColumn("_left", F.when(F.col("_gone").isNull(), places).when(spent, none).otherwise(F.array_except(places, "_gone")))
+    dropped = F.when(F.col("_own").isNotNull(), F.size(F.split("text", "\n")) - F.size("_left")).otherwise(0)
+    counted = left.withColumn("_dropped", dropped)
+    rest = F.array_join(F.transform("_left", lambda place: F.substring_index(F.get("_own", place), "\n", -1)), "\n")
+    text = F.when(F.col("_dropped") > 0, rest).otherwise(F.col("text")).alias("text")
+    return counted.select(
+        *[text if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], F.col("_dropped").alias("lines_dropped")
+    )
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
