@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,25 @@ from tidemark.llm.tables import read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 62
 #: Pieces and token pairs remembered by a worker; its memory stays bounded on any text.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+#: Prefixes of up to so many bytes are looked up among those of earlier pieces.
+SHARED_PREFIX = 24
+
+
+class TokenLengths(dict):
+    """For the last three bytes of a text, or fewer if it has no more: how long a token at its end can be, longest first."""
+
+    def __init__(self, tokens: Iterable[bytes]):
+        self.by_tail: dict[bytes, set[int]] = {}
+        for token in tokens:
+            self.by_tail.setdefault(token[-3:], set()).add(len(token))
+
+    def __missing__(self, tail: bytes) -> list[int]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        shorter = {len(tail) - i for i in range(1, len(tail)) if tail[i:] in self.by_tail}
+        self[tail] = found = sorted(self.by_tail.get(tail, set()) | shorter, reverse=True)
+        return found
 
 
 class Vocabulary:
@@ -34,7 +52,9 @@ class Vocabulary:
         self.longest = max(map(len, self.ranks))
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self.known_fits: dict[tuple[int, int], bool] = {}
+        self.lengths = TokenLengths(self.ranks)
+        self.prefixes: dict[bytes, int] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes a token of two bytes or more."""
@@ -64,11 +84,11 @@ class Vocabulary:
         merges that took its two parts away. Of equal merges the left one
         comes first.
         """
-        known = self._fits.get((left, right))
+        known = self.known_fits.get((left, right))
         if known is None:
-            if len(self._fits) >= 5 * REMEMBERED:
-                self._fits.clear()
-            known = self._fits[left, right] = self._stay_apart(left, right)
+            if len(self.known_fits) >= 2 * REMEMBERED:
+                self.known_fits.clear()
+            known = self.known_fits[left, right] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -89,19 +109,38 @@ class PrefixEncoding:
         self.append(piece)
 
     def _last_token(self, end: int) -> int:
-        ranks, fits = self.vocabulary.ranks, self.vocabulary.fits
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(self.piece[start:end])
-            if token is not None and (start == 0 or fits(self.last[start], token)):
+        vocabulary, piece, last = self.vocabulary, self.piece, self.last
+        token_of, known = vocabulary.ranks.get, vocabulary.known_fits.get
+        for length in vocabulary.lengths[piece[max(0, end - 3) : end]]:
+            start = end - length
+            if start < 0:
+                continue
+            token = token_of(piece[start:end])
+            if token is None:
+                continue
+            if start == 0:
+                return token
+            fit = known((last[start], token))
+            if fit or fit is None and vocabulary.fits(last[start], token):
                 return token
         raise ValueError("the vocabulary lacks a byte")
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is known of the old prefixes still holds."""
         begin = len(self.piece) + 1
-        self.piece += more
-        for end in range(begin, len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+        self.piece = piece = self.piece + more
+        last, prefixes = self.last, self.vocabulary.prefixes
+        for end in range(begin, len(piece) + 1):
+            if end > SHARED_PREFIX:
+                last.append(self._last_token(end))
+                continue
+            prefix = piece[:end]
+            token = prefixes.get(prefix)
+            if token is None:
+                if len(prefixes) >= 2 * REMEMBERED:
+                    prefixes.clear()
+                token = prefixes[prefix] = self._last_token(end)
+            last.append(token)
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in the place of the bytes from ``start`` to ``end``.
