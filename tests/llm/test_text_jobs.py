@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -132,3 +133,18 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for job in (near_copies.without_near_copies, lines.drop_repeated_lines, mixing.repeat_by_source, language.learn_and_identify, bpe.tokenized):
         assert job(none).collect() == []
+
+
+def test_words_summed_together_equal_the_forward_algorithm():
+    chances = {piece: (0.5 / (i + 1), 0.1 * (i + 1)) for i, piece in enumerate([b" ", b"a", b"b", b" a", b"ab", b" ab", "é".encode()])}
+    words = ["a", "ab", "abba", "é", "aé", "xa", "b" * 12]
+    found = np.exp(language.WordChances(chances, 2).logs(words))
+    expected = [language.forward(language.spelled(word), chances, 2)[-1] for word in words]
+    assert np.allclose(found, np.maximum(expected, 1e-300))
+
+
+def test_documents_that_share_an_id_lose_their_own_lines_only(spark):
+    line = "a line that several documents have in common"
+    rows = [(1, line), (2, f"something that only this document says\n{line}\nshort"), (2, f"{line}\nanother thing that nobody else says\nshort\nshort")]
+    left = {r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {line, "something that only this document says\nshort", "another thing that nobody else says\nshort\nshort"}
