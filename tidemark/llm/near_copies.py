@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -28,19 +28,10 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-class WordHashes(dict):
-    """A 64-bit hash for each word, remembered up to a bound."""
-
-    def __missing__(self, word: str) -> int:
-        import xxhash
-
-        if len(self) >= 200_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-    def of(self, text: str) -> np.ndarray:
-        return np.array([self[word] for word in text.lower().split()], np.uint64)
+def word_hashes(text: str = "text") -> Column:
+    """A hash for each word of a text, in its order; none for a null text."""
+    found = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\s\p{Z}]+")
+    return F.transform(F.array_remove(found, ""), lambda word: F.xxhash64(word))
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:
@@ -132,12 +123,11 @@ def near_copy_classes(
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"))
     distinct = checkpointed(keyed.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("doc_id")))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", word_hashes().alias("hashes"))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            keys = [order_minhash(windows(hashes.of(text or ""), words), entries, lowest).view(np.int64) for text in batch["text"]]
+            keys = [order_minhash(windows(hashes.view(np.uint64), words), entries, lowest).view(np.int64) for hashes in batch["hashes"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "entries": keys})
 
     sketched = (
@@ -155,14 +145,13 @@ def near_copy_classes(
     )
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            good = [near(hashes.of(one or ""), hashes.of(other or ""), words, similarity) for one, other in zip(batch["a_text"], batch["b_text"])]
+            good = [near(one.view(np.uint64), other.view(np.uint64), words, similarity) for one, other in zip(batch["a_hashes"], batch["b_hashes"])]
             yield batch.loc[np.array(good, bool), ["a", "b"]]
 
     candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     compared = texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"{name}_hashes"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(confirm, "a long, b long")
     components = connected_components(links)
     classes = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
