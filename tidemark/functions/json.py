@@ -26,24 +26,24 @@ def body_text(body: Column) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text does not parse."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null when the text does not parse.
 
+    Spark's parser stops after the first complete value, so the text is parsed
+    as the first element of an array, with its own checksum as the second. The
+    checksum is found in its place only if the text holds one value and no more.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-def text_kind(text: Column, parsed: Column) -> Column:
-    """JSON kind of a whole text, or ``malformed``.
 
-    Spark's parser stops after the first complete value, so text that merely
-    starts with one (``1 2``, ``{"a":1} x``) also parses; the last character
-    must therefore close the value that the first one opens.
-    """
+def text_kind(text: Column, parsed: Column) -> Column:
+    """JSON kind of a whole text, given what :func:`parse` made of it, or ``malformed``."""
     first = F.substring(text, 1, 1)
-    last = F.right(text, F.lit(1))
+    complete = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
     return (
-        F.when(parsed.isNull(), "malformed")
-        .when(first == "{", F.when(last == "}", "object").otherwise("malformed"))
-        .when(first == "[", F.when(last == "]", "array").otherwise("malformed"))
-        .when(first == '"', F.when((last == '"') & (F.length(text) >= 2), "string").otherwise("malformed"))
+        F.when(~F.coalesce(complete, F.lit(False)), "malformed")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
         .when(text.isin("true", "false"), "boolean")
         .when(text == "null", "null")
         .when(text.rlike(_NUMBER), "number")
@@ -52,8 +52,8 @@ def text_kind(text: Column, parsed: Column) -> Column:
 
 
 def field(parsed: Column, name: str) -> Column:
-    """Variant value of a top-level key; SQL null when the key is absent."""
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    """Variant value of a top-level key of a parsed text; SQL null when the key is absent."""
+    return F.try_variant_get(parsed, f"$[0].{name}", "variant")
 
 
 def value_json(value: Column) -> Column:

@@ -52,37 +52,30 @@ def _buckets(df: DataFrame, lo: Column, hi: Column, step: Column, name: str) ->
     return df.withColumn(name, F.explode_outer(seq)).where(F.col(name).isNotNull())
 
 
-# Largest key set, in rows, broadcast to a semi-join here.
-BROADCAST_ROWS = 1_000_000
-
-
-def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    keys = keys.distinct().checkpoint(eager=True)
-    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, "left_semi")
-
-
 def _whole(bucket: str, step: Column) -> Column:
     return (F.col(bucket) >= F.col("raw_lo")) & (F.col(bucket) + step - MICRO() <= F.col("raw_hi"))
 
 
 def _by_month(requests: DataFrame, lo: Column, hi: Column, table: DataFrame, time_col: str) -> DataFrame:
-    """Rows of ``table`` with ``lo <= time_col <= hi``, paired with each request.
+    """Rows of ``table`` with ``lo <= time_col <= hi`` and the request's type, if it has one, paired with each request.
 
     Requests are exploded into the hours (ranges up to two days) or days
     (longer ranges) they cover and equi-joined on that key, so the fan-out
     follows the rows present: short ranges do not read whole days, and long
-    ones do not explode into every hour.
+    ones do not explode into every hour. Each row stands once under its type
+    and once under null, which is what requests for all types look for.
     """
     spread = requests.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi"))
     short = F.col("_hi") - F.col("_lo") <= SHORT_SPAN()
     parts = []
     for unit, step, cond in (("hour", HOUR(), short), ("day", DAY(), ~short)):
         keys = F.sequence(F.date_trunc(unit, "_lo"), F.date_trunc(unit, "_hi"), step)
-        side = spread.where(cond).withColumn("_key", F.explode(keys)).withColumn("_unit", F.lit(unit))
-        keyed = table.withColumn("_key", F.date_trunc(unit, time_col)).withColumn("_unit", F.lit(unit))
-        parts.append(side.join(keyed, ["_unit", "_key"]))
+        side = spread.where(cond).withColumn("_key", F.explode(keys))
+        names = F.array_distinct(F.array("event_type", F.lit(None).cast("string")))
+        keyed = table.withColumn("_of", F.date_trunc(unit, time_col)).withColumn("_name", F.explode(names))
+        parts.append(side.join(keyed, (F.col("_key") == F.col("_of")) & F.col("type_filter").eqNullSafe(F.col("_name"))))
     joined = parts[0].unionByName(parts[1])
-    return joined.where(F.col(time_col).between(F.col("_lo"), F.col("_hi"))).drop("_key", "_unit", "_lo", "_hi")
+    return joined.where(F.col(time_col).between(F.col("_lo"), F.col("_hi"))).drop("_key", "_of", "_name", "_lo", "_hi")
 
 
 def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
@@ -97,12 +90,17 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
     requests and rows.
     """
     out = ["request_id", "hour", "event_type", "n"]
+    # Ranges may reach far beyond the stored events.
+    first, last = raw.agg(F.min("timestamp")).scalar(), raw.agg(F.max("timestamp")).scalar()
+    requests = requests.withColumn("raw_lo", F.greatest("raw_lo", F.date_trunc("hour", first))).withColumn(
+        "raw_hi", F.least("raw_hi", F.date_trunc("hour", last) + HOUR() - MICRO())
+    ).checkpoint(eager=True)
     per_hour = raw.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "event_type").agg(F.count("*").alias("n"))
     first_whole = F.when(
         F.date_trunc("hour", "raw_lo") == F.col("raw_lo"), F.col("raw_lo")
     ).otherwise(F.date_trunc("hour", "raw_lo") + HOUR())
     last_whole = F.date_trunc("hour", F.col("raw_hi") + MICRO()) - HOUR()
-    full_hours = _by_month(requests, first_whole, last_whole, per_hour, "hour").where(_match_type("type_filter"))
+    full_hours = _by_month(requests, first_whole, last_whole, per_hour, "hour")
 
     # Edge hours: the hour holding each bound when that hour is not whole.
     lo_edge = F.when(F.date_trunc("hour", "raw_lo") != F.col("raw_lo"), F.date_trunc("hour", "raw_lo"))
@@ -120,12 +118,12 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
         "minute",
     ).checkpoint(eager=True)
     rows = raw.select(F.date_trunc("minute", "timestamp").alias("minute"), "event_type", "timestamp")
-    edge_rows = _semi(rows, minutes.select("minute"), "minute")
+    edge_rows = rows.join(minutes.select("minute").distinct(), "minute", "left_semi")
     per_minute = edge_rows.groupBy("minute", "event_type").agg(F.count("*").alias("n"))
     full_minutes = minutes.where(_whole("minute", MINUTE())).join(per_minute, "minute").where(_match_type("type_filter"))
 
     parts = minutes.where(~_whole("minute", MINUTE()))
-    part_rows = _semi(edge_rows, parts.select("minute"), "minute")
+    part_rows = edge_rows.join(parts.select("minute").distinct(), "minute", "left_semi")
     types_there = part_rows.select("minute", "event_type").distinct()
     marks = parts.join(types_there, "minute").where(_match_type("type_filter"))
     # Kind orders ties: the lower bound before rows at the same instant, the upper after.
@@ -153,45 +151,38 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Tiered answer of every request: ``request_id, interval, bucket, event_type, count``.
 
+    A tier ends at the request's clock or at the end of what is stored,
+    whichever is earlier, and the next tier begins there. So no event counts twice.
+
     ``requests``: ``request_id, interval, start_ts, end_ts, type_filter, as_of``.
     """
-    f_h = hourly.agg(F.max("bucket_time") + HOUR()).scalar()
-    f_d = daily.agg(F.max("bucket_time") + DAY()).scalar()
     reqs = requests.select("request_id", "interval", "start_ts", "end_ts", "type_filter", "as_of")
+    # Where stored hours and days end for a request; null for an empty table.
+    hours_end = F.least(F.date_trunc("hour", "as_of"), hourly.agg(F.max("bucket_time") + HOUR()).scalar())
+    days_end = F.least(F.date_trunc("day", "as_of"), daily.agg(F.max("bucket_time") + DAY()).scalar())
+    reqs = reqs.withColumn("hours_end", F.when(hourly.agg(F.count("*")).scalar() > 0, hours_end)).withColumn(
+        "days_end", F.when(daily.agg(F.count("*")).scalar() > 0, days_end)
+    ).checkpoint(eager=True)
     hour_reqs = reqs.where(F.col("interval") == "hour")
     day_reqs = reqs.where(F.col("interval") == "day")
-    keys = ["request_id", "bucket", "event_type", "count"]
-
-    # Hourly requests: stored hours from H(start), raw events from the hourly frontier.
-    h_tier = _by_month(
-        hour_reqs, F.date_trunc("hour", "start_ts"), F.col("end_ts"), hourly.withColumnRenamed("bucket_time", "bucket"), "bucket"
-    ).where(_match_type("type_filter"))
-    h_raw_lo = F.greatest(
-        F.col("start_ts"),
-        F.when(f_h.isNull(), F.col("start_ts")).otherwise(F.least(F.date_trunc("hour", "as_of"), f_h)),
-    )
-    h_raw = raw_counts(
-        hour_reqs.select("request_id", h_raw_lo.alias("raw_lo"), F.col("end_ts").alias("raw_hi"), "type_filter"), raw
-    ).withColumnRenamed("hour", "bucket")
-
-    # Daily requests: stored days from D(start), stored hours from the daily frontier,
-    # raw events from the later of the two frontiers.
-    d_tier = _by_month(
-        day_reqs, F.date_trunc("day", "start_ts"), F.col("end_ts"), daily.withColumnRenamed("bucket_time", "bucket"), "bucket"
-    ).where(_match_type("type_filter"))
-    hour_lo = F.greatest(
-        F.date_trunc("day", "start_ts"),
-        F.when(f_d.isNull(), F.date_trunc("day", "start_ts")).otherwise(F.least(F.date_trunc("day", "as_of"), f_d)),
-    )
-    dh_tier = (
-        _by_month(day_reqs, hour_lo, F.col("end_ts"), hourly.withColumnRenamed("bucket_time", "hour"), "hour")
-        .where(_match_type("type_filter"))
-        .withColumn("bucket", F.date_trunc("day", "hour"))
-    )
-    d_raw_lo = F.greatest(F.col("start_ts"), F.coalesce(F.greatest(f_h, f_d), F.col("start_ts")))
-    d_raw = raw_counts(
-        day_reqs.select("request_id", d_raw_lo.alias("raw_lo"), F.col("end_ts").alias("raw_hi"), "type_filter"), raw
-    ).withColumn("bucket", F.date_trunc("day", "hour"))
+
+    def stored(asked: DataFrame, table: DataFrame, begin: Column, end: str) -> DataFrame:
+        first, last = table.agg(F.min("bucket_time")).scalar(), table.agg(F.max("bucket_time")).scalar()
+        until = F.least(F.col("end_ts"), F.col(end) - MICRO(), last)
+        return _by_month(asked, F.greatest(begin, first), until, table, "bucket_time")
+
+    def counted(asked: DataFrame, begin: Column) -> DataFrame:
+        return raw_counts(asked.select("request_id", begin.alias("raw_lo"), F.col("end_ts").alias("raw_hi"), "type_filter"), raw)
+
+    # Hourly requests: stored hours from H(start), then raw events.
+    h_tier = stored(hour_reqs, hourly, F.date_trunc("hour", "start_ts"), "hours_end").withColumnRenamed("bucket_time", "bucket")
+    h_raw = counted(hour_reqs, F.greatest("start_ts", "hours_end")).withColumnRenamed("hour", "bucket")
+
+    # Daily requests: stored days from D(start), then stored hours, then raw events.
+    first_day = F.date_trunc("day", "start_ts")
+    d_tier = stored(day_reqs, daily, first_day, "days_end").withColumnRenamed("bucket_time", "bucket")
+    dh_tier = stored(day_reqs, hourly, F.greatest(first_day, "days_end"), "hours_end").withColumn("bucket", F.date_trunc("day", "bucket_time"))
+    d_raw = counted(day_reqs, F.greatest("start_ts", "hours_end", "days_end")).withColumn("bucket", F.date_trunc("day", "hour"))
 
     tiers = [
         h_tier.select("request_id", "bucket", "event_type", F.col("event_count").alias("count")),

@@ -195,13 +195,13 @@ def upsert_hourly(
 
 def upsert_hourly_compat(spark: SparkSession, tables_dir: str, as_of: str = D.AS_OF, store_dir: str | None = None) -> DataFrame:
     """The unprotected hourly merge: recounts replace stored counts however old the hour."""
-    es = _store(spark, store_dir, "upsert_hourly_compat").seed(tables_dir)
+    es = _store(spark, store_dir, "upsert_hourly_compat").seed(tables_dir, names=("raw_events", "hourly_stats"))
     return merge_hourly(es, instant(as_of), None, protect=False).table
 
 
 def upsert_daily(spark: SparkSession, tables_dir: str, as_of: str = D.AS_OF, store_dir: str | None = None) -> DataFrame:
     """Merge daily sums of the stored hours into the stored daily table."""
-    es = _store(spark, store_dir, "upsert_daily").seed(tables_dir)
+    es = _store(spark, store_dir, "upsert_daily").seed(tables_dir, names=("hourly_stats", "daily_stats"))
     return merge_daily(es, instant(as_of)).table
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import json as J
 from tidemark.functions.clock import floor_hour, instant, ts
@@ -15,10 +20,6 @@ from tidemark.sources.schemas import MAX_TYPE_LENGTH
 from tidemark.sources.workspace import run_dir
 
 KEYS = R.KEYS
-# Largest side, in rows, that a join here broadcasts.
-BROADCAST_ROWS = 1_000_000
-
-
 def _recount(raw: DataFrame, cond: Column) -> DataFrame:
     return raw.where(cond).groupBy(F.date_trunc("hour", "timestamp").alias("bucket_time"), "event_type").agg(
         F.count("*").alias("recount")
@@ -86,8 +87,28 @@ def future_dated_events(spark: SparkSession, tables_dir: str, as_of: str = D.AS_
 
 
 def canonical_json(text: Column) -> Column:
-    """JSON text with keys sorted and numbers in one spelling, for comparing values."""
-    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    """JSON text with keys sorted and numbers in one spelling, for comparing values.
+
+    Only texts that may hold a number with a point, an exponent, a negative
+    zero or many digits are respelled in Python.
+    """
+
+    def respell(texts: pd.Series) -> pd.Series:
+        def number(found: re.Match) -> str:
+            if found[0][0] == '"':
+                return found[0]
+            value = Decimal(found[0])
+            if not value:
+                return "0"
+            value = value.normalize(Context(prec=len(found[0]), Emax=MAX_EMAX, Emin=MIN_EMIN))
+            return format(value, "f") if 0 <= value.adjusted() < 38 and value == value.to_integral_value() else str(value)
+
+        token = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?')
+        return texts.map(lambda text: token.sub(number, text), na_action="ignore")
+
+    unusual = F.when(text.rlike(r"\d[.eE]|-0|\d{18}"), text)
+    spelled = F.coalesce(F.pandas_udf(respell, T.StringType())(unusual), text)
+    return F.coalesce(F.to_json(F.try_parse_json(spelled)), text)
 
 
 def repeated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +124,12 @@ def repeated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_fold(col: Column) -> Column:
-    """Unicode case folding, approximated by upper- then lower-casing."""
-    return F.lower(F.upper(col))
+    """Unicode case folding, which Spark's functions lack; meant for distinct values."""
+
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(str.casefold, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())(col)
 
 
 def event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +212,7 @@ def raw_event_rules() -> dict[str, Column]:
         "not_null:metadata": F.col("metadata").isNull(),
         "max_length:event_type": F.char_length("event_type") > MAX_TYPE_LENGTH,
         "json_object:metadata": F.col("metadata").isNotNull()
-        & (J.text_kind(F.btrim("metadata", F.lit(J.JSON_SPACE)), F.try_parse_json("metadata")) != "object"),
+        & (J.text_kind(F.btrim("metadata", F.lit(J.JSON_SPACE)), J.parse(F.btrim("metadata", F.lit(J.JSON_SPACE)))) != "object"),
     }
 
 
@@ -230,9 +255,7 @@ def load_raw_events(spark: SparkSession, tables_dir: str, store_dir: str | None
     dup_ids = (
         raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
     ).checkpoint(eager=True)
-    # Repeated ids are normally few; broadcast them only when that is checked.
-    small = dup_ids.count() <= BROADCAST_ROWS
-    flagged = raw.join(F.broadcast(dup_ids) if small else dup_ids, "id", "left")
+    flagged = raw.join(dup_ids, "id", "left")
     reason = None
     for name, broken in {**raw_event_rules(), "unique:id": F.col("_n").isNotNull()}.items():
         reason = F.when(broken, F.lit(name)) if reason is None else reason.when(broken, F.lit(name))
