@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import digests, tokenized
 from tidemark.llm.language import learn_and_identify
@@ -22,9 +23,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that others have too; those of which nothing is left go."""
+    """Documents without the lines that others have too; those that lost some and have no text left go."""
     left = drop_repeated_lines(docs)
-    return left.where("lines_dropped = 0 or text != ''").select(docs.columns)
+    return left.where(F.expr("lines_dropped = 0") | F.col("text").rlike(r"[^\s\p{Z}]")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

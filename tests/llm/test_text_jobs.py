@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tidemark.llm import bpe, exact_search, hosts, language, licences, lines, mixing, near_copies, near_search, quality
 from tidemark.llm.components import connected_components
 
@@ -148,3 +149,12 @@ def test_documents_that_share_an_id_lose_their_own_lines_only(spark):
     rows = [(1, line), (2, f"something that only this document says\n{line}\nshort"), (2, f"{line}\nanother thing that nobody else says\nshort\nshort")]
     left = {r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert left == {line, "something that only this document says\nshort", "another thing that nobody else says\nshort\nshort"}
+
+
+def test_own_short_lines_outlive_a_shared_footer(spark):
+    footer = "a footer line that two documents have in common"
+    rows = [(1, f"first\n{footer}"), (2, f"a rose\n\nis a rose\n{footer}"), (3, f"\n{footer}\n ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(table).collect()}
+    assert left == {1: rows[0][1], 2: "a rose\n\nis a rose", 3: "\n "}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_lines(spark, table, "").collect()} == {1, 2}

@@ -121,18 +121,14 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
     Takes and returns any columns, among them ``doc_id`` and ``text``, and adds
     ``lines_dropped``, the number of lines taken out. Within a document, a
-    line of at least ``min_chars`` characters stays once. When all such lines
-    of a document are gone, its short ones go too and its text is empty.
-    Options are those of :func:`repeated_lines`. Null and empty texts, and
+    line of at least ``min_chars`` characters stays once. Options are those of :func:`repeated_lines`. Null and empty texts, and
     documents without ``doc_id``, stay as they are.
     """
     gone = repeated_lines(docs, **options).select(F.col("row_key").alias("_row"), F.col("places").alias("_gone"))
     joined = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left")
     own = joined.withColumn("_own", F.when(F.col("doc_id").isNotNull(), own_lines(options.get("min_chars", 20))))
     places = F.sequence(F.lit(0), F.size("_own") - 1)
-    spent = F.size("_gone") == F.size(F.filter("_own", is_long))
-    none = F.array().cast("array<int>")
-    left = own.withColumn("_left", F.when(F.col("_gone").isNull(), places).when(spent, none).otherwise(F.array_except(places, "_gone")))
+    left = own.withColumn("_left", F.when(F.col("_gone").isNull(), places).otherwise(F.array_except(places, "_gone")))
     dropped = F.when(F.col("_own").isNotNull(), F.size(F.split("text", "\n")) - F.size("_left")).otherwise(0)
     counted = left.withColumn("_dropped", dropped)
     rest = F.array_join(F.transform("_left", lambda place: F.substring_index(F.get("_own", place), "\n", -1)), "\n")
