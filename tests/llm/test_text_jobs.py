@@ -158,3 +158,16 @@ def test_own_short_lines_outlive_a_shared_footer(spark):
     left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(table).collect()}
     assert left == {1: rows[0][1], 2: "a rose\n\nis a rose", 3: "\n "}
     assert {r["doc_id"] for r in corpus_pipeline.drop_lines(spark, table, "").collect()} == {1, 2}
+
+
+def test_alike_lines_of_one_template_are_all_linked(spark):
+    """Made-up notices share most of their words; each has one partner that differs in a character."""
+    rng = random.Random(8)
+    template = words(rng, 26)
+    rows = []
+    for i in range(150):
+        own = words(rng, 10)
+        rows += [(2 * i + n, f"{template} {own[:25]}{n}{own[25:]}") for n in (0, 1)]
+    table = spark.createDataFrame(rows, "line_id long, line string")
+    found = {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()}
+    assert found == {(2 * i, 2 * i + 1) for i in range(150)}

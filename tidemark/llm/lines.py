@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.overlaps import possible_pairs, unlinked_members
 from tidemark.llm.tables import checkpointed, read
 
 #: A shingle starts at each word start and every ten characters within longer words. Outside the
@@ -36,14 +37,28 @@ def band_keys(signature: str, minima: int) -> Column:
     ])
 
 
+def confirmed(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
+    pairs = checkpointed(pairs)
+    candidates = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    hashed = candidates.join(distinct, "line_id").select("line_id", shingle_hashes("line").alias("shingles"))
+    side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    # common / (a + b - common) >= similarity, solved for the common shingles
+    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        F.size(F.array_intersect("a_shingles", "b_shingles")) >= enough
+    ).select("a", "b")
+
+
 def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFrame:
     """Links ``(a, b)`` between different lines whose shingle sets have at least the given Jaccard similarity.
 
     ``distinct`` has ``(line_id, line)``, each line once. A line's signature is
-    its ``minima`` smallest shingle hashes. Lines that share a band key are
-    not paired with each other, but each with the first of them and with its
-    predecessor in the order of signatures. So the pairs grow with the lines,
-    not with the square of a group.
+    its ``minima`` smallest shingle hashes. Of the lines that share a band key,
+    each is compared with the first of them and with its predecessor in the
+    order of signatures, which links most that are alike. Where that leaves a
+    group in several components, its lines are compared with those of other
+    components that have rare shingles in common, until no pair is left.
     """
     signed = distinct.select("line_id", F.slice(F.sort_array(shingle_hashes("line")), 1, minima).alias("signature"))
     keyed = signed.select(
@@ -55,15 +70,10 @@ def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFr
         near.where("previous is not null")
         .select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
     )
-    pairs = checkpointed(pairs)
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    hashed = candidates.join(distinct, "line_id").select("line_id", shingle_hashes("line").alias("shingles"))
-    side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    # common / (a + b - common) >= similarity, solved for the common shingles
-    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        F.size(F.array_intersect("a_shingles", "b_shingles")) >= enough
-    ).select("a", "b")
+    links = checkpointed(confirmed(pairs, distinct, similarity))
+    left = unlinked_members(keyed.select(F.col("line_id").alias("id"), F.col("band_key").alias("key")), connected_components(links))
+    sets = left.join(distinct, F.col("id") == F.col("line_id")).select("id", "component", shingle_hashes("line").alias("members"))
+    return links.union(confirmed(possible_pairs(checkpointed(sets), similarity), distinct, similarity))
 
 
 def own_lines(min_chars: int) -> Column:

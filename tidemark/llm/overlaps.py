@@ -1,0 +1,43 @@
+"""Pairs of sets that may be alike, found by the members that few other sets have."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Sets with a common rare member are compared in blocks of about this many.
+BLOCK = 1000
+
+
+def unlinked_members(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """``(id, component)`` of those in a group of ``(id, key)`` whose members aren't all in one component."""
+    placed = groups.join(components, F.col("id") == F.col("node"), "left").select("id", "key", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    return placed.join(split, "key", "left_semi").select("id", "component").distinct()
+
+
+def possible_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(a, b)`` from different components whose Jaccard similarity can reach ``similarity``.
+
+    ``sets`` has ``(id, component, members)``, the members of each set once.
+    Two sets that are alike enough have one of their rarest members in common:
+    of ``n`` members, those left when ``similarity * n`` common ones are taken
+    away, and one more. What many sets share, such as the words of a template,
+    is thus no reason to compare them. No pair is lost.
+    """
+    each = sets.select("id", "component", F.size("members").alias("size"), F.explode("members").alias("member"))
+    shared = each.groupBy("member").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = each.join(shared, "member").groupBy("id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "member"))).alias("common"))
+    # members that no other set has are the rarest
+    rarest = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1 - (F.col("size") - F.size("common"))
+    keyed = ranked.select("id", "component", "size", F.explode(F.slice("common", 1, F.greatest(rarest, F.lit(0)).cast("int"))["member"]).alias("key"))
+    blocks = keyed.groupBy("key").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high").select("key", "blocks")
+    dealt = keyed.join(blocks, "key")
+    a = dealt.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size")])
+    b = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "size")])
+    alike = F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size") - 1e-6
+    return a.join(b, ["key", "block"]).where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & alike).select(
+        F.col("a_id").alias("a"), F.col("b_id").alias("b")
+    ).distinct()
