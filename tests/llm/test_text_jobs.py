@@ -171,3 +171,15 @@ def test_alike_lines_of_one_template_are_all_linked(spark):
     table = spark.createDataFrame(rows, "line_id long, line string")
     found = {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()}
     assert found == {(2 * i, 2 * i + 1) for i in range(150)}
+
+
+def test_near_copies_of_one_template_share_a_class(spark):
+    """Made-up forms share most of their words; each has one near copy."""
+    rng = random.Random(6)
+    template = words(rng, 160)
+    rows = []
+    for i in range(100):
+        own = words(rng, 40).split(" ")
+        rows += [(2 * i, f"{template} {' '.join(own)}"), (2 * i + 1, f"{template} {' '.join([*own[:10], 'changed', *own[11:30], 'twice', *own[31:]])}")]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"), entries=4).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(200)}

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.overlaps import possible_pairs, unlinked_members
 from tidemark.llm.tables import checkpointed, read, text_key
 
 #: Odd multipliers that mix the bits of a hash.
@@ -113,8 +114,9 @@ def near_copy_classes(
     Equal texts are one class and are compared as one text. Texts with a
     common sketch entry are each paired with the first and the preceding one
     of the group, in the order of the next entry, which puts the most alike
-    side by side. So the pairs grow with the texts, not with the square of a
-    group. At the similarity of 0.8 an entry agrees in half of all cases, and
+    side by side. Where that leaves a group in several classes, its texts are
+    compared with those of other classes that have rare windows in common,
+    until no pair is left. At the similarity of 0.8 an entry agrees in half of all cases, and
     12 entries miss one pair in 5,000.
 
     Null and blank texts are near copies of each other. A document without
@@ -130,7 +132,7 @@ def near_copy_classes(
             keys = [order_minhash(windows(hashes.view(np.uint64), words), entries, lowest).view(np.int64) for hashes in batch["hashes"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "entries": keys})
 
-    sketched = (
+    sketched = checkpointed(
         texts.where("doc_id is not null").mapInPandas(sketch, "doc_id long, entries array<long>")
         .join(distinct.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     )
@@ -149,11 +151,21 @@ def near_copy_classes(
             good = [near(one.view(np.uint64), other.view(np.uint64), words, similarity) for one, other in zip(batch["a_hashes"], batch["b_hashes"])]
             yield batch.loc[np.array(good, bool), ["a", "b"]]
 
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"{name}_hashes"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(confirm, "a long, b long")
-    components = connected_components(links)
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        compared = texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"{name}_hashes"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(confirm, "a long, b long")
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            members = [np.unique(occurrence_labelled(windows(hashes.view(np.uint64), words))).view(np.int64) for hashes in batch["hashes"]]
+            yield batch[["id", "component"]].assign(members=members)
+
+    links = checkpointed(confirmed(pairs))
+    left = unlinked_members(rows.select(F.col("doc_id").alias("id"), F.col("entry").alias("key")), connected_components(links))
+    sets = texts.join(left, F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).mapInPandas(cut, "id long, component long, members array<long>")
+    components = connected_components(links.union(confirmed(checkpointed(possible_pairs(checkpointed(sets), similarity)))))
     classes = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
         F.col("text_key").alias("key"), F.coalesce("component", "doc_id").alias("class")
     )
