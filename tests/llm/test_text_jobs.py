@@ -183,3 +183,9 @@ def test_near_copies_of_one_template_share_a_class(spark):
         rows += [(2 * i, f"{template} {' '.join(own)}"), (2 * i + 1, f"{template} {' '.join([*own[:10], 'changed', *own[11:30], 'twice', *own[31:]])}")]
     found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"), entries=4).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(200)}
+
+
+def test_short_lines_are_compared_by_every_character(spark):
+    rows = [(1, "Please contact our office for details."), (2, "Please contact our office for details!"), (3, "".join(map(chr, range(65, 110)))), (4, "".join(map(chr, range(69, 114))))]
+    table = spark.createDataFrame(rows, "line_id long, line string")
+    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()} == {(1, 2), (3, 4)}

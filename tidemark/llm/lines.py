@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of each group of alike lines, one line stays in the whole collection.
 
-A line's shingles are the ten characters that follow each word start. Lines are
-compared by the Jaccard similarity of their shingle sets: MinHash bands propose
-pairs, the exact similarity confirms them, and linked lines form components.
+A line's shingles are all its runs of ten characters. Lines are compared by the
+Jaccard similarity of their shingle sets: MinHash bands propose pairs, the exact
+similarity confirms them, and linked lines form components.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.overlaps import possible_pairs, unlinked_members
 from tidemark.llm.tables import checkpointed, read
 
-#: A shingle starts at each word start and every ten characters within longer words. Outside the
-#: Latin script, where words may have no spaces between them, one starts at each character.
-SHINGLES = r"(?=([^ ].{0,9}))(?:[\x21-ɏ]{1,10}|[^ ])"
+#: A shingle starts at each character that nine others follow; a shorter line is one shingle.
+SHINGLES = r"(?s)(?=(.{10}|^.{1,9}\z))."
 
 
 def shingle_hashes(line: str) -> Column:
@@ -44,7 +43,7 @@ def confirmed(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataF
     hashed = candidates.join(distinct, "line_id").select("line_id", shingle_hashes("line").alias("shingles"))
     side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     # common / (a + b - common) >= similarity, solved for the common shingles
-    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles"))
+    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles")) - 1e-6
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
         F.size(F.array_intersect("a_shingles", "b_shingles")) >= enough
     ).select("a", "b")
