@@ -189,3 +189,9 @@ def test_short_lines_are_compared_by_every_character(spark):
     rows = [(1, "Please contact our office for details."), (2, "Please contact our office for details!"), (3, "".join(map(chr, range(65, 110)))), (4, "".join(map(chr, range(69, 114))))]
     table = spark.createDataFrame(rows, "line_id long, line string")
     assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()} == {(1, 2), (3, 4)}
+
+
+def test_short_lines_of_other_documents_go(spark):
+    rows = [(1, "Home\n\n今日は天気がいいです。\nHome"), (2, "Home\n\nHomes\n今日は天気がいいです。")]
+    left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: rows[0][1], 2: "\nHomes"}

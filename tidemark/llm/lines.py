@@ -78,16 +78,17 @@ def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFr
 def own_lines(min_chars: int) -> Column:
     """A document's lines, each one of at least ``min_chars`` characters once.
 
-    Shorter lines all stay. Their number and a line break stand before them,
-    which no other line has.
+    Shorter lines are listed as often as they stand there, with their number
+    and a line break before them, which no other line has.
     """
     return F.array_distinct(F.transform(F.split("text", "\n"), lambda line, i: F.when(F.length(line) >= min_chars, line).otherwise(
         F.concat(i.cast("string"), F.lit("\n"), line)
     )))
 
 
-def is_long(line: Column) -> Column:
-    return ~F.contains(line, F.lit("\n"))
+def plain(line: Column) -> Column:
+    """A line of :func:`own_lines` as it stands in the text."""
+    return F.substring_index(line, "\n", -1)
 
 
 def repeated_lines(
@@ -98,15 +99,17 @@ def repeated_lines(
     Of each component of alike lines, the line stays whose document has the
     smallest ``doc_id``. Places count from 0 in :func:`own_lines`; ``row_key``
     is the hash of ``doc_id`` and ``text``. Lines with fewer than
-    ``min_chars`` characters are left alone. Documents with null ``doc_id`` or
+    ``min_chars`` characters are alike only if they are equal, and lines
+    without text are left alone. Documents with null ``doc_id`` or
     null text take no part.
     """
     lines = (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(own_lines(min_chars)).alias("place", "line"))
-        .where(is_long(F.col("line"))).select("doc_id", "row_key", "place", F.xxhash64("line").alias("line_id"), "line")
+        .withColumn("line", plain(F.col("line"))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
+        .select("doc_id", "row_key", "place", F.xxhash64("line").alias("line_id"), "line")
     )
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    distinct = lines.where(F.length("line") >= min_chars).groupBy("line_id").agg(F.first("line").alias("line"))
     links = similar_lines(distinct, similarity, minima)
     components = connected_components(links)
     members = checkpointed(components.union(components.select("component", "component")).distinct())
@@ -130,7 +133,8 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
     Takes and returns any columns, among them ``doc_id`` and ``text``, and adds
     ``lines_dropped``, the number of lines taken out. Within a document, a
-    line of at least ``min_chars`` characters stays once. Options are those of :func:`repeated_lines`. Null and empty texts, and
+    line of at least ``min_chars`` characters stays once; a shorter one stays
+    as often as it is there, as in a refrain. Options are those of :func:`repeated_lines`. Null and empty texts, and
     documents without ``doc_id``, stay as they are.
     """
     gone = repeated_lines(docs, **options).select(F.col("row_key").alias("_row"), F.col("places").alias("_gone"))
@@ -140,7 +144,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     left = own.withColumn("_left", F.when(F.col("_gone").isNull(), places).otherwise(F.array_except(places, "_gone")))
     dropped = F.when(F.col("_own").isNotNull(), F.size(F.split("text", "\n")) - F.size("_left")).otherwise(0)
     counted = left.withColumn("_dropped", dropped)
-    rest = F.array_join(F.transform("_left", lambda place: F.substring_index(F.get("_own", place), "\n", -1)), "\n")
+    rest = F.array_join(F.transform("_left", lambda place: plain(F.get("_own", place))), "\n")
     text = F.when(F.col("_dropped") > 0, rest).otherwise(F.col("text")).alias("text")
     return counted.select(
         *[text if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], F.col("_dropped").alias("lines_dropped")
