@@ -4,12 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 import sentencepiece
 import tokenizers
 
-from tidemark.llm.alignment import CUT, align_tokens, byte_level, pieces, tokenizer_paths
+from tidemark.llm.alignment import CUT, align_tokens, byte_level, pieces, portions, tokenizer_paths
 
 
 def plain(texts):
@@ -52,6 +53,14 @@ TEXTS = [
 ]
 
 
+def test_texts_are_aligned_in_portions():
+    lists = pa.array([["a"] * n for n in (3, 0, 4, 9, 0, 1, 2)], pa.list_(pa.string()))
+    batch = pa.record_batch({"doc_id": pa.array(range(7)), "segments": lists})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tidemark.llm.alignment.ALIGNED", 4)
+        assert [p["doc_id"].to_pylist() for p in portions([batch, batch.slice(2, 3)])] == [[0, 1], [2], [3], [4, 5, 6], [2], [3], [4]]
+
+
 def test_equals_the_plain_version(spark):
     table = spark.createDataFrame([(i, text, 1) for i, text in enumerate(TEXTS)], "doc_id long, text string, segments int")
     rows = {r["doc_id"]: tuple(r)[1:] for r in align_tokens(table).collect()}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from tidemark.llm.tables import read
 
 #: A text may be cut before a space that follows a letter, a digit or a mark.
 CUT = r"(?<=[\p{L}\p{N}\p{P}])(?= )"
+#: Segments that a tokenizer is given at once, and those of all texts that are aligned together.
+ENCODED, ALIGNED = 5_000, 500_000
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -36,10 +39,14 @@ class Tokenizer:
 
     def encode(self, segments: list[str]) -> pa.ListArray:
         """Ids of segments that begin with a space, each as it is encoded after a word."""
-        found = self._encode(["x" + segment for segment in segments])
-        offsets = np.zeros(len(found) + 1, np.int32)
-        np.cumsum([len(ids) - 1 for ids in found], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, pa.array([i for ids in found for i in ids[1:]], pa.int32()))
+        lengths, flat = [], array("i")
+        for start in range(0, len(segments), ENCODED):  # the libraries' results take much more memory than the ids
+            for ids in self._encode(["x" + segment for segment in segments[start : start + ENCODED]]):
+                lengths.append(len(ids) - 1)
+                flat.extend(ids[1:])
+        offsets = np.zeros(len(lengths) + 1, np.int32)
+        np.cumsum(lengths, out=offsets[1:])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(flat, np.int32))
 
 
 def byte_level(path: str) -> Tokenizer:
@@ -153,6 +160,17 @@ class Batch:
         return [hashlib.sha256(text.as_buffer()).hexdigest() if text.as_buffer().size else "" for text in texts]
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded number of segments; a longer text has one of its own."""
+    for batch in batches:
+        ends, start = np.asarray(batch["segments"].offsets)[1:], 0
+        while start < len(batch):
+            begin = ends[start - 1] if start else batch["segments"].offsets[0].as_py()
+            end = max(start + 1, int(np.searchsorted(ends, begin + ALIGNED, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def segmented(docs: DataFrame) -> DataFrame:
     """``(doc_id, segments)``: a space and the text, cut before spaces; a null or empty text has no segments."""
     some = F.col("text").isNotNull() & (F.col("text") != "")
@@ -185,7 +203,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level(a_path), pieces(b_path)
         found = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in portions(batches):
             more = pa.concat_tables([found, Batch(a, b, batch).pair_counts()])
             found = more.group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
         yield from found.to_batches()
@@ -201,7 +219,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
         key, n = key[order], known["n"][order]
         highest = np.zeros(len(b.tokens), np.int64)
         np.maximum.at(highest, known["b"], known["n"])
-        for batch in batches:
+        for batch in portions(batches):
             texts = Batch(a, b, batch)
             aligned, links = texts.aligned, texts.aligned.links
             b_id = np.asarray(links["b"])
