@@ -10,9 +10,11 @@ together. Counts are added up for each task and merged by Spark.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bpe import SPLIT
 from tidemark.llm.tables import read
 
 #: A text may be cut before a space that follows a letter, a digit or a mark.
 CUT = r"(?<=[\p{L}\p{N}\p{P}])(?= )"
 #: Segments that a tokenizer is given at once, and those of all texts that are aligned together.
 ENCODED, ALIGNED = 5_000, 500_000
+#: Segments whose ids a worker keeps from task to task, give or take those of one portion.
+REMEMBERED = 300_000
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -35,35 +40,43 @@ class Tokenizer:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: Iterable[bytes]):
         self.tokens = pa.array(tokens, pa.large_binary())
         self.lengths = pc.binary_length(self.tokens)
-        self._encode = encode
+        self._encode, self._known = encode, {}
 
     def encode(self, segments: list[str]) -> pa.ListArray:
         """Ids of segments that begin with a space, each as it is encoded after a word."""
-        lengths, flat = [], array("i")
-        for start in range(0, len(segments), ENCODED):  # the libraries' results take much more memory than the ids
-            for ids in self._encode(["x" + segment for segment in segments[start : start + ENCODED]]):
-                lengths.append(len(ids) - 1)
-                flat.extend(ids[1:])
-        offsets = np.zeros(len(lengths) + 1, np.int32)
-        np.cumsum(lengths, out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(flat, np.int32))
-
-
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        known, new = self._known, [segment for segment in segments if segment not in self._known]
+        for start in range(0, len(new), ENCODED):  # the libraries' results take much more memory than the ids
+            some = new[start : start + ENCODED]
+            known.update((segment, array("i", ids[1:]).tobytes()) for segment, ids in zip(some, self._encode(["x" + segment for segment in some])))
+        found = [known[segment] for segment in segments]
+        offsets = np.zeros(len(found) + 1, np.int32)
+        np.cumsum([len(ids) // 4 for ids in found], out=offsets[1:])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
+
+
+@cache
 def byte_level(path: str) -> Tokenizer:
-    """A tokenizer of the ``tokenizers`` library whose tokens spell bytes as printable characters."""
-    from tokenizers import Tokenizer as Model
+    """A byte-level BPE file of the ``tokenizers`` library, whose tokens spell bytes as printable characters.
+
+    Its ids must follow the order of its merges. Special tokens are never
+    used: a text that holds the mark of one means the mark itself.
+    """
+    import tiktoken
 
-    model = Model.from_file(path)
-    model.encode_special_tokens = True  # a text that holds the mark of a special token means the mark itself
+    with open(path, "rb") as f:
+        model = json.load(f)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spelled = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    vocabulary = sorted(model.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
-    return Tokenizer(
-        lambda texts: [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)],
-        [bytes(spelled[c] for c in token) for token, _ in vocabulary],
-    )
+    special = {token["id"]: token["content"].encode() for token in model["added_tokens"]}
+    ids = {bytes(spelled[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+    tokens = {i: token for token, i in ids.items()} | special
+    return Tokenizer(lambda texts: [encoding.encode_ordinary(text) for text in texts], [tokens[i] for i in range(len(tokens))])
 
 
+@cache
 def pieces(path: str) -> Tokenizer:
     """A sentencepiece model, which puts a space before each text by itself."""
     from sentencepiece import SentencePieceProcessor
