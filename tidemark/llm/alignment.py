@@ -12,9 +12,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tidemark.llm.tables import read
 #: A text may be cut before a space that follows a letter, a digit or a mark.
 CUT = r"(?<=[\p{L}\p{N}\p{P}])(?= )"
 #: Segments that a tokenizer is given at once, and those of all texts that are aligned together.
-ENCODED, ALIGNED = 5_000, 500_000
+ENCODED, ALIGNED = 5_000, 1_500_000
 #: Segments whose ids a worker keeps from task to task, give or take those of one portion.
 REMEMBERED = 300_000
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -49,8 +49,9 @@ class Tokenizer:
         known, new = self._known, [segment for segment in segments if segment not in self._known]
         for start in range(0, len(new), ENCODED):  # the libraries' results take much more memory than the ids
             some = new[start : start + ENCODED]
-            known.update((segment, array("i", ids[1:]).tobytes()) for segment, ids in zip(some, self._encode(["x" + segment for segment in some])))
-        found = [known[segment] for segment in segments]
+            for segment, ids in zip(some, self._encode(["x" + segment for segment in some])):
+                known[segment] = pack(f"{len(ids)}i", *ids)[4:]
+        found = list(map(known.__getitem__, segments))
         offsets = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(ids) // 4 for ids in found], out=offsets[1:])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
