@@ -113,19 +113,13 @@ def status_of(reason) -> F.Column:
     return expr.cast("int")
 
 
-def classify(
-    requests: DataFrame,
-    limit: int = DEFAULT_LIMIT,
-    window_ms: int = DEFAULT_WINDOW_MS,
-) -> DataFrame:
-    """One row per distinct ``seq`` with its outcome.
+def checked_attempts(requests: DataFrame) -> DataFrame:
+    """Every logged line with its client, time and what it would come to if the limiter let it through.
 
-    Columns: ``seq, received_at, client, t_ms, window_count, reason, status``
-    and, for accepted attempts only, ``event_type, timestamp, metadata``.
-    Copies of a logged line are dropped inside the limiter's shuffle.
+    ``counted`` says whether the limiter counts it; ``_type``, ``_time`` and
+    ``_meta`` are what would be stored.
     """
-    checked = validate(parse_bodies(with_client(requests)))
-    narrow = checked.select(
+    return validate(parse_bodies(with_client(requests))).select(
         "seq",
         "received_at",
         "client",
@@ -136,7 +130,11 @@ def classify(
         F.col("event_time").alias("_time"),
         F.col("metadata_text").alias("_meta"),
     )
-    counted = sliding_window_counts(narrow, window_ms, counted="counted", distinct=True)
+
+
+def decide(checked: DataFrame, limit: int = DEFAULT_LIMIT, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """The outcome of each of the :func:`checked_attempts`, one row per distinct ``seq``."""
+    counted = sliding_window_counts(checked, window_ms, counted="counted", distinct=True)
     reason = (
         F.when(~F.col("counted"), "malformed")
         .when(F.col("window_count") > F.lit(limit), "limited")
@@ -153,6 +151,20 @@ def classify(
     )
 
 
+def classify(
+    requests: DataFrame,
+    limit: int = DEFAULT_LIMIT,
+    window_ms: int = DEFAULT_WINDOW_MS,
+) -> DataFrame:
+    """One row per distinct ``seq`` with its outcome.
+
+    Columns: ``seq, received_at, client, t_ms, window_count, reason, status``
+    and, for accepted attempts only, ``event_type, timestamp, metadata``.
+    Copies of a logged line are dropped inside the limiter's shuffle.
+    """
+    return decide(checked_attempts(requests), limit, window_ms)
+
+
 def limiter_attempts(requests: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Non-malformed attempts, one per ``seq``, with ``client`` and ``window_count``."""
     kinds = parse_bodies(with_client(requests))

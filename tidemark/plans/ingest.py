@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as I
 from tidemark.operators.limiter import DEFAULT_LIMIT, DEFAULT_WINDOW_MS
-from tidemark.sources import schemas, store, tables
+from tidemark.sources import json_lines, schemas, store, tables
 from tidemark.sources.workspace import run_dir
 
 # Namespace mixed into ids of events created from the submission log, so that
@@ -303,6 +303,21 @@ def ingest_events(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return outcome.select("seq", "status", "event_type", "timestamp", "metadata")
 
 
+def ingest_json_lines(spark: SparkSession, path: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest submissions from text files with a JSON object on each line.
+
+    Returns what :func:`ingest_events` returns. Lines that can't be read go to
+    the store's ``unreadable_lines``. Reading a file again stores nothing
+    twice.
+    """
+    store_dir = store_dir or run_dir(spark, "ingest_lines")
+    found = json_lines.read_lines(spark, path)
+    outcome = I.classify(found.where("line is null")).checkpoint(eager=True)
+    store_outcome(outcome, store_dir, materialised=True)
+    json_lines.keep_unreadable(found, store_dir)
+    return outcome.select("seq", "status", "event_type", "timestamp", "metadata")
+
+
 def append_events(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy the stored events into a store, append accepted attempts, return the store."""
     store_dir = store_dir or run_dir(spark, "append")
