@@ -124,3 +124,83 @@ def test_rollup_stream_merges_hours_closed_since_last_batch(spark, tmp_path):
     run("2026-05-01 11:30")
     hours = {(r["bucket_time"], r["event_count"]) for r in es.read("hourly_stats").collect()}
     assert hours == {(datetime(2026, 5, 1, 10), 1)}
+
+
+REQUESTS = "seq long, received_at timestamp, x_forwarded_for string, remote_addr string, body string"
+
+
+def made_up_attempts(seed, n):
+    """Submissions of a few clients within some minutes, some of them logged twice or not JSON."""
+    import random
+    from datetime import datetime, timedelta
+
+    rng, start = random.Random(seed), datetime(2026, 5, 1, 23, 57)
+    bodies = ['{"event_type":"click"}', '{"event_type":" "}', "{", None, '{"event_type":"view","timestamp":"never"}']
+    rows = [(i, start + timedelta(milliseconds=rng.randrange(400_000)), None, rng.choice("abc"), rng.choice(bodies)) for i in range(n)]
+    return rows + rng.sample(rows, n // 20)
+
+
+def test_any_split_into_batches_equals_the_batch_limiter(spark, tmp_path, monkeypatch):
+    import random
+
+    monkeypatch.setattr(SI, "BATCHES_KEPT_APART", 3)
+    rows = made_up_attempts(1, 400)
+    want = sorted(map(tuple, I.classify(spark.createDataFrame(rows, REQUESTS), limit=20).select("seq", "reason", "window_count").collect()))
+    by_time = sorted(rows, key=lambda r: r[1])
+    shuffled = random.Random(2).sample(rows, len(rows))
+    for name, order, size in (("in order", by_time, 105), ("any order", shuffled, 140)):
+        folder = str(tmp_path / name)
+        for n, at in enumerate(range(0, len(order), size)):
+            batch = spark.createDataFrame(order[at : at + size], REQUESTS)
+            SI.process_batch(batch, n, folder, limit=20)
+            if n == 1:
+                SI.process_batch(batch, n, folder, limit=20)  # replayed after a failure
+        current = SI.current_outcomes(spark, folder)
+        assert sorted(map(tuple, current.select("seq", "reason", "window_count").collect())) == want
+        stored = spark.read.parquet(f"{folder}/raw_events")
+        assert sorted(r["seq"] for r in stored.collect()) == [seq for seq, reason, _ in want if reason == "accepted"]
+
+
+def test_idle_clients_leave_the_working_state(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    start, folder = datetime(2026, 5, 1, 12), str(tmp_path / "store")
+    for n, (client, seconds) in enumerate([("a", 0), ("b", 30), ("c", 61), ("a", 5), ("d", 300)]):
+        row = (n, start + timedelta(seconds=seconds), None, client, None)
+        SI.process_batch(spark.createDataFrame([row], REQUESTS), n, folder)
+        left = {r["client"] for r in SI.working_state(spark, folder, n + 1).collect()}
+        assert left == [{"a"}, {"a", "b"}, {"b", "c"}, {"a", "b", "c"}, {"d"}][n]  # the late one of a is 56 s old
+
+
+def test_batches_of_a_day_are_put_together(spark, tmp_path):
+    folder, rows = str(tmp_path / "store"), made_up_attempts(3, 90)
+    for n in range(3):
+        SI.process_batch(spark.createDataFrame(rows[n * 30 : n * 30 + 30], REQUESTS), n, folder, limit=5)
+    before = sorted(map(str, SI.current_outcomes(spark, folder).drop("batch_id").collect()))
+    SI.put_together(spark, folder, 3)
+    days = os.listdir(f"{folder}/outcomes")
+    assert all(len([b for b in os.listdir(f"{folder}/outcomes/{day}") if b.startswith("batch_id")]) == 1 for day in days if day.startswith("arrival"))
+    assert sorted(map(str, SI.current_outcomes(spark, folder).drop("batch_id").collect())) == before
+
+
+def test_days_that_close_without_new_events_get_their_rows(spark, tmp_path):
+    from datetime import datetime
+
+    schema = "id string, event_type string, timestamp timestamp, metadata string"
+    tables_dir = str(tmp_path / "tables")
+    for name in ("hourly_stats", "daily_stats"):
+        spark.createDataFrame([], "bucket_time timestamp, event_type string, event_count long").write.parquet(f"{tables_dir}/{name}.parquet")
+    es = M.EventStore(spark, str(tmp_path / "store")).seed(tables_dir, names=("hourly_stats", "daily_stats"))
+    batches = [("2026-05-01 20:30", datetime(2026, 5, 1, 9)), ("2026-05-02 20:30", datetime(2026, 5, 2, 9)), ("2026-05-03 20:30", datetime(2026, 5, 3, 9))]
+    events = []
+    for n, (clock, at) in enumerate(batches):
+        events.append((f"e{n}", "click", at, "{}"))
+        spark.createDataFrame(events[-1:], schema).write.parquet(f"{tmp_path}/events/{n}")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/events/*")
+        SR.start(es, stream, str(tmp_path / "ck"), M.instant(clock)).awaitTermination()
+    spark.createDataFrame(events, schema).write.parquet(f"{tables_dir}/raw_events.parquet")
+    batch = M.EventStore(spark, str(tmp_path / "batch")).seed(tables_dir)
+    M.merge_hourly(batch, M.instant(clock), None)
+    M.merge_daily(batch, M.instant(clock))
+    assert es.read("daily_stats").count() == 2
+    assert sorted(map(tuple, M.rollup_tables(es).collect())) == sorted(map(tuple, M.rollup_tables(batch).collect()))

@@ -8,8 +8,9 @@ then, with one clock:
 1. records the new totals in ``streamed_counts``;
 2. merges the totals of closed hours, plus those of hours that closed since
    the previous batch, into ``hourly_stats`` (replacing stored counts);
-3. recomputes the days those hours fall in from the merged hourly table and
-   merges them into ``daily_stats`` (all days on the first batch).
+3. recomputes the days those hours fall in, and those that closed since the
+   previous batch, from the merged hourly table and merges them into
+   ``daily_stats`` (all days on the first batch).
 
 No watermark is used: an event is counted however late it is.
 """
@@ -73,7 +74,10 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
     if previous is None:
         day_fresh = R.daily_rollup(hourly_now, as_of)
     else:
-        days = fresh.select(F.date_trunc("day", "bucket_time").alias("day")).where(F.col("day") < day_cut).distinct()
+        closed_since = hourly_now.where((F.col("bucket_time") >= ts(floor_day(previous))) & (F.col("bucket_time") < day_cut))
+        days = fresh.select("bucket_time").union(closed_since.select("bucket_time")).select(
+            F.date_trunc("day", "bucket_time").alias("day")
+        ).where(F.col("day") < day_cut).distinct()
         in_days = hourly_now.join(days, F.date_trunc("day", hourly_now["bucket_time"]) == days["day"], "left_semi")
         day_fresh = R.daily_rollup(in_days, as_of)
     day_fresh = day_fresh.checkpoint(eager=True)
