@@ -41,7 +41,7 @@ def test_purge_then_recount(spark, tables_dir, tmp_path):
     blind_result = M.merge_hourly(es, AS_OF, None, protect=False)
     blind = blind_result.table
     assert blind.where(key).first()["event_count"] == 1
-    assert blind_result.upserted == blind.where(F.col("action").isin("inserted", "replaced")).count() == 5
+    assert blind_result.inserted + blind_result.replaced == blind.where(F.col("action").isin("inserted", "replaced")).count() == 5
 
 
 def test_cycle_is_idempotent(spark, tables_dir, tmp_path):

@@ -23,3 +23,6 @@ READ_DAILY_START = "2026-01-15 00:00"
 
 # Earliest hour the drift check compares with raw events.
 DRIFT_CHECK_FROM = "2026-05-01 00:00"
+
+# Midnight from which raw events are complete, where a repair of the rollups starts.
+REPAIR_FROM = "2026-05-11 00:00"

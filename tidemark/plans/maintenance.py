@@ -2,8 +2,9 @@
 
 The jobs work on an *event store*: a folder holding ``raw_events``
 (partitioned by ``event_date``), ``hourly_stats`` (by ``bucket_month``),
-``daily_stats`` (by ``bucket_year``) and ``purge_log``, the cutoffs of past
-purges. A store can be seeded from a folder of tables.
+``daily_stats`` (by ``bucket_year``), ``purge_log``, the cutoffs of past
+purges, and ``run_log``, the rows that each step of each run changed. A store
+can be seeded from a folder of tables.
 
 Every job takes one clock, ``as_of``. Hourly merges run before daily ones and
 both before the purge, so the rollups always hold what the purge removes.
@@ -13,6 +14,7 @@ events are partly gone, so a recount would shrink them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -100,7 +102,8 @@ class EventStore:
 @dataclass
 class MergeResult:
     table: DataFrame
-    upserted: int
+    inserted: int
+    replaced: int
 
 
 def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: datetime | None) -> MergeResult:
@@ -117,7 +120,7 @@ def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: date
     counts = Observation(f"merge_{name}")
     merged = (
         R.merge_counts(touched, fresh, frozen_before)
-        .observe(counts, F.count("*").alias("rows"), F.count_if(F.col("action").isin("inserted", "replaced")).alias("upserted"))
+        .observe(counts, F.count("*").alias("rows"), *[F.count_if(F.col("action") == kind).alias(kind) for kind in ("inserted", "replaced")])
         .checkpoint(eager=True)
     )
     stats = counts.get
@@ -128,7 +131,7 @@ def _merge_into(es: EventStore, name: str, fresh: DataFrame, frozen_before: date
     untouched = es.outside_partitions_of(name, es.read(name), fresh).select(*R.KEYS, "event_count").withColumn(
         "action", F.lit("kept")
     )
-    return MergeResult(merged.unionByName(untouched), int(stats["upserted"]))
+    return MergeResult(merged.unionByName(untouched), int(stats["inserted"]), int(stats["replaced"]))
 
 
 def merge_hourly(es: EventStore, as_of: datetime, frozen_before: datetime | None, protect: bool = True) -> MergeResult:
@@ -249,6 +252,31 @@ def run_cycle(es: EventStore, as_of: datetime, retention_days: int = D.RETENTION
     return CycleResult(hourly, daily, purged)
 
 
+@dataclass
+class StepCounts:
+    """Rows that a step of a run added, replaced and deleted."""
+
+    step: str
+    inserted: int = 0
+    replaced: int = 0
+    deleted: int = 0
+
+
+def record_run(es: EventStore, as_of: datetime, steps: list[StepCounts]) -> DataFrame:
+    """Add a run's steps to the store's run log, which later runs keep; return them in order."""
+    run, path = uuid.uuid4().hex, es.path("run_log")
+    rows = es.spark.createDataFrame(
+        [(run, as_of, n, s.step, s.inserted, s.replaced, s.deleted) for n, s in enumerate(steps)], schemas.RUN_LOG
+    ).coalesce(1)
+    rows.write.mode("append").parquet(path)
+    store._mark(es.spark, path)
+    return rows
+
+
+def run_log(es: EventStore) -> DataFrame:
+    return es.spark.read.schema(schemas.RUN_LOG).parquet(es.path("run_log"))
+
+
 def rollup_tables(es: EventStore) -> DataFrame:
     hourly = es.read("hourly_stats").select(F.lit("hour").alias("grain"), *R.KEYS, "event_count")
     daily = es.read("daily_stats").select(F.lit("day").alias("grain"), *R.KEYS, "event_count")
@@ -269,6 +297,17 @@ def maintenance_cycle(
     return rollup_tables(es)
 
 
+def maintenance_run_log(
+    spark: SparkSession, tables_dir: str, as_of: str = D.AS_OF, retention_days: int = D.RETENTION_DAYS, store_dir: str | None = None
+) -> DataFrame:
+    """Run the whole maintenance job; return how many rows each step inserted, replaced or deleted."""
+    es = _store(spark, store_dir, "maintenance").seed(tables_dir)
+    done = run_cycle(es, instant(as_of), retention_days)
+    steps = [StepCounts(name, merge.inserted, merge.replaced) for name, merge in (("hourly", done.hourly), ("daily", done.daily))]
+    rows = record_run(es, instant(as_of), [*steps, StepCounts("retention", deleted=done.purge.deleted)])
+    return rows.select("step", "inserted", "replaced", "deleted")
+
+
 # Reference SQL (DuckDB dialect) for the default arguments.
 
 RETENTION_PREVIEW_SQL = """

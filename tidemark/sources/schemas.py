@@ -74,3 +74,12 @@ SNAPSHOT = T.StructType([
     T.StructField("last_24h_count", T.LongType()),
     T.StructField("computed_at", T.TimestampType()),
 ])
+RUN_LOG = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("as_of", T.TimestampType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("step", T.StringType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("replaced", T.LongType()),
+    T.StructField("deleted", T.LongType()),
+])
