@@ -126,4 +126,4 @@ def test_approx_percentiles_within_rank_tolerance(spark, folder):
         for k in (50, 90, 99):
             exact = n * k // 100
             ranks = [i for i, v in enumerate(values) if v == row[f"p{k}"]]
-            assert ranks and min(abs(i - exact) for i in ranks) <= max(1, n // 100)
+            assert ranks and min(abs(i - exact) for i in ranks) <= 0.01 * n

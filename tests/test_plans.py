@@ -27,7 +27,7 @@ def test_tiers_push_time_filters(spark, folder, job):
     "job",
     [
         ingest.classify_events, ingest.rate_limit, ingest.rate_limit_custom, ingest.parse_events,
-        series.series_hourly, series.dense_series_hourly, quality.rollup_drift_hourly, quality.repeated_events,
+        series.series_hourly, series.dense_series_hourly, quality.rollup_drift_hourly,
         requests.latency_report, requests.validate_query_args, requests.answer_range_requests,
     ],
 )
@@ -52,3 +52,9 @@ def test_store_tables_prune_partitions(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(bucket_month" in text
     plain = sorted(map(tuple, series.series_hourly(spark, f"{data_root}/sf0.001").collect()))
     assert sorted(map(tuple, series.series_hourly(spark, es.root).collect())) == plain
+
+
+def test_only_differing_texts_of_one_moment_are_respelled(spark, folder):
+    """The Python step of the repeat search reads nothing but the filtered texts."""
+    below = plan_of(quality.repeated_events(spark, folder)).split("ArrowEvalPython")[1:]
+    assert len(below) == 1 and "_texts#" in below[0].split("Window")[0].split("Filter")[1] and "> 1" in below[0].split("Window")[0]

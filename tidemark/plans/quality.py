@@ -112,15 +112,20 @@ def canonical_json(text: Column) -> Column:
 
 
 def repeated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored events repeating type, time and metadata under different ids."""
+    """Stored events repeating type, time and metadata under different ids.
+
+    Equal texts are counted first. Only where one type and time has several
+    texts are these brought into one spelling and counted again.
+    """
     raw = tables.raw_events(spark, tables_dir)
-    keyed = raw.withColumn("_meta_key", canonical_json(F.col("metadata")))
-    groups = keyed.groupBy("event_type", "timestamp", "_meta_key").agg(
-        F.count("*").alias("copies"),
-        F.min_by("metadata", "id").alias("metadata"),
-        F.min("id").alias("first_id"),
+    moment = ["event_type", "timestamp"]
+    counted = raw.groupBy(*moment, "metadata").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    texts = counted.withColumn("_texts", F.count("*").over(Window.partitionBy(*moment)))
+    respelled = texts.where("_texts > 1").withColumn("_meta_key", canonical_json(F.col("metadata"))).groupBy(*moment, "_meta_key").agg(
+        F.min_by("metadata", "first_id").alias("metadata"), F.sum("copies").alias("copies"), F.min("first_id").alias("first_id")
     )
-    return groups.where(F.col("copies") >= 2).select("event_type", "timestamp", "metadata", "copies", "first_id")
+    columns = [*moment, "metadata", "copies", "first_id"]
+    return texts.where("_texts = 1").select(columns).unionByName(respelled.select(columns)).where("copies >= 2")
 
 
 def case_fold(col: Column) -> Column:
