@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import ingest, maintenance, quality, requests, series, streams
+from tidemark.plans import ingest, maintenance, metadata, quality, repair, requests, series, streams, trends, users
 from tidemark.session import configure, local_session
 
-MODULES = (ingest, quality, series, maintenance, requests, streams)
+MODULES = (ingest, quality, series, maintenance, repair, requests, streams, trends, users, metadata)
 
 
 def find_job(name: str):

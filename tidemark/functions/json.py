@@ -8,7 +8,9 @@ last value when ``spark.sql.variant.allowDuplicateKeys`` is on, which
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters JSON allows between tokens.
@@ -56,6 +58,17 @@ def field(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{name}", "variant")
 
 
+def with_object_fields(df: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
+    """Add the top-level fields of a column of JSON text as variants ``_<name>``.
+
+    They are null where the text isn't a JSON object or lacks the field. Each
+    text is parsed once.
+    """
+    parsed = df.withColumn("_text", body_text(F.col(text))).withColumn("_v", parse(F.col("_text")))
+    is_object = text_kind(F.col("_text"), F.col("_v")) == "object"
+    return parsed.withColumns({f"_{name}": F.when(is_object, field(F.col("_v"), name)) for name in names}).drop("_text", "_v")
+
+
 def value_json(value: Column) -> Column:
     """Compact JSON text of a variant value."""
     return F.to_json(value)
