@@ -23,15 +23,28 @@ from tidemark.llm.tables import checkpointed, text_key
 BITS = 1024
 #: Members of a group that are compared at once, and texts that are compared with one other.
 BLOCK = 1000
+#: Members of a group up to which all its possible pairs are compared at once.
+SMALL_GROUP = 32
 #: Up to so many texts are looked up while the table is read; more are joined by a shuffle.
 LOOKED_UP = 500_000
 
 Confirm = Callable[[np.ndarray, np.ndarray], bool]
 
 
-def parity_bits(members: np.ndarray) -> bytes:
+def parity_bits(members: np.ndarray, bits: int = BITS) -> bytes:
     """A bitmap of a set of hashes. Two of them differ in at most as many bits as the sets have members apart."""
-    return np.packbits(np.bincount((members % np.uint64(BITS)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1).tobytes()
+    return np.packbits(np.bincount((members % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def fine_bits(members: np.ndarray) -> bytes:
+    """A bitmap with room for all members, which tells large sets apart."""
+    return parity_bits(members, max(BITS, 2 << max(len(members) - 1, 1).bit_length()))
+
+
+def bits_apart(one: bytes, other: bytes) -> int:
+    """In how many bits two bitmaps differ, the longer one folded to the length of the other."""
+    short, long = sorted((np.frombuffer(bits, np.uint64) for bits in (one, other)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
 
 
 def fewest_common(sizes: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -39,6 +52,27 @@ def fewest_common(sizes: np.ndarray | int, similarity: float) -> np.ndarray:
     return np.ceil(similarity / (1 + similarity) * sizes - 1e-6)
 
 
+def possible_in_small_groups(rows: pd.DataFrame, starts: np.ndarray, ends: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """All possible pairs of different components, for many small groups at once; side 0 comes first in each."""
+    ids, sides, components, sizes, largest = (rows[c].to_numpy() for c in ("id", "side", "component", "size", "largest"))
+    before = np.r_[0, np.cumsum(sides)]
+    others = before[ends] - before[starts]
+    inside = np.repeat(np.arange(len(starts)), ends - starts)
+    at = np.concatenate([np.arange(0), *map(np.arange, starts, ends)])
+    own = (sides[at] == 0) & (components[at] != largest[at])
+    one, group = at[own], inside[own]
+    times = others[group]
+    other = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(ends[group] - times, times)
+    one = np.repeat(one, times)
+    total = sizes[one] + sizes[other]
+    allowed = total - 2 * fewest_common(total, similarity)
+    near = (components[one] != components[other]) & (np.abs(sizes[one] - sizes[other]) <= allowed)
+    one, other, allowed = one[near], other[near], allowed[near]
+    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+    close = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1) <= allowed
+    return ids[one[close]], ids[other[close]]
+
+
 def possible_partners(group: pd.DataFrame, similarity: float, partners: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """For members outside the largest component of a group, the ``partners`` nearest possible ones of other components.
 
@@ -81,25 +115,34 @@ def unlinked_pairs(groups: DataFrame, facts: DataFrame, components: DataFrame, s
             keys = batch[place].to_numpy()
             starts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1]
             kept = batch.iloc[starts[-1]:]  # the last group may go on in the next batch
-            yield pairs_of([batch.iloc[start:end] for start, end in zip(starts, starts[1:])])
+            yield pairs_of(batch, starts[:-1], starts[1:])
         if kept is not None:
-            yield pairs_of([kept])
-
-    def pairs_of(found: list[pd.DataFrame]) -> pd.DataFrame:
-        a, b, more = [], [], []
-        for group in found:
-            one, other, left = possible_partners(group, similarity, partners)
-            a.append(np.minimum(one, other))
-            b.append(np.maximum(one, other))
-            more.append(np.full(len(one), left))
-        if not a:
-            return pd.DataFrame({"a": [], "b": [], "more": []}).astype({"a": "int64", "b": "int64", "more": bool})
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b), "more": np.concatenate(more)}).drop_duplicates()
-
-    together = own.unionByName(others).repartition("key", "a_block", "b_block").sortWithinPartitions("key", "a_block", "b_block", "id")
+            yield pairs_of(kept, np.array([0]), np.array([len(kept)]))
+
+    def pairs_of(rows: pd.DataFrame, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
+        small = ends - starts <= SMALL_GROUP
+        found = [(*possible_in_small_groups(rows, starts[small], ends[small], similarity), False)]
+        found += [possible_partners(rows.iloc[start:end], similarity, partners) for start, end in zip(starts[~small], ends[~small])]
+        one, other = (np.concatenate([pairs[side] for pairs in found]) for side in (0, 1))
+        more = np.repeat([pairs[2] for pairs in found], [len(pairs[0]) for pairs in found])
+        return pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other), "more": more}).drop_duplicates()
+
+    together = own.unionByName(others).repartition("key", "a_block", "b_block").sortWithinPartitions("key", "a_block", "b_block", "side", "id")
     return together.mapInPandas(compare, "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
+def still_possible(pairs: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose finer bitmaps allow the similarity, before any text is sent."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            total = batch["size_a"] + batch["size_b"]
+            apart = np.array([bits_apart(one, other) for one, other in zip(batch["fine_a"], batch["fine_b"])])
+            yield batch.loc[apart <= total - 2 * fewest_common(total, similarity), ["a", "b"]]
+
+    side = lambda name: facts.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("fine").alias(f"fine_{name}"))
+    return checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long"))
+
+
 def confirmed(pairs: DataFrame, facts: DataFrame, docs: DataFrame, words: Column, confirm: Confirm) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are alike, as ``confirm`` judges the hashes of their words.
 
@@ -132,14 +175,15 @@ def confirmed(pairs: DataFrame, facts: DataFrame, docs: DataFrame, words: Column
     return rows.select("a", "id", words.alias("hashes")).mapInPandas(compare, "a long, b long").distinct()
 
 
-def linked_sets(facts: DataFrame, docs: DataFrame, words: Column, confirm: Confirm, similarity: float, known: DataFrame | None = None) -> DataFrame:
+def linked_sets(facts: DataFrame, docs: DataFrame, words: Column, confirm: Confirm, similarity: float, known: DataFrame | None = None, shared: float = 0.5) -> DataFrame:
     """Links ``(a, b)`` after which any two alike sets with a common key are in one component.
 
-    ``facts`` has ``(id, doc_id, text_key, size, bits, keys)`` of different
+    ``facts`` has ``(id, doc_id, text_key, size, bits, fine, keys)`` of different
     texts, ``docs`` the texts themselves. ``words`` makes the column ``text``
     an array of hashes, from which ``confirm`` tells whether two texts are
     alike; their sets then have at least the Jaccard ``similarity``. Links
-    that are ``known`` already are taken over.
+    that are ``known`` already are taken over. Members that share the part
+    ``shared`` of their keys with the first one of a group are compared first.
     """
     group = Window.partitionBy("key")
     groups = checkpointed(
@@ -147,14 +191,15 @@ def linked_sets(facts: DataFrame, docs: DataFrame, words: Column, confirm: Confi
         .select("key", "id", "keys", F.min("id").over(group).alias("first"), F.max("id").over(group).alias("last")).where("first != last")
     )
     # most members share many keys with the first of their groups
-    pairs = groups.where("first != id").groupBy(F.col("first").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n"), F.first("keys").alias("keys")).where("2 * n >= keys").select("a", "b")
-    links = confirmed(checkpointed(pairs), facts, docs, words, confirm)
+    pairs = groups.where("first != id").groupBy(F.col("first").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n"), F.first("keys").alias("keys")).where(F.col("n") >= shared * F.col("keys")).select("a", "b")
+    tried = still_possible(pairs, facts, similarity)
+    links = confirmed(tried, facts, docs, words, confirm)
     links, partners = checkpointed(links if known is None else links.union(known)), 2
     while True:
         pairs = checkpointed(unlinked_pairs(groups.select("key", "id"), facts, connected_components(links), similarity, partners))
-        if pairs.isEmpty():
-            return links
-        links = checkpointed(links.union(confirmed(pairs.select("a", "b"), facts, docs, words, confirm)))
+        new = still_possible(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), facts, similarity)
+        if not new.isEmpty():
+            links, tried = checkpointed(links.union(confirmed(new, facts, docs, words, confirm))), tried.union(new)
         if pairs.where("more").isEmpty():
             return links
         partners *= 16
