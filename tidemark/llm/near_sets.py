@@ -185,11 +185,13 @@ def linked_sets(facts: DataFrame, docs: DataFrame, words: Column, confirm: Confi
     that are ``known`` already are taken over. Members that share the part
     ``shared`` of their keys with the first one of a group are compared first.
     """
-    group = Window.partitionBy("key")
-    groups = checkpointed(
-        facts.select("id", F.size("keys").alias("keys"), F.explode(F.array_distinct("keys")).alias("key"))
-        .select("key", "id", "keys", F.min("id").over(group).alias("first"), F.max("id").over(group).alias("last")).where("first != last")
+    group, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("size")
+    listed = facts.select("id", "size", F.size("keys").alias("keys"), F.explode(F.array_distinct("keys")).alias("key"))
+    # a member whose neighbours by size are too small or too large has no partner in the group
+    beside = listed.withColumns({"smaller": F.lag("size").over(by_size), "larger": F.lead("size").over(by_size)}).where(
+        (F.col("smaller") >= similarity * F.col("size") - 1e-6) | (F.col("size") >= similarity * F.col("larger") - 1e-6)
     )
+    groups = checkpointed(beside.select("key", "id", "keys", F.min("id").over(group).alias("first"), F.count("*").over(group).alias("members")))
     # most members share many keys with the first of their groups
     pairs = groups.where("first != id").groupBy(F.col("first").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n"), F.first("keys").alias("keys")).where(F.col("n") >= shared * F.col("keys")).select("a", "b")
     tried = still_possible(pairs, facts, similarity)
@@ -202,4 +204,5 @@ def linked_sets(facts: DataFrame, docs: DataFrame, words: Column, confirm: Confi
             links, tried = checkpointed(links.union(confirmed(new, facts, docs, words, confirm))), tried.union(new)
         if pairs.where("more").isEmpty():
             return links
+        groups = groups.where(F.col("members") > SMALL_GROUP)  # smaller ones are compared in full by now
         partners *= 16
