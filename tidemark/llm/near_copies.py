@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.overlaps import possible_pairs, unlinked_members
+from tidemark.llm.near_sets import fine_bits, linked_sets, parity_bits
 from tidemark.llm.tables import checkpointed, read, text_key
 
 #: Odd multipliers that mix the bits of a hash.
 MIX, STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 
+#: A character of a script that is written without spaces between words.
+SPACELESS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX
@@ -30,9 +33,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str = "text") -> Column:
-    """A hash for each word of a text, in its order; none for a null text."""
-    found = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\s\p{Z}]+")
-    return F.transform(F.array_remove(found, ""), lambda word: F.xxhash64(word))
+    """A hash for each word of a text, in its order; none for a null text.
+
+    In scripts that are written without spaces each character is a word.
+    """
+    plain = F.lower(F.coalesce(F.col(text), F.lit("")))
+    apart = F.when(plain.rlike(SPACELESS), F.regexp_replace(plain, f"({SPACELESS})", " $1 ")).otherwise(plain)
+    return F.transform(F.array_remove(F.split(apart, r"[\s\p{Z}]+"), ""), lambda word: F.xxhash64(word))
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:
@@ -72,119 +79,119 @@ def order_minhash(found: np.ndarray, entries: int, lowest: int) -> np.ndarray:
     return keys
 
 
+def matched_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """How many words two texts have in common in one order, if none moves further than ``band`` words.
+
+    One number holds a row of the alignment, a bit for each word of ``a``
+    within the band; a bit becomes 0 where the row gains a match. A row costs
+    a few operations on that number.
+    """
+    places: dict[int, list[int]] = {}
+    for place, word in enumerate(a.tolist()):
+        places.setdefault(word, []).append(place)
+    masks: dict[int, int] = {}
+    row, low, found = (1 << len(a)) - 1, 0, 0
+    for at, word in enumerate(b.tolist()):
+        if at - band > low:  # words that the band has passed
+            passed = at - band - low
+            found += passed - (row & ((1 << passed) - 1)).bit_count()
+            row, low = row >> passed, at - band
+        own = places.get(word)
+        if own is None:
+            continue
+        if len(own) > 4:
+            if word not in masks:
+                masks[word] = sum(1 << place for place in own)
+            matches = masks[word] >> low
+        else:
+            matches = sum(1 << place - low for place in own if place >= low)
+        gained = row & matches
+        row = row + gained | row - gained
+    left = max(len(a) - low, 0)
+    return found + left - (row & ((1 << left) - 1)).bit_count()
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether the words that an alignment leaves unmatched are few enough.
 
-    Follows the furthest match on each diagonal, one more unmatched word at a
-    time. It never leaves the band of diagonals that the similarity allows.
+    The alignment stays within the band of diagonals that the similarity allows.
     """
     allowed = int((1 - similarity) * (len(a) + len(b)) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    reach = {1: 0}
-    for unmatched in range(allowed + 1):
-        for diagonal in range(-unmatched, unmatched + 1, 2):
-            down = diagonal == -unmatched or diagonal != unmatched and reach[diagonal - 1] < reach[diagonal + 1]
-            x = reach[diagonal + 1] if down else reach[diagonal - 1] + 1
-            while x < len(a) and x - diagonal < len(b):
-                ahead = min(len(a) - x, len(b) - x + diagonal, 256)
-                same = a[x : x + ahead] == b[x - diagonal : x - diagonal + ahead]
-                run = ahead if same.all() else int(same.argmin())
-                x += run
-                if run < ahead:
-                    break
-            reach[diagonal] = x
-            if diagonal == len(a) - len(b) and x >= len(a):
-                return True
-    return False
+    return len(a) + len(b) - 2 * matched_in_order(a, b, allowed) <= allowed
 
 
 def near(a: np.ndarray, b: np.ndarray, size: int, similarity: float) -> bool:
     """Whether two texts, as word hashes, are near copies."""
     one, other = (np.unique(occurrence_labelled(windows(words, size))) for words in (a, b))
-    common = len(np.intersect1d(one, other, assume_unique=True))
+    common = len(np.intersect1d(one, other, assume_unique=True)) + 1e-6
     return common >= similarity * (len(one) + len(other) - common) and aligned(a, b, similarity)
 
 
+def classified(docs: DataFrame, words: int, similarity: float, entries: int, lowest: int) -> DataFrame:
+    """``(doc_id, text_key, class_id, kept)`` of every document; ``kept`` marks one text of each class."""
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for hashes in batch.pop("hashes"):
+                found = windows(hashes.view(np.uint64), words)
+                members = np.unique(occurrence_labelled(found))
+                rows.append((len(members), parity_bits(members), fine_bits(members), order_minhash(found, entries, lowest).view(np.int64)))
+            yield batch.assign(**dict(zip(("size", "bits", "fine", "keys"), map(list, zip(*rows)))))
+
+    firsts = docs.where("doc_id is not null").groupBy(text_key().alias("text_key")).agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select("doc_id", text_key().alias("text_key"), word_hashes().alias("hashes")).join(firsts, ["doc_id", "text_key"], "left_semi")
+    facts = checkpointed(
+        texts.mapInPandas(sketch, "doc_id long, text_key binary, size long, bits binary, fine binary, keys array<long>")
+        .dropDuplicates(["text_key"]).withColumn("id", F.monotonically_increasing_id())
+    )
+    alike = lambda a, b: near(a, b, words, similarity)
+    components = connected_components(linked_sets(facts, docs, word_hashes(), alike, similarity, shared=2 / entries))
+    placed = facts.select("doc_id", "text_key", "id").join(components, F.col("id") == F.col("node"), "left").select(
+        "doc_id", "text_key", F.coalesce("component", "id").alias("component")
+    )
+    smallest = placed.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    classes = placed.join(smallest, "component").select("text_key", F.col("first.doc_id").alias("class_id"), F.col("first.text_key").alias("first_key"))
+    own = docs.select("doc_id", text_key().alias("text_key")).join(classes, "text_key", "left")
+    return own.select(
+        "doc_id", "text_key", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"),
+        F.expr("doc_id <=> class_id and text_key <=> first_key").alias("kept"),
+    )
+
+
 def near_copy_classes(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, entries: int = 12, lowest: int = 3
 ) -> DataFrame:
     """``(doc_id, class_id)`` of every document; near copies share the smallest ``doc_id`` among them as their class.
 
     Equal texts are one class and are compared as one text. Texts with a
-    common sketch entry are each paired with the first and the preceding one
-    of the group, in the order of the next entry, which puts the most alike
-    side by side. Where that leaves a group in several classes, its texts are
-    compared with those of other classes that have rare windows in common,
-    until no pair is left. At the similarity of 0.8 an entry agrees in half of all cases, and
-    12 entries miss one pair in 5,000.
+    common sketch entry are candidates, and are compared until no possible
+    pair of different classes is left. At the similarity of 0.8 an entry
+    agrees in half of all cases, and 12 entries miss one pair in 5,000.
 
     Null and blank texts are near copies of each other. A document without
     ``doc_id`` isn't compared and has a null class. Rows that repeat a
-    ``doc_id`` are compared by one of their texts.
+    ``doc_id`` are each compared by their own text.
     """
-    keyed = docs.select("doc_id", text_key().alias("text_key"))
-    distinct = checkpointed(keyed.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("doc_id")))
-    texts = docs.select("doc_id", word_hashes().alias("hashes"))
+    return classified(docs, words, similarity, entries, lowest).select("doc_id", "class_id")
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = [order_minhash(windows(hashes.view(np.uint64), words), entries, lowest).view(np.int64) for hashes in batch["hashes"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "entries": keys})
 
-    sketched = checkpointed(
-        texts.where("doc_id is not null").mapInPandas(sketch, "doc_id long, entries array<long>")
-        .join(distinct.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    )
-    rows = sketched.select("doc_id", "entries", F.posexplode("entries").alias("n", "entry")).select(
-        "doc_id", "entry", F.get("entries", (F.col("n") + 1) % entries).alias("next")
-    )
-    group = Window.partitionBy("entry").orderBy("next", "doc_id")
-    pairs = checkpointed(
-        rows.select("doc_id", F.first("doc_id").over(group).alias("first"), F.lag("doc_id").over(group).alias("previous"))
-        .where("previous is not null").select(F.explode(F.array("first", "previous")).alias("a"), F.col("doc_id").alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-    )
-
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = [near(one.view(np.uint64), other.view(np.uint64), words, similarity) for one, other in zip(batch["a_hashes"], batch["b_hashes"])]
-            yield batch.loc[np.array(good, bool), ["a", "b"]]
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        compared = texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"{name}_hashes"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(confirm, "a long, b long")
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            members = [np.unique(occurrence_labelled(windows(hashes.view(np.uint64), words))).view(np.int64) for hashes in batch["hashes"]]
-            yield batch[["id", "component"]].assign(members=members)
-
-    links = checkpointed(confirmed(pairs))
-    left = unlinked_members(rows.select(F.col("doc_id").alias("id"), F.col("entry").alias("key")), connected_components(links))
-    sets = texts.join(left, F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).mapInPandas(cut, "id long, component long, members array<long>")
-    components = connected_components(links.union(confirmed(checkpointed(possible_pairs(checkpointed(sets), similarity)))))
-    classes = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("text_key").alias("key"), F.coalesce("component", "doc_id").alias("class")
-    )
-    return keyed.join(classes, F.col("text_key") == F.col("key"), "left").select(
-        "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class")).alias("class_id")
-    )
-
-
-def without_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """The documents, of each class of near copies only the one with the smallest ``doc_id``.
+def without_near_copies(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, entries: int = 12, lowest: int = 3
+) -> DataFrame:
+    """The documents, of each class of near copies only one with the smallest ``doc_id``.
 
-    Takes and returns any columns, among them ``doc_id`` and ``text``. Of rows
-    that repeat a ``doc_id`` one stays. Documents without ``doc_id`` all stay.
+    Takes and returns any columns, among them ``doc_id`` and ``text``.
+    Different texts that share a ``doc_id`` all stay, unless they are near
+    copies. Documents without ``doc_id`` all stay.
     """
-    first = near_copy_classes(docs, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return (
-        docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-        .union(docs.where("doc_id is null"))
-    )
+    kept = classified(docs, words, similarity, entries, lowest).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    own = docs.where("doc_id is not null")
+    left = own.join(kept, (own["doc_id"] == kept["_id"]) & (text_key() == kept["_key"]), "left_semi")
+    copies = Window.partitionBy("doc_id", text_key()).orderBy(F.lit(1))
+    one = left.select(F.struct("*").alias("row"), F.row_number().over(copies).alias("n")).where("n = 1").select("row.*")
+    return one.union(docs.where("doc_id is null"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
