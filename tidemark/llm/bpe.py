@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tidemark.llm.tables import read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 62
 #: Pieces and token pairs remembered by a worker; its memory stays bounded on any text.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Prefixes of up to so many bytes are looked up among those of earlier pieces.
 SHARED_PREFIX = 24
 
@@ -43,11 +44,15 @@ class TokenLengths(dict):
         return found
 
 
+def ranks_of(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class Vocabulary:
     """Tokens with their merge ranks, which are also their ids."""
 
     def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.ranks = ranks_of(rank_file)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
@@ -184,51 +189,67 @@ def encoder(spark: SparkSession, rank_file: str | None = None):
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        vocabulary, split, known = Vocabulary(shared.value), regex.compile(SPLIT), {}
-
-        def packed(piece: str) -> bytes:
-            ids = known.get(piece)
-            if ids is None:
-                data = piece.encode()
-                whole = vocabulary.ranks.get(data)
-                tokens = PrefixEncoding(vocabulary, data).ids() if whole is None else [whole]
-                ids = b"".join(token.to_bytes(4, "little") for token in tokens)
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(piece) <= 64:
-                    known[piece] = ids
-            return ids
-
+        packed = packer(Vocabulary(shared.value))
         for texts in batches:
-            yield pd.Series([b"".join(map(packed, split.findall(text or ""))) for text in texts], dtype=object)
+            yield pd.Series(map(packed, texts), dtype=object)
 
     return encode
 
 
+def packer(vocabulary: Vocabulary) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed token ids, which remembers pieces of text that it has seen."""
+    import regex
+
+    split, known = regex.compile(SPLIT), {}
+
+    def piece_ids(piece: str) -> bytes:
+        ids = known.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = vocabulary.ranks.get(data)
+            tokens = PrefixEncoding(vocabulary, data).ids() if whole is None else [whole]
+            ids = b"".join(token.to_bytes(4, "little") for token in tokens)
+            if len(known) >= REMEMBERED:
+                known.clear()
+            if len(piece) <= 64:
+                known[piece] = ids
+        return ids
+
+    return lambda text: b"".join(map(piece_ids, split.findall(text or "")))
+
+
+def spelled_out(ids: bytes | None, tokens: Mapping[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def decoder(spark: SparkSession, rank_file: str | None = None):
     """A column function from packed token ids back to the bytes of the text."""
     shared = spark.sparkContext.broadcast(_rank_file(rank_file))
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
-
-        tokens = Vocabulary(shared.value).tokens
+        tokens = {rank: token for token, rank in ranks_of(shared.value).items()}
         for packed in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed], dtype=object)
+            yield pd.Series([spelled_out(ids, tokens) for ids in packed], dtype=object)
 
     return decode
 
 
 def tokenized(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded)`` of every document; ``decoded`` holds the bytes that the ids stand for."""
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", encoder(spark, rank_file)("text").alias("token_ids"))
-    return encoded.select(
-        "doc_id", "token_ids", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        decoder(spark, rank_file)("token_ids").alias("decoded"),
+    shared = docs.sparkSession.sparkContext.broadcast(_rank_file(rank_file))
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(shared.value)
+        packed = packer(vocabulary)
+        for texts in batches:
+            ids = list(map(packed, texts))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [spelled_out(i, vocabulary.tokens) for i in ids]}, dtype=object)
+
+    return docs.select("doc_id", both_ways("text").alias("_both")).select(
+        "doc_id", "_both.token_ids", (F.length("_both.token_ids") / 4).cast("long").alias("n_tokens"), "_both.decoded"
     )
 
 
