@@ -94,7 +94,7 @@ def test_quality_follows_preferences(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, 50) + "." if i % 4 else words(rng, 50).upper().replace(" ", "!! "), int(i % 4 > 0)) for i in range(80)]
     table = spark.createDataFrame(rows + [(99, None, None)], "doc_id long, text string, label int")
-    found = {r["doc_id"]: r["score"] for r in quality.score(table, quality.learn(table)).collect()}
+    found = {r["doc_id"]: r["score"] for r in quality.score(table, quality.learn(table, table)).collect()}
     assert all((found[i] >= quality.THRESHOLD) == (i % 4 > 0) for i in range(80)) and found[99] == 0
 
 
