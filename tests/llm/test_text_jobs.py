@@ -195,3 +195,32 @@ def test_short_lines_of_other_documents_go(spark):
     rows = [(1, "Home\n\n今日は天気がいいです。\nHome"), (2, "Home\n\nHomes\n今日は天気がいいです。")]
     left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert left == {1: rows[0][1], 2: "\nHomes"}
+
+
+def test_lines_of_few_different_shingles_are_compared(spark):
+    table = spark.createDataFrame([(1, "-" * 30), (2, "-" * 31), (3, "=" * 30), (4, "-=" * 15), (5, "-=" * 18)], "line_id long, line string")
+    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()} == {(1, 2), (4, 5)}
+
+
+def test_alike_lines_against_brute_force(spark):
+    """Made-up lines with a growing number of changed words; alike ones with a common band key must be in one component."""
+    rng, rows = random.Random(12), []
+    for _ in range(40):
+        own = words(rng, 30).split(" ")
+        for changes in range(6):
+            rows.append(" ".join("😀changed" if n % 30 < changes else word for n, word in enumerate(own)))
+    sets = [{line[i : i + 10] for i in range(len(line) - 9)} for line in rows]
+    alike = [(a, b) for a in range(len(rows)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    links = lines.similar_lines(table.union(table), 0.8, 4)
+    assert {(max(r), min(r)) for r in links.collect()} <= set(alike)
+    component = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert sum(component.get(a, a) == component.get(b, b) for a, b in alike) >= 0.98 * len(alike)
+
+
+def test_columns_of_the_caller_may_have_any_name(spark):
+    line = "a line that several documents have in common"
+    names = ["doc_id", "text", "own", "left", "dropped", "places", "row", "id", "hash", "row_key", "line_id"]
+    table = spark.createDataFrame([(i, line, *range(9)) for i in (1, 2)], names)
+    left = sorted(lines.drop_repeated_lines(table).drop("lines_dropped").collect())
+    assert [tuple(r) for r in left] == [(1, line, *range(9)), (2, "", *range(9))]

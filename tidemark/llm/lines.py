@@ -7,72 +7,162 @@ similarity confirms them, and linked lines form components.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.overlaps import possible_pairs, unlinked_members
-from tidemark.llm.tables import checkpointed, read
+from tidemark.llm.tables import checkpointed, read, text_key
+
+#: Characters of a shingle; a shorter line is one shingle.
+SHINGLE = 10
+#: Words of 64 bits in the bitmap by which two shingle sets are compared first.
+WORDS = 4
+#: Lines of a group that are compared with the others in one partition.
+BLOCK = 1000
+#: Up to so many lines are looked up while the documents are read; more are joined by a shuffle.
+LOOKED_UP = 500_000
 
-#: A shingle starts at each character that nine others follow; a shorter line is one shingle.
-SHINGLES = r"(?s)(?=(.{10}|^.{1,9}\z))."
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def shingle_hashes(line: str) -> Column:
-    shingles = F.regexp_extract_all(F.col(line), F.lit(SHINGLES), F.lit(1))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    """A hash of the run of ten characters at each place of a line."""
+    # four bytes for each character, so that every run is found at once by its place
+    return bound(F.encode(line, "UTF-32"), lambda text: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text) - 4 * SHINGLE + 1, F.lit(1)), F.lit(4)),
+        lambda start: F.xxhash64(F.substring(text, start, F.lit(4 * SHINGLE))),
+    ))
+
 
+def lowest_shingles(line: str, minima: int) -> Column:
+    """The smallest different shingle hashes of a line, in order; fewer if it has fewer."""
+    in_order = lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, minima)
 
-def band_keys(signature: str, minima: int) -> Column:
-    """A key for each pair of the signature's minima.
+    def lowest(hashes: Column) -> Column:
+        # of a long line, only hashes below a limit are sorted, unless too few are
+        limit = (F.lit(2.0**64) * 4 * minima / F.size(hashes) - 2.0**63).cast("long")
+        low = bound(limit, lambda most: F.filter(hashes, lambda h: h < most))
+        return F.when(F.size(hashes) <= 16 * minima, in_order(hashes)).otherwise(
+            bound(in_order(low), lambda found: F.when(F.size(found) == minima, found).otherwise(in_order(hashes)))
+        )
+
+    return bound(shingle_hashes(line), lowest)
+
+
+def band_keys(lowest: list[str]) -> Column:
+    """A key for each pair of a line's lowest shingles.
 
     Lines share a pair unless two or more of the lowest shingles of either are
     missing in the other: at a similarity of 0.8 they share one in 99 of 100 cases.
+    Sets with fewer shingles are alike only if they are equal, and have one key.
     """
-    whole = F.get(signature, F.lit(minima - 1)).isNotNull()
-    return F.array(*[
-        F.when(whole, F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))))
-        for i in range(minima) for j in range(i + 1, minima)
-    ])
+    pairs = [F.xxhash64(one, other) for i, one in enumerate(lowest) for other in lowest[i + 1:]]
+    return F.when(F.col(lowest[-1]).isNotNull(), F.array(*pairs)).otherwise(F.array(F.xxhash64(*lowest)))
 
 
-def confirmed(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
-    pairs = checkpointed(pairs)
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    hashed = candidates.join(distinct, "line_id").select("line_id", shingle_hashes("line").alias("shingles"))
-    side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    # common / (a + b - common) >= similarity, solved for the common shingles
-    enough = similarity / (1 + similarity) * (F.size("a_shingles") + F.size("b_shingles")) - 1e-6
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        F.size(F.array_intersect("a_shingles", "b_shingles")) >= enough
-    ).select("a", "b")
-
-
-def similar_lines(distinct: DataFrame, similarity: float, minima: int) -> DataFrame:
-    """Links ``(a, b)`` between different lines whose shingle sets have at least the given Jaccard similarity.
-
-    ``distinct`` has ``(line_id, line)``, each line once. A line's signature is
-    its ``minima`` smallest shingle hashes. Of the lines that share a band key,
-    each is compared with the first of them and with its predecessor in the
-    order of signatures, which links most that are alike. Where that leaves a
-    group in several components, its lines are compared with those of other
-    components that have rare shingles in common, until no pair is left.
-    """
-    signed = distinct.select("line_id", F.slice(F.sort_array(shingle_hashes("line")), 1, minima).alias("signature"))
-    keyed = signed.select(
-        "line_id", F.xxhash64("signature").alias("rank"), F.explode(band_keys("signature", minima)).alias("band_key")
-    ).where("band_key is not null")
+def fewest_common(similarity: float) -> Column:
+    """The shingles that ``a`` and ``b`` must have in common: common / (a + b - common) >= similarity."""
+    return similarity / (1 + similarity) * (F.col("a_size") + F.col("b_size")) - 1e-6
+
+
+def bits_apart() -> Column:
+    """In how many bits the bitmaps of ``a`` and ``b`` differ: at most the number of shingles that one of them lacks."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(WORDS)])
+
+
+def possible(similarity: float) -> Column:
+    return bits_apart() <= F.col("a_size") + F.col("b_size") - 2 * fewest_common(similarity)
+
+
+def side(facts: DataFrame, name: str, *columns: str) -> DataFrame:
+    return facts.select(F.col("line_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+
+def grouped_lines(lines: DataFrame, minima: int) -> DataFrame:
+    """``(band_key, line_id, first, previous)`` of lines that share a band key with another one."""
+    lowest = [f"lowest{i}" for i in range(minima)]
+    signed = lines.select("line_id", lowest_shingles("line", minima).alias("signature")).groupBy("line_id").agg(
+        *[F.max(F.get("signature", F.lit(i))).alias(name) for i, name in enumerate(lowest)]
+    )
+    keyed = signed.select("line_id", F.col(lowest[0]).alias("rank"), F.explode(band_keys(lowest)).alias("band_key"))
     group = Window.partitionBy("band_key").orderBy("rank", "line_id")
-    near = keyed.select("line_id", F.first("line_id").over(group).alias("first"), F.lag("line_id").over(group).alias("previous"))
-    pairs = (
-        near.where("previous is not null")
-        .select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
+    near = keyed.select(
+        "band_key", "line_id", F.first("line_id").over(group).alias("first"),
+        F.lag("line_id").over(group).alias("previous"), F.lead("line_id").over(group).alias("next"),
     )
-    links = checkpointed(confirmed(pairs, distinct, similarity))
-    left = unlinked_members(keyed.select(F.col("line_id").alias("id"), F.col("band_key").alias("key")), connected_components(links))
-    sets = left.join(distinct, F.col("id") == F.col("line_id")).select("id", "component", shingle_hashes("line").alias("members"))
-    return links.union(confirmed(possible_pairs(checkpointed(sets), similarity), distinct, similarity))
+    return checkpointed(near.where("previous is not null or next is not null").drop("next"))
+
+
+def line_facts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Text, number of shingles and bitmap of each wanted line; a bit tells whether an odd number of shingles fell on it."""
+    wanted = checkpointed(wanted)
+    if wanted.count() <= LOOKED_UP:
+        wanted = F.broadcast(wanted)
+    texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    hashed = texts.withColumn("shingles", F.array_distinct(shingle_hashes("line")))
+
+    def word(i: int) -> Column:
+        own = F.filter("shingles", lambda h: F.pmod(h, F.lit(WORDS)) == i)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 8).bitwiseAND(63).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    return checkpointed(hashed.select("line_id", "line", F.size("shingles").alias("size"), *[word(i).alias(f"bits{i}") for i in range(WORDS)]))
+
+
+def confirmed(pairs: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
+    texts = pairs.join(side(facts, "a", "line", "size"), "a").join(side(facts, "b", "line", "size"), "b")
+    common = F.size(F.array_intersect(shingle_hashes("a_line"), shingle_hashes("b_line")))
+    return texts.where(common >= fewest_common(similarity)).select("a", "b")
+
+
+def unlinked_pairs(groups: DataFrame, facts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b, b_component, apart)``: possible pairs of a group whose lines are in different components."""
+    placed = groups.join(connected_components(links), F.col("line_id") == F.col("node"), "left").select(
+        "band_key", "line_id", F.coalesce("component", "line_id").alias("component")
+    )
+    split = placed.groupBy("band_key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    ).where("low != high").select("band_key", "blocks")
+    columns = ["component", "size", *[f"bits{i}" for i in range(WORDS)]]
+    dealt = checkpointed(placed.join(split, "band_key").join(facts.drop("line"), "line_id"))
+    own = side(dealt, "a", *columns, "band_key", "blocks").withColumn("block", F.pmod(F.xxhash64("a"), "a_blocks"))
+    others = side(dealt, "b", *columns, "band_key", "blocks").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("b_blocks") - 1)))
+    met = own.join(others, (F.col("a_band_key") == F.col("b_band_key")) & (own["block"] == others["block"]))
+    return met.where((F.col("a_component") < F.col("b_component")) & possible(similarity)).select(
+        "a", "b", "b_component", bits_apart().alias("apart")
+    ).distinct()
+
+
+def similar_lines(lines: DataFrame, similarity: float, minima: int) -> DataFrame:
+    """Links ``(a, b)`` after which any two alike lines with a common band key are in one component.
+
+    ``lines`` has ``(line_id, line)``; rows may repeat. Lines are alike if
+    their shingle sets have at least the given Jaccard similarity. Of the
+    lines that share a band key, each is compared with the first of them and
+    with its predecessor, which links most that are alike. Lines of a group
+    that are then in different components are compared with the nearest line
+    of each other component, and at last with all that their bitmaps allow.
+    """
+    groups = grouped_lines(lines, minima)
+    facts = line_facts(lines, groups.select("line_id").distinct())
+    bits = ["size", *[f"bits{i}" for i in range(WORDS)]]
+    pairs = groups.where("previous is not null").select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).distinct()
+    near = pairs.join(side(facts, "a", *bits), "a").join(side(facts, "b", *bits), "b").where(possible(similarity)).select("a", "b")
+    links = checkpointed(confirmed(near, facts, similarity))
+    left = unlinked_pairs(groups, facts, links, similarity)
+    nearest = checkpointed(left.groupBy("a", "b_component").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select("a", "b"))
+    if nearest.isEmpty():
+        return links
+    links = checkpointed(links.union(confirmed(nearest, facts, similarity)))
+    rest = unlinked_pairs(groups, facts, links, similarity).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    return links.union(confirmed(rest, facts, similarity))
 
 
 def own_lines(min_chars: int) -> Column:
@@ -94,37 +184,35 @@ def plain(line: Column) -> Column:
 def repeated_lines(
     docs: DataFrame, similarity: float = 0.8, minima: int = 4, min_chars: int = 20
 ) -> DataFrame:
-    """Lines to take out of each document: ``(row_key, places)``, for documents that lose any.
+    """Lines to take out of each document: ``(doc_id, row_key, places)``, for documents that lose any.
 
     Of each component of alike lines, the line stays whose document has the
     smallest ``doc_id``. Places count from 0 in :func:`own_lines`; ``row_key``
-    is the hash of ``doc_id`` and ``text``. Lines with fewer than
+    is a hash of ``text``. Lines with fewer than
     ``min_chars`` characters are alike only if they are equal, and lines
     without text are left alone. Documents with null ``doc_id`` or
     null text take no part.
     """
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(own_lines(min_chars)).alias("place", "line"))
+        .select("doc_id", F.xxhash64("text").alias("row_key"), F.posexplode(own_lines(min_chars)).alias("place", "line"))
         .withColumn("line", plain(F.col("line"))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
-        .select("doc_id", "row_key", "place", F.xxhash64("line").alias("line_id"), "line")
+        .select("doc_id", "row_key", "place", text_key("line").alias("line_id"), "line")
     )
-    distinct = lines.where(F.length("line") >= min_chars).groupBy("line_id").agg(F.first("line").alias("line"))
-    links = similar_lines(distinct, similarity, minima)
+    links = similar_lines(lines.where(F.length("line") >= min_chars).select("line_id", "line"), similarity, minima)
     components = connected_components(links)
     members = checkpointed(components.union(components.select("component", "component")).distinct())
 
     homes = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    placed = members.withColumnRenamed("node", "line_id").join(homes, "line_id")
-    kept = placed.groupBy("component").agg(F.min(F.struct("first_doc", "line_id")).alias("kept"))
-    losers = placed.join(kept, "component").where("line_id != kept.line_id").select("line_id", F.lit(True).alias("lost"))
-    decided = (
-        homes.join(losers, "line_id", "left").where("lost or first_doc != last_doc")
-        .select("line_id", F.when(F.col("lost").isNull(), F.col("first_doc")).alias("home"))
-    )
+    placed = homes.join(members.withColumnRenamed("node", "line_id"), "line_id", "left").where("component is not null or first_doc != last_doc")
+    placed = checkpointed(placed)
+    kept = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("first_doc", "line_id")).alias("kept"))
+    decided = placed.join(kept, "component", "left").withColumn("lost", F.expr("coalesce(line_id != kept.line_id, false)")).where(
+        "lost or first_doc != last_doc"
+    ).select("line_id", F.when(~F.col("lost"), F.col("first_doc")).alias("home"))
     return (
         lines.select("doc_id", "row_key", "place", "line_id").join(decided, "line_id").where("home is null or home != doc_id")
-        .groupBy("row_key").agg(F.collect_set("place").alias("places"))
+        .groupBy("doc_id", "row_key").agg(F.collect_set("place").alias("places"))
     )
 
 
@@ -137,17 +225,19 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     as often as it is there, as in a refrain. Options are those of :func:`repeated_lines`. Null and empty texts, and
     documents without ``doc_id``, stay as they are.
     """
-    gone = repeated_lines(docs, **options).select(F.col("row_key").alias("_row"), F.col("places").alias("_gone"))
-    joined = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left")
-    own = joined.withColumn("_own", F.when(F.col("doc_id").isNotNull(), own_lines(options.get("min_chars", 20))))
-    places = F.sequence(F.lit(0), F.size("_own") - 1)
-    left = own.withColumn("_left", F.when(F.col("_gone").isNull(), places).otherwise(F.array_except(places, "_gone")))
-    dropped = F.when(F.col("_own").isNotNull(), F.size(F.split("text", "\n")) - F.size("_left")).otherwise(0)
-    counted = left.withColumn("_dropped", dropped)
-    rest = F.array_join(F.transform("_left", lambda place: plain(F.get("_own", place))), "\n")
-    text = F.when(F.col("_dropped") > 0, rest).otherwise(F.col("text")).alias("text")
+    gone = repeated_lines(docs, **options)
+    # the caller's columns stay together, so that none can clash with one of these
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    joined = rows.join(gone, (F.col("id") == gone["doc_id"]) & (F.col("hash") == gone["row_key"]), "left")
+    own = joined.select("row", "text", "places", F.when(F.col("id").isNotNull(), own_lines(options.get("min_chars", 20))).alias("own"))
+    every = F.sequence(F.lit(0), F.size("own") - 1)
+    left = own.withColumn("left", F.when(F.col("places").isNull(), every).otherwise(F.array_except(every, "places")))
+    dropped = F.when(F.col("own").isNotNull(), F.size(F.split("text", "\n")) - F.size("left")).otherwise(0)
+    counted = left.withColumn("dropped", dropped)
+    rest = F.array_join(F.transform("left", lambda place: plain(F.get("own", place))), "\n")
+    text = F.when(F.col("dropped") > 0, rest).otherwise(F.col("text")).alias("text")
     return counted.select(
-        *[text if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"], F.col("_dropped").alias("lines_dropped")
+        *[text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "lines_dropped"], F.col("dropped").alias("lines_dropped")
     )
 
 
