@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from tidemark.llm.tables import checkpointed, read, text_key
 
 #: Characters of a shingle; a shorter line is one shingle.
 SHINGLE = 10
-#: Words of 64 bits in the bitmap by which two shingle sets are compared first.
-WORDS = 4
+#: The lowest shingles of a line stand for all of them in its bitmap, which has so many words of 64 bits.
+SKETCH, WORDS = 64, 4
+#: Lines whose bitmaps differ in more bits aren't compared; at a similarity of 0.8 about 16 bits differ.
+FAR_APART = 44
 #: Lines of a group that are compared with the others in one partition.
 BLOCK = 1000
 #: Up to so many lines are looked up while the documents are read; more are joined by a shuffle.
@@ -40,19 +43,20 @@ def shingle_hashes(line: str) -> Column:
     ))
 
 
-def lowest_shingles(line: str, minima: int) -> Column:
-    """The smallest different shingle hashes of a line, in order; fewer if it has fewer."""
+def lowest_hashes(hashes: Column, minima: int) -> Column:
+    """The smallest different hashes, in order; fewer if there are fewer."""
+    expected = minima + 6 * ceil(sqrt(minima))
     in_order = lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, minima)
 
     def lowest(hashes: Column) -> Column:
         # of a long line, only hashes below a limit are sorted, unless too few are
-        limit = (F.lit(2.0**64) * 4 * minima / F.size(hashes) - 2.0**63).cast("long")
+        limit = (F.lit(2.0**64) * expected / F.size(hashes) - 2.0**63).cast("long")
         low = bound(limit, lambda most: F.filter(hashes, lambda h: h < most))
-        return F.when(F.size(hashes) <= 16 * minima, in_order(hashes)).otherwise(
+        return F.when(F.size(hashes) <= 2 * expected, in_order(hashes)).otherwise(
             bound(in_order(low), lambda found: F.when(F.size(found) == minima, found).otherwise(in_order(hashes)))
         )
 
-    return bound(shingle_hashes(line), lowest)
+    return bound(hashes, lowest)
 
 
 def band_keys(lowest: list[str]) -> Column:
@@ -72,12 +76,20 @@ def fewest_common(similarity: float) -> Column:
 
 
 def bits_apart() -> Column:
-    """In how many bits the bitmaps of ``a`` and ``b`` differ: at most the number of shingles that one of them lacks."""
+    """In how many bits the bitmaps of ``a`` and ``b`` differ."""
     return reduce(Column.__add__, [F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(WORDS)])
 
 
 def possible(similarity: float) -> Column:
-    return bits_apart() <= F.col("a_size") + F.col("b_size") - 2 * fewest_common(similarity)
+    """Whether ``a`` and ``b`` can be alike by their numbers of shingles and their bitmaps.
+
+    The lowest shingles of two lines differ at most twice as much as all of
+    them. Of long lines that may be far more than they do; there the limit is
+    five standard deviations above what is expected at a similarity of 0.8.
+    """
+    lacking = F.col("a_size") + F.col("b_size") - 2 * fewest_common(similarity)
+    limit = F.least(2 * lacking, F.lit(FAR_APART * (1 - similarity) / 0.2))
+    return (F.abs(F.col("a_size") - F.col("b_size")) <= lacking) & (bits_apart() <= limit)
 
 
 def side(facts: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -87,7 +99,7 @@ def side(facts: DataFrame, name: str, *columns: str) -> DataFrame:
 def grouped_lines(lines: DataFrame, minima: int) -> DataFrame:
     """``(band_key, line_id, first, previous)`` of lines that share a band key with another one."""
     lowest = [f"lowest{i}" for i in range(minima)]
-    signed = lines.select("line_id", lowest_shingles("line", minima).alias("signature")).groupBy("line_id").agg(
+    signed = lines.select("line_id", lowest_hashes(shingle_hashes("line"), minima).alias("signature")).groupBy("line_id").agg(
         *[F.max(F.get("signature", F.lit(i))).alias(name) for i, name in enumerate(lowest)]
     )
     keyed = signed.select("line_id", F.col(lowest[0]).alias("rank"), F.explode(band_keys(lowest)).alias("band_key"))
@@ -100,15 +112,15 @@ def grouped_lines(lines: DataFrame, minima: int) -> DataFrame:
 
 
 def line_facts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Text, number of shingles and bitmap of each wanted line; a bit tells whether an odd number of shingles fell on it."""
+    """Text, number of shingles and bitmap of each wanted line; a bit tells whether an odd number of its lowest shingles fell on it."""
     wanted = checkpointed(wanted)
     if wanted.count() <= LOOKED_UP:
         wanted = F.broadcast(wanted)
     texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-    hashed = texts.withColumn("shingles", F.array_distinct(shingle_hashes("line")))
+    hashed = texts.withColumn("shingles", F.array_distinct(shingle_hashes("line"))).withColumn("sketch", lowest_hashes(F.col("shingles"), SKETCH))
 
     def word(i: int) -> Column:
-        own = F.filter("shingles", lambda h: F.pmod(h, F.lit(WORDS)) == i)
+        own = F.filter("sketch", lambda h: F.pmod(h, F.lit(WORDS)) == i)
         bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 8).bitwiseAND(63).cast("int"))
         return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
