@@ -1,7 +1,8 @@
 """The licence of every file, from its own text or from the nearest folder above it that has one.
 
-Lines that speak of a licence, and licence files as a whole, are compared with
-templates by the cosine of their TF-IDF weights. Files without a notice of
+Runs of neighbouring lines that speak of a licence are compared with templates
+by the cosine of their TF-IDF weights, so a notice may be wrapped over lines of
+comments. Files without a notice of
 their own inherit the licence file of their folder, or of the nearest one above.
 """
 
@@ -22,10 +23,15 @@ from tidemark.llm.tables import checkpointed
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -43,6 +49,35 @@ def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def passages(text: str, lengths: list[int]) -> Iterator[Counter]:
+    """Terms of the runs of lines that hold a notice and are about as long as a template.
+
+    ``lengths`` are the templates' numbers of terms. A run doesn't cross a line
+    without terms, such as an empty one. Every run that holds a line with a
+    notice is given, from each line at which it can start.
+    """
+    lines = text.split("\n")
+    notices = [i for i, line in enumerate(lines) if NOTICE.search(line)]
+    found: dict[int, list[str]] = {}
+    own = lambda i: found.get(i) or found.setdefault(i, TERM.findall(lines[i].lower()))
+    seen = set()
+    for notice in notices:
+        start, before = notice, 0
+        while True:
+            end, run = start, []
+            for length in lengths:
+                while len(run) < length and end < len(lines) and own(end):
+                    run += own(end)
+                    end += 1
+                if end > notice and (start, end) not in seen:
+                    seen.add((start, end))
+                    yield Counter(run)
+            if start == 0 or not own(start - 1) or before + len(own(start - 1)) > lengths[-1]:
+                break
+            start -= 1
+            before += len(own(start))
+
+
 def weighted(counts: Counter, idf: dict[str, float], unknown: float) -> dict[str, float]:
     weights = {term: (1 + log(n)) * idf.get(term, unknown) for term, n in counts.items()}
     length = sqrt(sum(w * w for w in weights.values())) or 1.0
@@ -72,19 +107,17 @@ def file_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     idf = {term: log((total + 1) / (seen.get(term, 0) + 1)) + 1 for term in known}
     model = [(name, weighted(terms(text), idf, 1.0)) for name, text in templates]
     unknown = log(total + 1) + 1
+    lengths = sorted({sum(terms(text).values()) for _, text in templates})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def best(passage: str) -> tuple[float, int]:
-            own = weighted(terms(passage), idf, unknown)
+        def best(passage: Counter) -> tuple[float, int]:
+            own = weighted(passage, idf, unknown)
             return max((sum(w * own.get(term, 0.0) for term, w in weights.items()), -i) for i, (_, weights) in enumerate(model))
 
         for batch in batches:
             names, scores = [], []
-            for path, text in zip(batch["path"], batch["text"]):
-                passages = [line for line in (text or "").split("\n") if NOTICE.search(line)]
-                if passages and re.match(LICENCE_FILE, (path or "").rpartition("/")[2]):
-                    passages.append(text)
-                score, i = max(map(best, passages), default=(0.0, 0))
+            for text in batch["text"]:
+                score, i = max(map(best, passages(text or "", lengths)), default=(0.0, 0))
                 names.append(model[-i][0] if score >= similarity else None)
                 scores.append(min(score, 1.0) if score >= similarity else None)
             yield pd.DataFrame({"path": batch["path"], "own": names, "own_similarity": pd.Series(scores, dtype="float64")})
