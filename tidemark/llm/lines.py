@@ -135,7 +135,7 @@ def confirmed(pairs: DataFrame, facts: DataFrame, similarity: float) -> DataFram
 
 
 def unlinked_pairs(groups: DataFrame, facts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b, b_component, apart)``: possible pairs of a group whose lines are in different components."""
+    """``(a, b, apart)``: possible pairs of a group whose lines are in different components."""
     placed = groups.join(connected_components(links), F.col("line_id") == F.col("node"), "left").select(
         "band_key", "line_id", F.coalesce("component", "line_id").alias("component")
     )
@@ -148,8 +148,8 @@ def unlinked_pairs(groups: DataFrame, facts: DataFrame, links: DataFrame, simila
     others = side(dealt, "b", *columns, "band_key", "blocks").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("b_blocks") - 1)))
     met = own.join(others, (F.col("a_band_key") == F.col("b_band_key")) & (own["block"] == others["block"]))
     return met.where((F.col("a_component") < F.col("b_component")) & possible(similarity)).select(
-        "a", "b", "b_component", bits_apart().alias("apart")
-    ).distinct()
+        "a", "b", bits_apart().alias("apart")
+    )
 
 
 def similar_lines(lines: DataFrame, similarity: float, minima: int) -> DataFrame:
@@ -159,8 +159,9 @@ def similar_lines(lines: DataFrame, similarity: float, minima: int) -> DataFrame
     their shingle sets have at least the given Jaccard similarity. Of the
     lines that share a band key, each is compared with the first of them and
     with its predecessor, which links most that are alike. Lines of a group
-    that are then in different components are compared with the nearest line
-    of each other component, and at last with all that their bitmaps allow.
+    that are then in different components are compared with their nearest line
+    in another one, as long as that links any, and at last with all that
+    their bitmaps allow.
     """
     groups = grouped_lines(lines, minima)
     facts = line_facts(lines, groups.select("line_id").distinct())
@@ -168,12 +169,17 @@ def similar_lines(lines: DataFrame, similarity: float, minima: int) -> DataFrame
     pairs = groups.where("previous is not null").select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).distinct()
     near = pairs.join(side(facts, "a", *bits), "a").join(side(facts, "b", *bits), "b").where(possible(similarity)).select("a", "b")
     links = checkpointed(confirmed(near, facts, similarity))
-    left = unlinked_pairs(groups, facts, links, similarity)
-    nearest = checkpointed(left.groupBy("a", "b_component").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select("a", "b"))
-    if nearest.isEmpty():
-        return links
-    links = checkpointed(links.union(confirmed(nearest, facts, similarity)))
-    rest = unlinked_pairs(groups, facts, links, similarity).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    tried = near
+    while True:
+        left = unlinked_pairs(groups, facts, links, similarity)
+        ends = left.select("apart", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+        nearest = ends.groupBy("pair.a").agg(F.min_by("pair.b", F.struct("apart", "pair.b")).alias("b"))
+        nearest = checkpointed(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        new = checkpointed(confirmed(nearest, facts, similarity))
+        if new.isEmpty():
+            break
+        links, tried = checkpointed(links.union(new)), nearest
+    rest = left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried.union(nearest), ["a", "b"], "left_anti")
     return links.union(confirmed(rest, facts, similarity))
 
 
