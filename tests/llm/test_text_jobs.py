@@ -169,7 +169,7 @@ def test_alike_lines_of_one_template_are_all_linked(spark):
         own = words(rng, 10)
         rows += [(2 * i + n, f"{template} {own[:25]}{n}{own[25:]}") for n in (0, 1)]
     table = spark.createDataFrame(rows, "line_id long, line string")
-    found = {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()}
+    found = {(min(r), max(r)) for r in lines.similar_lines(table, 0.8).collect()}
     assert found == {(2 * i, 2 * i + 1) for i in range(150)}
 
 
@@ -188,7 +188,7 @@ def test_near_copies_of_one_template_share_a_class(spark):
 def test_short_lines_are_compared_by_every_character(spark):
     rows = [(1, "Please contact our office for details."), (2, "Please contact our office for details!"), (3, "".join(map(chr, range(65, 110)))), (4, "".join(map(chr, range(69, 114))))]
     table = spark.createDataFrame(rows, "line_id long, line string")
-    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()} == {(1, 2), (3, 4)}
+    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8).collect()} == {(1, 2), (3, 4)}
 
 
 def test_short_lines_of_other_documents_go(spark):
@@ -199,7 +199,7 @@ def test_short_lines_of_other_documents_go(spark):
 
 def test_lines_of_few_different_shingles_are_compared(spark):
     table = spark.createDataFrame([(1, "-" * 30), (2, "-" * 31), (3, "=" * 30), (4, "-=" * 15), (5, "-=" * 18)], "line_id long, line string")
-    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8, 4).collect()} == {(1, 2), (4, 5)}
+    assert {(min(r), max(r)) for r in lines.similar_lines(table, 0.8).collect()} == {(1, 2), (4, 5)}
 
 
 def test_alike_lines_against_brute_force(spark):
@@ -212,7 +212,7 @@ def test_alike_lines_against_brute_force(spark):
     sets = [{line[i : i + 10] for i in range(len(line) - 9)} for line in rows]
     alike = [(a, b) for a in range(len(rows)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     table = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
-    links = lines.similar_lines(table.union(table), 0.8, 4)
+    links = lines.similar_lines(table.union(table), 0.8)
     assert {(max(r), min(r)) for r in links.collect()} <= set(alike)
     component = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert sum(component.get(a, a) == component.get(b, b) for a, b in alike) >= 0.98 * len(alike)

@@ -7,9 +7,8 @@ similarity confirms them, and linked lines form components.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
-from math import ceil, sqrt
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,55 +18,28 @@ from tidemark.llm.tables import checkpointed, read, text_key
 
 #: Characters of a shingle; a shorter line is one shingle.
 SHINGLE = 10
-#: The lowest shingles of a line stand for all of them in its bitmap, which has so many words of 64 bits.
-SKETCH, WORDS = 64, 4
-#: Lines whose bitmaps differ in more bits aren't compared; at a similarity of 0.8 about 16 bits differ.
-FAR_APART = 44
+#: A line's bitmap of all its shingles has so many words of 64 bits.
+WORDS = 16
+#: Standard deviations above what is expected at the wanted similarity, up to which bitmaps of very long lines may differ.
+DEVIATIONS = 5
 #: Lines of a group that are compared with the others in one partition.
 BLOCK = 1000
 #: Up to so many lines are looked up while the documents are read; more are joined by a shuffle.
 LOOKED_UP = 500_000
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def shingle_places(text: str) -> Column:
+    """Where the shingles of a line start, which is given with four bytes for each character."""
+    return F.sequence(F.lit(1), F.greatest(F.length(text) - 4 * SHINGLE + 1, F.lit(1)), F.lit(4))
 
 
-def shingle_hashes(line: str) -> Column:
-    """A hash of the run of ten characters at each place of a line."""
-    # four bytes for each character, so that every run is found at once by its place
-    return bound(F.encode(line, "UTF-32"), lambda text: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - 4 * SHINGLE + 1, F.lit(1)), F.lit(4)),
-        lambda start: F.xxhash64(F.substring(text, start, F.lit(4 * SHINGLE))),
-    ))
+def shingle_at(text: str, place: Column) -> Column:
+    return F.substring(F.col(text), place, F.lit(4 * SHINGLE))
 
 
-def lowest_hashes(hashes: Column, minima: int) -> Column:
-    """The smallest different hashes, in order; fewer if there are fewer."""
-    expected = minima + 6 * ceil(sqrt(minima))
-    in_order = lambda hashes: F.slice(F.sort_array(F.array_distinct(hashes)), 1, minima)
-
-    def lowest(hashes: Column) -> Column:
-        # of a long line, only hashes below a limit are sorted, unless too few are
-        limit = (F.lit(2.0**64) * expected / F.size(hashes) - 2.0**63).cast("long")
-        low = bound(limit, lambda most: F.filter(hashes, lambda h: h < most))
-        return F.when(F.size(hashes) <= 2 * expected, in_order(hashes)).otherwise(
-            bound(in_order(low), lambda found: F.when(F.size(found) == minima, found).otherwise(in_order(hashes)))
-        )
-
-    return bound(hashes, lowest)
-
-
-def band_keys(lowest: list[str]) -> Column:
-    """A key for each pair of a line's lowest shingles.
-
-    Lines share a pair unless two or more of the lowest shingles of either are
-    missing in the other: at a similarity of 0.8 they share one in 99 of 100 cases.
-    Sets with fewer shingles are alike only if they are equal, and have one key.
-    """
-    pairs = [F.xxhash64(one, other) for i, one in enumerate(lowest) for other in lowest[i + 1:]]
-    return F.when(F.col(lowest[-1]).isNotNull(), F.array(*pairs)).otherwise(F.array(F.xxhash64(*lowest)))
+def shingle_hashes(text: str) -> Column:
+    """The different hashes of a line's shingles."""
+    return F.array_distinct(F.transform(shingle_places(text), lambda place: F.xxhash64(shingle_at(text, place))))
 
 
 def fewest_common(similarity: float) -> Column:
@@ -83,26 +55,35 @@ def bits_apart() -> Column:
 def possible(similarity: float) -> Column:
     """Whether ``a`` and ``b`` can be alike by their numbers of shingles and their bitmaps.
 
-    The lowest shingles of two lines differ at most twice as much as all of
-    them. Of long lines that may be far more than they do; there the limit is
-    five standard deviations above what is expected at a similarity of 0.8.
+    Bitmaps never differ in more bits than the sets have members apart. Those
+    of very long lines differ in fewer, since members fall on the same bits.
     """
     lacking = F.col("a_size") + F.col("b_size") - 2 * fewest_common(similarity)
-    limit = F.least(2 * lacking, F.lit(FAR_APART * (1 - similarity) / 0.2))
-    return (F.abs(F.col("a_size") - F.col("b_size")) <= lacking) & (bits_apart() <= limit)
+    bits = 64 * WORDS
+    expected = bits / 2 * (1 - F.exp(-2 * lacking / bits)) + DEVIATIONS * sqrt(bits) / 2
+    return (F.abs(F.col("a_size") - F.col("b_size")) <= lacking) & (bits_apart() <= F.least(lacking, expected))
 
 
 def side(facts: DataFrame, name: str, *columns: str) -> DataFrame:
     return facts.select(F.col("line_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
 
-def grouped_lines(lines: DataFrame, minima: int) -> DataFrame:
-    """``(band_key, line_id, first, previous)`` of lines that share a band key with another one."""
-    lowest = [f"lowest{i}" for i in range(minima)]
-    signed = lines.select("line_id", lowest_hashes(shingle_hashes("line"), minima).alias("signature")).groupBy("line_id").agg(
-        *[F.max(F.get("signature", F.lit(i))).alias(name) for i, name in enumerate(lowest)]
+def grouped_lines(lines: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(band_key, line_id, first, previous)`` of lines that share a band key with another one.
+
+    The signature has the smallest shingle under each of several orders, which
+    are made from one hash by flipping some of its bits. Minima are combined
+    before the shuffle, so that no shingle leaves its partition.
+    """
+    shingles = lines.select("line_id", F.encode("line", "UTF-32").alias("text")).select(
+        "line_id", "text", F.explode(shingle_places("text")).alias("place")
+    ).select("line_id", F.hash(shingle_at("text", F.col("place"))).alias("shingle"))
+    flips = [i * 0x9E3779B9 % 2**32 - 2**31 for i in range(bands * rows)]
+    signed = shingles.groupBy("line_id").agg(
+        *[F.min(F.col("shingle").bitwiseXOR(F.lit(flip))).alias(f"least{i}") for i, flip in enumerate(flips)]
     )
-    keyed = signed.select("line_id", F.col(lowest[0]).alias("rank"), F.explode(band_keys(lowest)).alias("band_key"))
+    keys = [F.xxhash64(F.lit(band), *[f"least{band * rows + row}" for row in range(rows)]) for band in range(bands)]
+    keyed = signed.select("line_id", F.col("least0").alias("rank"), F.explode(F.array(*keys)).alias("band_key"))
     group = Window.partitionBy("band_key").orderBy("rank", "line_id")
     near = keyed.select(
         "band_key", "line_id", F.first("line_id").over(group).alias("first"),
@@ -111,27 +92,34 @@ def grouped_lines(lines: DataFrame, minima: int) -> DataFrame:
     return checkpointed(near.where("previous is not null or next is not null").drop("next"))
 
 
-def line_facts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Text, number of shingles and bitmap of each wanted line; a bit tells whether an odd number of its lowest shingles fell on it."""
+def line_facts(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(line_id, text)`` of each wanted line, and ``(line_id, size, bits0, ...)`` with the number of its shingles and
+    its bitmap, in which a bit tells whether an odd number of them fell on it."""
     wanted = checkpointed(wanted)
     if wanted.count() <= LOOKED_UP:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-    hashed = texts.withColumn("shingles", F.array_distinct(shingle_hashes("line"))).withColumn("sketch", lowest_hashes(F.col("shingles"), SKETCH))
+    texts = checkpointed(lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]).select("line_id", F.encode("line", "UTF-32").alias("text")))
+    shingles = texts.select("line_id", F.explode(shingle_hashes("text")).alias("shingle")).select(
+        "line_id", F.col("shingle").bitwiseAND(WORDS - 1).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", 8).bitwiseAND(63).cast("int")).alias("bit"),
+    )
+    words = [F.coalesce(F.bit_xor(F.when(F.col("word") == i, F.col("bit"))), F.lit(0).cast("long")).alias(f"bits{i}") for i in range(WORDS)]
+    return texts, checkpointed(shingles.groupBy("line_id").agg(F.count("*").alias("size"), *words))
 
-    def word(i: int) -> Column:
-        own = F.filter("sketch", lambda h: F.pmod(h, F.lit(WORDS)) == i)
-        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 8).bitwiseAND(63).cast("int"))
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
-    return checkpointed(hashed.select("line_id", "line", F.size("shingles").alias("size"), *[word(i).alias(f"bits{i}") for i in range(WORDS)]))
+def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
+    both = pairs.select("a", "b").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
+    sets = both.select("a", "b", shingle_hashes("a_text").alias("a_set"), shingle_hashes("b_text").alias("b_set"))
+    counted = sets.select("a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"), F.size(F.array_intersect("a_set", "b_set")).alias("common"))
+    return counted.where(F.col("common") >= fewest_common(similarity)).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
-    texts = pairs.join(side(facts, "a", "line", "size"), "a").join(side(facts, "b", "line", "size"), "b")
-    common = F.size(F.array_intersect(shingle_hashes("a_line"), shingle_hashes("b_line")))
-    return texts.where(common >= fewest_common(similarity)).select("a", "b")
+def nearest(pairs: DataFrame) -> DataFrame:
+    """Of pairs ``(a, b, apart)``, the nearest one of each line."""
+    ends = pairs.select("apart", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+    found = ends.groupBy("pair.a").agg(F.min_by("pair.b", F.struct("apart", "pair.b")).alias("b"))
+    return checkpointed(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def unlinked_pairs(groups: DataFrame, facts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
@@ -143,44 +131,41 @@ def unlinked_pairs(groups: DataFrame, facts: DataFrame, links: DataFrame, simila
         F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")
     ).where("low != high").select("band_key", "blocks")
     columns = ["component", "size", *[f"bits{i}" for i in range(WORDS)]]
-    dealt = checkpointed(placed.join(split, "band_key").join(facts.drop("line"), "line_id"))
+    dealt = checkpointed(placed.join(split, "band_key").join(facts, "line_id"))
     own = side(dealt, "a", *columns, "band_key", "blocks").withColumn("block", F.pmod(F.xxhash64("a"), "a_blocks"))
     others = side(dealt, "b", *columns, "band_key", "blocks").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("b_blocks") - 1)))
     met = own.join(others, (F.col("a_band_key") == F.col("b_band_key")) & (own["block"] == others["block"]))
-    return met.where((F.col("a_component") < F.col("b_component")) & possible(similarity)).select(
-        "a", "b", bits_apart().alias("apart")
-    )
+    found = met.where((F.col("a_component") < F.col("b_component")) & possible(similarity))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), bits_apart().alias("apart"))
 
 
-def similar_lines(lines: DataFrame, similarity: float, minima: int) -> DataFrame:
+def similar_lines(lines: DataFrame, similarity: float = 0.8, bands: int = 8, rows: int = 3) -> DataFrame:
     """Links ``(a, b)`` after which any two alike lines with a common band key are in one component.
 
     ``lines`` has ``(line_id, line)``; rows may repeat. Lines are alike if
     their shingle sets have at least the given Jaccard similarity. Of the
-    lines that share a band key, each is compared with the first of them and
-    with its predecessor, which links most that are alike. Lines of a group
-    that are then in different components are compared with their nearest line
-    in another one, as long as that links any, and at last with all that
-    their bitmaps allow.
+    lines that share a band key, each is first compared with the nearer one of
+    the first of them and its predecessor, which links most that are alike.
+    Lines of a group that are then in different components are compared with
+    their nearest line in another one, as long as that links any, and at last
+    with all that their bitmaps allow.
     """
-    groups = grouped_lines(lines, minima)
-    facts = line_facts(lines, groups.select("line_id").distinct())
+    groups = grouped_lines(lines, bands, rows)
+    texts, facts = line_facts(lines, groups.select("line_id").distinct())
     bits = ["size", *[f"bits{i}" for i in range(WORDS)]]
     pairs = groups.where("previous is not null").select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).distinct()
-    near = pairs.join(side(facts, "a", *bits), "a").join(side(facts, "b", *bits), "b").where(possible(similarity)).select("a", "b")
-    links = checkpointed(confirmed(near, facts, similarity))
-    tried = near
+    met = pairs.join(side(facts, "a", *bits), "a").join(side(facts, "b", *bits), "b").where(possible(similarity))
+    tried = nearest(met.select("a", "b", bits_apart().alias("apart")))
+    links = checkpointed(confirmed(tried, texts, similarity))
     while True:
-        left = unlinked_pairs(groups, facts, links, similarity)
-        ends = left.select("apart", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
-        nearest = ends.groupBy("pair.a").agg(F.min_by("pair.b", F.struct("apart", "pair.b")).alias("b"))
-        nearest = checkpointed(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = checkpointed(confirmed(nearest, facts, similarity))
+        left = checkpointed(unlinked_pairs(groups, facts, links, similarity).distinct().join(tried, ["a", "b"], "left_anti"))
+        if left.isEmpty():
+            return links
+        now = nearest(left)
+        new = checkpointed(confirmed(now, texts, similarity))
         if new.isEmpty():
-            break
-        links, tried = checkpointed(links.union(new)), nearest
-    rest = left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried.union(nearest), ["a", "b"], "left_anti")
-    return links.union(confirmed(rest, facts, similarity))
+            return links.union(confirmed(left.join(now, ["a", "b"], "left_anti"), texts, similarity))
+        links, tried = checkpointed(links.union(new)), checkpointed(tried.union(now))
 
 
 def own_lines(min_chars: int) -> Column:
@@ -200,12 +185,14 @@ def plain(line: Column) -> Column:
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, minima: int = 4, min_chars: int = 20
+    docs: DataFrame, similarity: float = 0.8, bands: int = 8, rows: int = 3, min_chars: int = 20
 ) -> DataFrame:
     """Lines to take out of each document: ``(doc_id, row_key, places)``, for documents that lose any.
 
-    Of each component of alike lines, the line stays whose document has the
-    smallest ``doc_id``. Places count from 0 in :func:`own_lines`; ``row_key``
+    Lines are compared if one of ``bands`` keys is equal, each made of
+    ``rows`` minima: at a similarity of 0.8 that is so in 99.7 % of cases, at
+    0.9 in all but one of 30,000. Of each component of alike lines, the line
+    stays whose document has the smallest ``doc_id``. Places count from 0 in :func:`own_lines`; ``row_key``
     is a hash of ``text``. Lines with fewer than
     ``min_chars`` characters are alike only if they are equal, and lines
     without text are left alone. Documents with null ``doc_id`` or
@@ -217,7 +204,7 @@ def repeated_lines(
         .withColumn("line", plain(F.col("line"))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
         .select("doc_id", "row_key", "place", text_key("line").alias("line_id"), "line")
     )
-    links = similar_lines(lines.where(F.length("line") >= min_chars).select("line_id", "line"), similarity, minima)
+    links = similar_lines(lines.where(F.length("line") >= min_chars).select("line_id", "line"), similarity, bands, rows)
     components = connected_components(links)
     members = checkpointed(components.union(components.select("component", "component")).distinct())
 
