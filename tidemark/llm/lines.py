@@ -158,13 +158,13 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, bands: int = 8, row
     tried = nearest(met.select("a", "b", bits_apart().alias("apart")))
     links = checkpointed(confirmed(tried, texts, similarity))
     while True:
-        left = checkpointed(unlinked_pairs(groups, facts, links, similarity).distinct().join(tried, ["a", "b"], "left_anti"))
-        if left.isEmpty():
-            return links
+        known = F.broadcast(tried) if tried.count() <= LOOKED_UP else tried
+        # not written: a large group has many possible pairs, of which each line keeps one
+        left = unlinked_pairs(groups, facts, links, similarity).join(known, ["a", "b"], "left_anti")
         now = nearest(left)
         new = checkpointed(confirmed(now, texts, similarity))
         if new.isEmpty():
-            return links.union(confirmed(left.join(now, ["a", "b"], "left_anti"), texts, similarity))
+            return links.union(confirmed(left.join(now, ["a", "b"], "left_anti").select("a", "b").distinct(), texts, similarity))
         links, tried = checkpointed(links.union(new)), checkpointed(tried.union(now))
 
 
