@@ -204,3 +204,15 @@ def test_days_that_close_without_new_events_get_their_rows(spark, tmp_path):
     M.merge_daily(batch, M.instant(clock))
     assert es.read("daily_stats").count() == 2
     assert sorted(map(tuple, M.rollup_tables(es).collect())) == sorted(map(tuple, M.rollup_tables(batch).collect()))
+
+
+def _in_files(table, folder, name, parts):
+    table.repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_ingest_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    requests = tables.event_requests(spark, small_dir)
+    folder = _in_files(requests, tmp_path / "tables", "event_requests", 3)
+    got = streams.stream_ingest(spark, folder, str(tmp_path / "store"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, I.classify(requests).select(*got.columns).collect()))
