@@ -216,3 +216,16 @@ def test_ingest_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_pa
     folder = _in_files(requests, tmp_path / "tables", "event_requests", 3)
     got = streams.stream_ingest(spark, folder, str(tmp_path / "store"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, I.classify(requests).select(*got.columns).collect()))
+
+
+def test_limiter_and_rollup_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    from tidemark.plans import ingest
+
+    folder = _in_files(tables.event_requests(spark, small_dir), tmp_path / "tables", "event_requests", 3)
+    got = streams.stream_rate_limit(spark, folder, str(tmp_path / "rl"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ingest.rate_limit(spark, small_dir).collect()))
+
+    for name in ("raw_events", "hourly_stats", "daily_stats"):
+        _in_files(tables.read_table(spark, small_dir, name), tmp_path / "tables", name, 2)
+    one, several = (streams.stream_rollups(spark, d, store_dir=str(tmp_path / s)) for d, s in ((small_dir, "one"), (folder, "several")))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, several.collect()))

@@ -27,7 +27,6 @@ from tidemark.functions.clock import floor_day, floor_hour, instant, ts
 from tidemark.operators import rollup as R
 from tidemark.plans.maintenance import EventStore
 from tidemark.sources import schemas, store
-from tidemark.sources.tables import table_path
 
 KEYS = R.KEYS
 
@@ -90,16 +89,6 @@ def merge_batch(es: EventStore, totals: DataFrame, batch_id: int, as_of: datetim
     store._mark(spark, es.path("stream_progress"))
 
 
-def event_stream(spark: SparkSession, folder: str, table: str = "raw_events", max_files: int = 1) -> DataFrame:
-    """Stored events arriving as Parquet files, read with the declared schema."""
-    path = table_path(folder, table)
-    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not path.rstrip("/").endswith(f"/{table}"):
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-        path = folder
-    return reader.parquet(path)
-
-
 def start(
     es: EventStore, events: DataFrame, checkpoint_dir: str, as_of: datetime | None = None, available_now: bool = True
 ) -> StreamingQuery:
