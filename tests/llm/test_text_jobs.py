@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import bpe, exact_search, hosts, language, licences, lines, mixing, near_copies, near_search, quality
@@ -114,6 +115,14 @@ def test_searches_against_brute_force(spark):
             assert got[q] == [i for _, i in sorted((far(rows[q][1], v), i) for i, v in rows if i != q)[:5]]
 
 
+def test_vectors_are_not_gathered_in_the_driver(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(*(F.pmod(F.hash("id", F.lit(i)), F.lit(50)).cast("double") for i in range(8))).alias("v"))
+    found = exact_search.highest_products(table, table.where("vec_id % 50 = 0"), block=64)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert [("SortMergeJoin" in line) for line in joins if "[row_block" in line] == [True]
+    assert not any("vec_id" in line.split("Inner")[0] for line in joins)
+
+
 def test_hosts_and_rules(spark):
     rows = [(i, f"http://a.bad.net/{i}", True) for i in range(40)] + [(50 + i, f"http://b{i % 9}.good.net/x", False) for i in range(200)]
     rows += [(900, "https://X.example.ORG/es/1?q", False), (901, None, None), (902, "http://u.com", False), (903, "http://u.com/de/#a", False)]

@@ -5,6 +5,9 @@ each query. The best entries of each list, scored in full, give a floor that the
 best score can't be under. A vector that reaches the floor must reach an equal
 part of it in one slice at least, so only such entries are collected, and
 those are scored in full.
+
+Blocks of queries and vectors meet in one task with all their slices, and only
+the best of each block leave it.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, slices:
 
     Both tables have ``(vec_id, v)`` with integral components of one length. Ties go to
     the smaller ``vec_id``. Fewer rows come back if there are fewer candidates.
-    Vectors and queries meet in blocks of at most about ``block`` each.
+    Vectors and queries meet in blocks of about ``block`` each.
     """
     asked = checkpointed(queries.select(F.col("vec_id").alias("query_id"), "v").withColumn("q", F.min("query_id").over(Window.partitionBy("v"))))
     distinct = asked.where("q = query_id").select("q", F.col("v").alias("q_v"))
@@ -33,58 +36,52 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, slices:
     row_blocks = candidates.count() // block + 1
     query_blocks = distinct.count() // block + 1
 
-    def packed(table: DataFrame, key: str, value: str, blocks: int, to: str) -> DataFrame:
-        """Each slice of each block as one row."""
-        size = F.ceil(F.size("all") / slices).cast("int")
-        parts = table.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias(to), F.col(key), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), F.col(value).alias("all"))
-        norm = F.sqrt(F.greatest(F.lit(0.0), F.aggregate("all", F.lit(0.0), lambda s, x: s + x * x) - F.aggregate("part", F.lit(0.0), lambda s, x: s + x * x)))
-        parts = parts.withColumn("part", F.slice("all", F.col("slice") * size + 1, size)).withColumn("rest", norm)
-        return parts.groupBy(to, "slice").agg(F.collect_list(F.struct(F.col(key).alias("id"), "part", "rest")).alias(f"{to}_rows"))
+    def packed(table: DataFrame, key: str, blocks: int, to: str) -> DataFrame:
+        """Each block as one row."""
+        return table.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).alias(to)).agg(F.collect_list(F.struct(*table.columns)).alias(f"{to}_rows"))
 
-    rows = packed(candidates, "vec_id", "v", row_blocks, "row_block")
+    rows = packed(candidates, "vec_id", row_blocks, "row_block")
 
-    def lists(asked_for: DataFrame, pick) -> DataFrame:
-        """The entries ``(q, vec_id, slice, partial)`` that ``pick`` takes from each list, block by block."""
+    def scored(questions: DataFrame, pick) -> DataFrame:
+        """``(q, vec_id, score)``: of the entries that ``pick`` takes from the lists of a block, the k + 1 best in full."""
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for one, other, number in zip(batch["query_block_rows"], batch["row_block_rows"], batch["slice"]):
-                    column = lambda side, name: [x[name] for x in side]
-                    partial = np.array(column(one, "part"), np.float64) @ np.array(column(other, "part"), np.float64).T
-                    i, j = pick(partial, *(np.array(column(side, "rest"), np.float64) for side in (one, other)), np.array([x["floor"] for x in one], np.float64))
-                    yield pd.DataFrame({"q": np.array(column(one, "id"), np.int64)[i], "vec_id": np.array(column(other, "id"), np.int64)[j], "slice": number, "partial": partial[i, j]})
-
-        blocks = asked_for.withColumn("row_block", F.explode(F.expr(f"sequence(0L, {row_blocks - 1}L)")))
-        return blocks.join(rows, ["row_block", "slice"]).select("slice", "query_block_rows", "row_block_rows").mapInPandas(meet, "q long, vec_id long, slice int, partial double")
-
-    def with_floor(floors: DataFrame | None) -> DataFrame:
-        made = packed(distinct, "q", "q_v", query_blocks, "query_block")
-        if floors is None:
-            return made.withColumn("query_block_rows", F.transform("query_block_rows", lambda x: x.withField("floor", F.lit(0.0))))
-        flat = made.select("query_block", "slice", F.inline("query_block_rows")).join(floors, F.col("id") == F.col("q"))
-        return flat.groupBy("query_block", "slice").agg(F.collect_list(F.struct("id", "part", "rest", "floor")).alias("query_block_rows"))
-
-    def best(partial, query_rest, row_rest, floor):
-        top = np.argpartition(-partial, min(k, partial.shape[1] - 1), axis=1)[:, : k + 1]
-        return np.repeat(np.arange(len(partial)), top.shape[1]), top.ravel()
-
-    def sufficient(partial, query_rest, row_rest, floor):
-        # the other slices can add no more than the product of their lengths; 1e-6 covers rounding
-        within = partial + query_rest[:, None] * row_rest[None, :] * (1 + 1e-9) + 1e-6 >= floor[:, None]
-        return np.nonzero((partial >= floor[:, None] / slices - 1e-6) & within)
-
-    def in_full(pairs: DataFrame) -> DataFrame:
-        product = F.aggregate(F.zip_with("q_v", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        return pairs.select("q", "vec_id").distinct().join(distinct, "q").join(candidates, "vec_id").select("q", "vec_id", product.cast("long").alias("score"))
-
-    listed = Window.partitionBy("q", "slice").orderBy(F.desc("partial"), "vec_id")
-    heads = lists(with_floor(None), best).withColumn("nth", F.row_number().over(listed)).where(F.col("nth") <= k + 1)
-    # One of these may be the query itself, so the floor is the score in place k + 1.
+                for asking, others in zip(batch["query_block_rows"], batch["row_block_rows"]):
+                    others = sorted(others, key=lambda x: x["vec_id"])  # equal scores then stay in the order of their ids
+                    one, other = np.array([x["q_v"] for x in asking], np.float64), np.array([x["v"] for x in others], np.float64)
+                    parts = np.array_split(np.arange(one.shape[1]), slices)
+                    taken = pick([one[:, part] @ other[:, part].T for part in parts], np.array([x["floor"] for x in asking], np.float64))
+                    i, j = np.nonzero(taken)
+                    full = np.concatenate([np.einsum("ij,ij->i", one[i[n:n + 65536]], other[j[n:n + 65536]]) for n in range(0, len(i), 65536)] or [np.zeros(0)])
+                    order = np.lexsort((j, -full, i))
+                    i, j, full = i[order], j[order], full[order]
+                    kept = np.arange(len(i)) - np.searchsorted(i, i) <= k
+                    ids = np.array([x["q"] for x in asking], np.int64), np.array([x["vec_id"] for x in others], np.int64)
+                    yield pd.DataFrame({"q": ids[0][i[kept]], "vec_id": ids[1][j[kept]], "score": full[kept].astype(np.int64)})
+
+        blocks = packed(questions, "q", query_blocks, "query_block").withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
+        # Merged, as a broadcast would gather all vectors in the driver.
+        return blocks.join(rows.hint("merge"), "row_block").select("query_block_rows", "row_block_rows").mapInPandas(meet, "q long, vec_id long, score long")
+
+    def best(lists: list[np.ndarray], floor: np.ndarray) -> np.ndarray:
+        taken = np.zeros(lists[0].shape, bool)
+        for partial in lists:
+            np.put_along_axis(taken, np.argpartition(-partial, min(k, partial.shape[1] - 1), axis=1)[:, : k + 1], True, axis=1)
+        return taken
+
+    def sufficient(lists: list[np.ndarray], floor: np.ndarray) -> np.ndarray:
+        # what is under the floor in all lists together needs no full score; 1e-6 covers rounding
+        return np.any([partial >= floor[:, None] / slices - 1e-6 for partial in lists], axis=0) & (sum(lists) >= floor[:, None] - 1e-6)
+
+    # One of the best may be the query itself, so the floor is the score in place k + 1.
     place = Window.partitionBy("q").orderBy(F.desc("score"), "vec_id")
-    floors = in_full(heads).withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k + 1).groupBy("q").agg(
+    heads = scored(distinct.withColumn("floor", F.lit(0.0)), best)
+    floors = heads.withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k + 1).groupBy("q").agg(
         F.when(F.count("*") > k, F.min("score").cast("double")).otherwise(F.lit(-1e300)).alias("floor")
     )
-    found = in_full(lists(with_floor(checkpointed(floors)), sufficient))
-    return answers(found, asked.select("query_id", "q"), k, F.desc("score"))
+    found = scored(checkpointed(distinct.join(floors.hint("merge"), "q")), sufficient)
+    nearest = found.withColumn("nth", F.row_number().over(place)).where(F.col("nth") <= k + 1).drop("nth")
+    return answers(nearest, asked.select("query_id", "q"), k, F.desc("score"))
 
 
 def quantised_search(spark: SparkSession, tables_dir: str, every: int = 50) -> DataFrame:
