@@ -69,3 +69,11 @@ def test_long_window_edges(spark):
     times = [0, 0, 0, day - 1, day, day, 2 * day]
     got = _counts(spark, [("c", t, i + 1) for i, t in enumerate(times)], day)
     assert [got[i + 1] for i in range(7)] == [1, 2, 3, 4, 2, 3, 1]
+
+
+def test_attempts_stay_dealt_over_all_shuffle_partitions(spark):
+    # Joined by their compressed size, millions of attempts would be sorted in one task.
+    rows = spark.range(4000).selectExpr("cast(id % 50 as string) client", "id * 1000 t_ms", "id seq")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for window_ms in (60_000, 86_400_000):
+        assert sliding_window_counts(rows, window_ms).rdd.getNumPartitions() == parts > 1
