@@ -32,7 +32,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, slices:
     """
     asked = checkpointed(queries.select(F.col("vec_id").alias("query_id"), "v").withColumn("q", F.min("query_id").over(Window.partitionBy("v"))))
     distinct = asked.where("q = query_id").select("q", F.col("v").alias("q_v"))
-    candidates = checkpointed(first_copies(vectors, k))
+    candidates = checkpointed(first_copies(vectors.distinct(), k))
     row_blocks = candidates.count() // block + 1
     query_blocks = distinct.count() // block + 1
 
@@ -47,17 +47,15 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, slices:
         def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for asking, others in zip(batch["query_block_rows"], batch["row_block_rows"]):
-                    others = sorted(others, key=lambda x: x["vec_id"])  # equal scores then stay in the order of their ids
                     one, other = np.array([x["q_v"] for x in asking], np.float64), np.array([x["v"] for x in others], np.float64)
                     parts = np.array_split(np.arange(one.shape[1]), slices)
                     taken = pick([one[:, part] @ other[:, part].T for part in parts], np.array([x["floor"] for x in asking], np.float64))
                     i, j = np.nonzero(taken)
                     full = np.concatenate([np.einsum("ij,ij->i", one[i[n:n + 65536]], other[j[n:n + 65536]]) for n in range(0, len(i), 65536)] or [np.zeros(0)])
-                    order = np.lexsort((j, -full, i))
-                    i, j, full = i[order], j[order], full[order]
-                    kept = np.arange(len(i)) - np.searchsorted(i, i) <= k
                     ids = np.array([x["q"] for x in asking], np.int64), np.array([x["vec_id"] for x in others], np.int64)
-                    yield pd.DataFrame({"q": ids[0][i[kept]], "vec_id": ids[1][j[kept]], "score": full[kept].astype(np.int64)})
+                    found = pd.DataFrame({"q": ids[0][i], "vec_id": ids[1][j], "score": full.astype(np.int64)})
+                    # an id may repeat, always within one block, and counts once
+                    yield found.sort_values(["score", "vec_id"], ascending=[False, True]).drop_duplicates(["q", "vec_id"]).groupby("q").head(k + 1)
 
         blocks = packed(questions, "q", query_blocks, "query_block").withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
         # Merged, as a broadcast would gather all vectors in the driver.
