@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -123,6 +124,20 @@ def test_vectors_are_not_gathered_in_the_driver(spark):
     assert not any("vec_id" in line.split("Inner")[0] for line in joins)
 
 
+def test_repeated_rows_count_once_in_a_search(spark):
+    rows = [(i, [float(20 - i), 1.0]) for i in range(12)]
+    table = spark.createDataFrame(rows + rows[:6] * 2, "vec_id long, v array<double>")
+    found = exact_search.highest_products(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 6)]
+
+
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts: of 30,000 documents only the last ones in the order of their hash tell good from poor.
+    rows = spark.range(30_000).withColumn("late", F.percent_rank().over(Window.orderBy(F.xxhash64("id"), "id")) > 0.7)
+    table = rows.select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("label"), F.when(F.col("late") & (F.col("id") % 2 == 0), "AA 12 %% 77").otherwise("some words here.").alias("text"))
+    assert any(quality.learn(table, table)["weights"])
+
+
 def test_hosts_and_rules(spark):
     rows = [(i, f"http://a.bad.net/{i}", True) for i in range(40)] + [(50 + i, f"http://b{i % 9}.good.net/x", False) for i in range(200)]
     rows += [(900, "https://X.example.ORG/es/1?q", False), (901, None, None), (902, "http://u.com", False), (903, "http://u.com/de/#a", False)]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import held_out, read
+from tidemark.llm.tables import checkpointed, held_out, read
 
 #: The score that stands for the threshold; from there on a document counts as good.
 THRESHOLD = 0.3
@@ -39,37 +39,59 @@ def features(text: str) -> list[float]:
     ]
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, pairs: int = 200_000) -> dict:
+def learn(docs: DataFrame, labels: DataFrame) -> dict:
     """Weights and threshold from documents ``(doc_id, text)`` and their labels ``(doc_id, label)``, 0 or 1.
 
-    Uses at most ``rows`` labels, picked by a hash of their document's id, and
-    at most ``pairs`` pairs of a good and a poor document. Without both kinds there is no
+    Every labelled document takes part. They are dealt into groups by a hash of their id, and each
+    good one is compared with each poor one of its group. Without both kinds there is no
     preference to learn, and every text scores alike.
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "x": [features(text or "") for text in batch["text"]]})
-
-    known = labels.where("label is not null and doc_id is not null").select("doc_id", "label").distinct()
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # bounded by ``rows``
-    found = sample.mapInPandas(measure, "doc_id long, label int, x array<double>").toPandas().sort_values("doc_id")
-    good, poor = (np.array(found["x"][found["label"] == label].tolist()).reshape(-1, 9) for label in (1, 0))
-    if not len(good) or not len(poor):
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": [features(text) for text in batch["text"]]})
+
+    known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    measured = docs.where("text is not null").select("doc_id", "text").mapInPandas(measure, "doc_id long, x array<double>")
+    found = checkpointed(measured.join(known, "doc_id").distinct())
+    spread = [F.coalesce(F.stddev_pop(F.col("x")[i]), F.lit(0.0)) for i in range(9)]
+    totals = found.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), *spread).first()
+    good, poor = totals[:2]
+    if not good or not poor:
         return {"weights": [0.0] * 9, "threshold": 0.0}
-    scale = np.concatenate([good, poor]).std(axis=0) + 1e-6
-    draw = np.random.default_rng(7)
-    n = min(pairs, len(good) * len(poor))
-    differences = (good[draw.integers(len(good), size=n)] - poor[draw.integers(len(poor), size=n)]) / scale
+    scale = np.array(totals[2:]) + 1e-6
+    groups = max(min(good, poor) // 32, (good + poor) // 4096) + 1
+    side = lambda label: F.collect_list(F.when(F.col("label") == label, F.col("x")))
+    dealt = checkpointed(found.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")).agg(side(1).alias("good"), side(0).alias("poor")))
     weights = np.zeros(9)
     for _ in range(25):  # Newton steps on the logistic loss with a small ridge
-        upset = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        slope = differences.T @ upset / n - 1e-3 * weights
-        curve = (differences * (upset * (1 - upset))[:, None]).T @ differences / n + 1e-3 * np.eye(9)
-        weights += np.linalg.solve(curve, slope)
+        n, slope, curve = _slope_and_curve(dealt, weights, scale)
+        step = np.linalg.solve(curve / max(n, 1) + 1e-3 * np.eye(9), slope / max(n, 1) - 1e-3 * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
     weights /= scale
-    margins = np.concatenate([good, poor]) @ weights
-    return {"weights": weights.tolist(), "threshold": float(np.quantile(margins, len(poor) / len(margins)))}
+    margin = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    # halfway between the margins in the places where the poor end and the good begin
+    shares = [(poor + half) / (good + poor) for half in (-0.5, 0.5)]
+    threshold = np.mean(found.agg(F.percentile_approx(margin, shares, 100_000)).first()[0])
+    return {"weights": weights.tolist(), "threshold": float(threshold)}
+
+
+def _slope_and_curve(groups: DataFrame, weights: np.ndarray, scale: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of pairs, and the sums of the first and second derivatives of their loss."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(91)
+        for batch in batches:
+            for good, poor in zip(batch["good"], batch["poor"]):
+                if len(good) and len(poor):
+                    d = ((np.stack(good)[:, None] - np.stack(poor)[None]) / scale).reshape(-1, 9)
+                    upset = 1 / (1 + np.exp(np.clip(d @ weights, -30, 30)))
+                    total += np.concatenate([[len(d)], d.T @ upset, ((d * (upset * (1 - upset))[:, None]).T @ d).ravel()])
+        yield pd.DataFrame({"sums": [total]})
+
+    parts = groups.select("good", "poor").mapInPandas(add_up, "sums array<double>")
+    total = np.array(parts.agg(*(F.sum(F.col("sums")[i]) for i in range(91))).first(), np.float64)
+    return int(total[0]), total[1:10], total[10:].reshape(9, 9)
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
