@@ -1,10 +1,14 @@
 """Sliding-window limiter boundaries and its agreement with a direct count."""
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import limiter
 from tidemark.operators.limiter import sliding_window_counts
+from tidemark.plans import ingest
 
 
 def _counts(spark, rows, window_ms=60_000):
@@ -77,3 +81,20 @@ def test_attempts_stay_dealt_over_all_shuffle_partitions(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for window_ms in (60_000, 86_400_000):
         assert sliding_window_counts(rows, window_ms).rdd.getNumPartitions() == parts > 1
+
+
+def test_more_attempts_take_more_partitions(spark, monkeypatch):
+    # What one task sorts must not grow with the log.
+    monkeypatch.setattr(limiter, "PARTITION_ATTEMPTS", 100)
+    rows = spark.range(4000).selectExpr("cast(id % 50 as string) client", "id * 1000 t_ms", "id seq")
+    for window_ms in (60_000, 86_400_000):
+        assert sliding_window_counts(rows, window_ms).rdd.getNumPartitions() == 40
+
+
+@pytest.mark.parametrize("job", [ingest.peak_client_rate])
+def test_reports_sort_a_longer_log_in_more_tasks(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(limiter, "PARTITION_ATTEMPTS", 100)
+    lines = spark.read.parquet(f"{data_root}/sf0.001/event_requests.parquet").count()
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(client#\d+, _window_bucket#\d+L?, (\d+)\)", plan)
+    assert dealt == [str(-(-lines // 100))] and lines > 1000
