@@ -91,7 +91,7 @@ def test_more_attempts_take_more_partitions(spark, monkeypatch):
         assert sliding_window_counts(rows, window_ms).rdd.getNumPartitions() == 40
 
 
-@pytest.mark.parametrize("job", [ingest.peak_client_rate, ingest.limited_clients_daily])
+@pytest.mark.parametrize("job", [ingest.peak_client_rate, ingest.limited_clients_daily, ingest.admission_summary])
 def test_reports_sort_a_longer_log_in_more_tasks(spark, data_root, monkeypatch, job):
     monkeypatch.setattr(limiter, "PARTITION_ATTEMPTS", 100)
     lines = spark.read.parquet(f"{data_root}/sf0.001/event_requests.parquet").count()
