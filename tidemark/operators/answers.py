@@ -15,9 +15,12 @@ explode into every hour and a short one does not read whole days.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
@@ -78,8 +81,10 @@ def _by_month(requests: DataFrame, lo: Column, hi: Column, table: DataFrame, tim
     return joined.where(F.col(time_col).between(F.col("_lo"), F.col("_hi"))).drop("_key", "_of", "_name", "_lo", "_hi")
 
 
-def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
-    """Raw events per request, hour and type inside ``[raw_lo, raw_hi]``.
+def raw_counts(requests: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw events per request, hour and type inside ``[raw_lo, raw_hi]``: those of whole hours, and those of edge hours.
+
+    A whole hour has one row for each type. An edge hour has several, which are still to be summed.
 
     ``requests``: ``request_id, raw_lo, raw_hi, type_filter``. Whole hours
     come from counts per (hour, type) and whole minutes of the (at most two)
@@ -141,21 +146,23 @@ def raw_counts(requests: DataFrame, raw: DataFrame) -> DataFrame:
         .agg((F.sum(F.when(F.col("kind") == 1, F.col("_c"))) - F.sum(F.when(F.col("kind") == -1, F.col("_c")))).alias("n"))
         .where(F.col("n") > 0)
     )
-    return (
-        full_hours.select(*out)
-        .unionByName(full_minutes.select(*out))
-        .unionByName(partial.select(*out))
-    )
+    return full_hours.select(*out), full_minutes.select(*out).unionByName(partial.select(*out))
 
 
 def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Tiered answer of every request: ``request_id, interval, bucket, event_type, count``.
 
     A tier ends at the request's clock or at the end of what is stored,
-    whichever is earlier, and the next tier begins there. So no event counts twice.
+    whichever is earlier, and the next tier begins there. So no event counts twice,
+    and no bucket of a request comes from two tiers, except days put together from
+    hours. Only those and hours at the edge of a range are summed per request. All
+    other rows, by far the most, are final where they are joined and not shuffled.
 
-    ``requests``: ``request_id, interval, start_ts, end_ts, type_filter, as_of``.
+    ``requests``: ``request_id, interval, start_ts, end_ts, type_filter, as_of``,
+    a row for each ``request_id``.
     """
+    # A bucket and type that is stored in several rows counts with all of them.
+    hourly, daily = (t.groupBy("bucket_time", "event_type").agg(F.sum("event_count").alias("event_count")) for t in (hourly, daily))
     reqs = requests.select("request_id", "interval", "start_ts", "end_ts", "type_filter", "as_of")
     # Where stored hours and days end for a request; null for an empty table.
     hours_end = F.least(F.date_trunc("hour", "as_of"), hourly.agg(F.max("bucket_time") + HOUR()).scalar())
@@ -171,31 +178,25 @@ def answer_requests(requests: DataFrame, raw: DataFrame, hourly: DataFrame, dail
         until = F.least(F.col("end_ts"), F.col(end) - MICRO(), last)
         return _by_month(asked, F.greatest(begin, first), until, table, "bucket_time")
 
-    def counted(asked: DataFrame, begin: Column) -> DataFrame:
+    def counted(asked: DataFrame, begin: Column) -> tuple[DataFrame, DataFrame]:
         return raw_counts(asked.select("request_id", begin.alias("raw_lo"), F.col("end_ts").alias("raw_hi"), "type_filter"), raw)
 
+    def rows(tier: DataFrame, interval: str, bucket: str | Column, count: str) -> DataFrame:
+        bucket = F.col(bucket) if isinstance(bucket, str) else bucket
+        return tier.select("request_id", F.lit(interval).alias("interval"), bucket.alias("bucket"), "event_type", F.col(count).cast("long").alias("count"))
+
     # Hourly requests: stored hours from H(start), then raw events.
-    h_tier = stored(hour_reqs, hourly, F.date_trunc("hour", "start_ts"), "hours_end").withColumnRenamed("bucket_time", "bucket")
-    h_raw = counted(hour_reqs, F.greatest("start_ts", "hours_end")).withColumnRenamed("hour", "bucket")
+    hours = stored(hour_reqs, hourly, F.date_trunc("hour", "start_ts"), "hours_end")
+    whole_hours, edge_hours = counted(hour_reqs, F.greatest("start_ts", "hours_end"))
 
     # Daily requests: stored days from D(start), then stored hours, then raw events.
     first_day = F.date_trunc("day", "start_ts")
-    d_tier = stored(day_reqs, daily, first_day, "days_end").withColumnRenamed("bucket_time", "bucket")
-    dh_tier = stored(day_reqs, hourly, F.greatest(first_day, "days_end"), "hours_end").withColumn("bucket", F.date_trunc("day", "bucket_time"))
-    d_raw = counted(day_reqs, F.greatest("start_ts", "hours_end", "days_end")).withColumn("bucket", F.date_trunc("day", "hour"))
-
-    tiers = [
-        h_tier.select("request_id", "bucket", "event_type", F.col("event_count").alias("count")),
-        h_raw.select("request_id", "bucket", "event_type", F.col("n").alias("count")),
-        d_tier.select("request_id", "bucket", "event_type", F.col("event_count").alias("count")),
-        dh_tier.select("request_id", "bucket", "event_type", F.col("event_count").alias("count")),
-        d_raw.select("request_id", "bucket", "event_type", F.col("n").alias("count")),
-    ]
-    labels = ["hour", "hour", "day", "day", "day"]
-    # The interval travels with each tier, so the result needs no join back to the requests.
-    union = None
-    for label, tier in zip(labels, tiers):
-        part = tier.withColumn("interval", F.lit(label))
-        union = part if union is None else union.unionByName(part)
-    totals = union.groupBy("request_id", "interval", "bucket", "event_type").agg(F.sum("count").cast("long").alias("count"))
-    return totals.where(F.col("count") != 0)
+    days = stored(day_reqs, daily, first_day, "days_end")
+    day_hours = stored(day_reqs, hourly, F.greatest(first_day, "days_end"), "hours_end")
+    day_raw = counted(day_reqs, F.greatest("start_ts", "hours_end", "days_end"))
+
+    final = [rows(hours, "hour", "bucket_time", "event_count"), rows(whole_hours, "hour", "hour", "n"), rows(days, "day", "bucket_time", "event_count")]
+    parts = [rows(edge_hours, "hour", "hour", "n"), rows(day_hours, "day", F.date_trunc("day", "bucket_time"), "event_count")]
+    parts += [rows(tier, "day", F.date_trunc("day", "hour"), "n") for tier in day_raw]
+    summed = reduce(DataFrame.unionByName, parts).groupBy("request_id", "interval", "bucket", "event_type").agg(F.sum("count").alias("count"))
+    return reduce(DataFrame.unionByName, [*final, summed]).where(F.col("count") != 0)
