@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import Window
@@ -83,6 +84,15 @@ def test_tokens_equal_those_of_tiktoken(spark, docs):
         assert edited.ids() == bpe.PrefixEncoding(vocabulary, piece[:start] + b"then" + piece[end:]).ids()
 
 
+def test_tokens_leave_a_worker_in_portions():
+    # A batch can hold many long texts; their tokens and decoded bytes must not all be held at once.
+    vocabulary = bpe.Vocabulary(bpe._rank_file(None))
+    texts = pd.Series([f"made up text {i}" for i in range(2 * bpe.PORTION + 1)])
+    portions = list(bpe.encoded_and_decoded(texts, bpe.packer(vocabulary), vocabulary.tokens))
+    assert [len(p) for p in portions] == [bpe.PORTION, bpe.PORTION, 1]
+    assert [d.decode() for p in portions for d in p["decoded"]] == list(texts)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(9)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))

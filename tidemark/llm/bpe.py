@@ -26,6 +26,8 @@ NEVER = 1 << 62
 REMEMBERED = 150_000
 #: Prefixes of up to so many bytes are looked up among those of earlier pieces.
 SHARED_PREFIX = 24
+#: Texts whose tokens a worker holds at once; its memory then doesn't depend on how many come in one batch.
+PORTION = 500
 
 
 class TokenLengths(dict):
@@ -236,6 +238,13 @@ def decoder(spark: SparkSession, rank_file: str | None = None):
     return decode
 
 
+def encoded_and_decoded(texts: pd.Series, packed: Callable[[str | None], bytes], tokens: Mapping[int, bytes]) -> Iterator[pd.DataFrame]:
+    """Token ids and the bytes they stand for, in portions of a batch of texts."""
+    for start in range(0, len(texts), PORTION):
+        ids = list(map(packed, texts.iloc[start : start + PORTION]))
+        yield pd.DataFrame({"token_ids": ids, "decoded": [spelled_out(i, tokens) for i in ids]}, dtype=object)
+
+
 def tokenized(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded)`` of every document; ``decoded`` holds the bytes that the ids stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(_rank_file(rank_file))
@@ -245,8 +254,7 @@ def tokenized(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
         vocabulary = Vocabulary(shared.value)
         packed = packer(vocabulary)
         for texts in batches:
-            ids = list(map(packed, texts))
-            yield pd.DataFrame({"token_ids": ids, "decoded": [spelled_out(i, vocabulary.tokens) for i in ids]}, dtype=object)
+            yield from encoded_and_decoded(texts, packed, vocabulary.tokens)
 
     return docs.select("doc_id", both_ways("text").alias("_both")).select(
         "doc_id", "_both.token_ids", (F.length("_both.token_ids") / 4).cast("long").alias("n_tokens"), "_both.decoded"
