@@ -40,7 +40,7 @@ def test_no_python_and_no_pair_joins(spark, folder, job):
 def test_classification_shuffles_once(spark, folder):
     text = plan_of(ingest.classify_events(spark, folder))
     assert text.count("Exchange") == 1
-    assert "REPARTITION_BY_COL" in text
+    assert "REPARTITION_BY_NUM" in text
 
 
 def test_store_tables_prune_partitions(spark, data_root, tmp_path):
