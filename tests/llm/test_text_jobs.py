@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -93,6 +94,29 @@ def test_tokens_leave_a_worker_in_portions():
     assert [d.decode() for p in portions for d in p["decoded"]] == list(texts)
 
 
+def test_pieces_of_varied_texts_are_encoded_once(monkeypatch):
+    # made-up words, more of them than common ones of any language
+    vocabulary, encoded = bpe.Vocabulary(bpe._rank_file(None)), []
+
+    class Counted(bpe.PrefixEncoding):
+        def __init__(self, vocabulary, piece):
+            encoded.append(piece)
+            super().__init__(vocabulary, piece[:1])
+
+    monkeypatch.setattr(bpe, "PrefixEncoding", Counted)
+    packed, text = bpe.packer(vocabulary), "".join(f" {chr(0x4E00 + i // 500)}{chr(0x4E00 + i % 500)}" for i in range(200_000))
+    assert packed(text) == packed(text)
+    assert len(encoded) == len(set(encoded)) > 190_000
+
+
+def test_ascii_texts_are_split_like_others():
+    rng, split = random.Random(4), bpe.splitter()
+    signs = [chr(i) for i in range(128)] + list("  \n'strevmld") * 6
+    for _ in range(20_000):
+        text = "".join(rng.choices(signs, k=8))
+        assert split(text) == regex.findall(bpe.SPLIT, text)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(9)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))

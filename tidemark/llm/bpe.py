@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -21,9 +22,13 @@ from tidemark.llm.tables import read
 
 #: How texts are split before encoding with the public rank files; no token crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same split for texts of ASCII characters only.
+ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"""
 NEVER = 1 << 62
-#: Pieces and token pairs remembered by a worker; its memory stays bounded on any text.
+#: Token pairs remembered by a worker; its memory stays bounded on any text.
 REMEMBERED = 150_000
+#: Pieces whose ids a worker remembers, about 200 bytes each. Forgetting them too soon costs most of the time.
+PIECES = 500_000
 #: Prefixes of up to so many bytes are looked up among those of earlier pieces.
 SHARED_PREFIX = 24
 #: Texts whose tokens a worker holds at once; its memory then doesn't depend on how many come in one batch.
@@ -198,26 +203,36 @@ def encoder(spark: SparkSession, rank_file: str | None = None):
     return encode
 
 
-def packer(vocabulary: Vocabulary) -> Callable[[str | None], bytes]:
-    """A function from a text to its packed token ids, which remembers pieces of text that it has seen."""
-    import regex
+class PieceIds(dict):
+    """Packed token ids of the pieces of text seen so far; a new piece is encoded when it is looked up."""
 
-    split, known = regex.compile(SPLIT), {}
-
-    def piece_ids(piece: str) -> bytes:
-        ids = known.get(piece)
-        if ids is None:
-            data = piece.encode()
-            whole = vocabulary.ranks.get(data)
-            tokens = PrefixEncoding(vocabulary, data).ids() if whole is None else [whole]
-            ids = b"".join(token.to_bytes(4, "little") for token in tokens)
-            if len(known) >= REMEMBERED:
-                known.clear()
-            if len(piece) <= 64:
-                known[piece] = ids
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode()
+        whole = self.vocabulary.ranks.get(data)
+        tokens = PrefixEncoding(self.vocabulary, data).ids() if whole is None else [whole]
+        ids = b"".join(token.to_bytes(4, "little") for token in tokens)
+        if len(self) >= PIECES:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = ids
         return ids
 
-    return lambda text: b"".join(map(piece_ids, split.findall(text or "")))
+
+def splitter() -> Callable[[str], list[str]]:
+    """A function that cuts a text by ``SPLIT``; plain ASCII texts take a faster way to the same pieces."""
+    import regex
+
+    every, ascii_only = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT).findall
+    return lambda text: ascii_only(text) if text.isascii() else every(text)
+
+
+def packer(vocabulary: Vocabulary) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed token ids, which remembers pieces of text that it has seen."""
+    split, ids_of = splitter(), PieceIds(vocabulary).__getitem__
+    return lambda text: b"".join(map(ids_of, split(text or "")))
 
 
 def spelled_out(ids: bytes | None, tokens: Mapping[int, bytes]) -> bytes:
