@@ -54,3 +54,18 @@ def test_one_line_of_a_component_stays(spark):
     assert sorted(((r["doc_id"] or 0, r["text"] or "", r["lines_dropped"]) for r in left.collect())) == [
         (0, line, 0), (1, f"{line}\nshort\nshort", 0), (2, "", 1), (2, "another text under the same id", 0), (3, "own words of three", 1), (4, "", 0), (5, "", 0)
     ]
+
+
+def test_lines_are_compared_with_the_first_and_the_previous_of_their_group(spark, monkeypatch):
+    """What stays unlinked after that is compared pair by pair, which takes long in a large group."""
+    text = "a made-up line of many words, long enough for one changed sign to leave nearly all of its shingles as they are, "
+    table = spark.createDataFrame([(i, text * 3 + end) for i, end in enumerate(["one", "ones", "onest"])], "line_id long, line string")
+    compared, confirmed = [], lines.confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(lines, "confirmed", counted)
+    assert lines.similar_lines(table).count() == 3
+    assert compared[0] == 3

@@ -107,12 +107,13 @@ def line_facts(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFram
     return texts, checkpointed(shingles.groupBy("line_id").agg(F.count("*").alias("size"), *words))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
-    both = pairs.select("a", "b").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
-    sets = both.select("a", "b", shingle_hashes("a_text").alias("a_set"), shingle_hashes("b_text").alias("b_set"))
-    counted = sets.select("a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"), F.size(F.array_intersect("a_set", "b_set")).alias("common"))
-    return counted.where(F.col("common") >= fewest_common(similarity)).select("a", "b")
+    sized = pairs.select("a", "b").join(side(facts, "a", "size"), "a").join(side(facts, "b", "size"), "b")
+    both = sized.join(side(texts, "b", "text"), "b").join(side(texts, "a", "text"), "a")
+    # the numbers of shingles are known, so that each line is cut into shingles only once
+    common = F.size(F.array_intersect(shingle_hashes("a_text"), shingle_hashes("b_text")))
+    return both.where(common >= fewest_common(similarity)).select("a", "b")
 
 
 def nearest(pairs: DataFrame) -> DataFrame:
@@ -144,8 +145,8 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, bands: int = 8, row
 
     ``lines`` has ``(line_id, line)``; rows may repeat. Lines are alike if
     their shingle sets have at least the given Jaccard similarity. Of the
-    lines that share a band key, each is first compared with the nearer one of
-    the first of them and its predecessor, which links most that are alike.
+    lines that share a band key, each is first compared with the first of them
+    and with its predecessor, which links most that are alike.
     Lines of a group that are then in different components are compared with
     their nearest line in another one, as long as that links any, and at last
     with all that their bitmaps allow.
@@ -155,16 +156,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, bands: int = 8, row
     bits = ["size", *[f"bits{i}" for i in range(WORDS)]]
     pairs = groups.where("previous is not null").select(F.explode(F.array("first", "previous")).alias("a"), F.col("line_id").alias("b")).distinct()
     met = pairs.join(side(facts, "a", *bits), "a").join(side(facts, "b", *bits), "b").where(possible(similarity))
-    tried = nearest(met.select("a", "b", bits_apart().alias("apart")))
-    links = checkpointed(confirmed(tried, texts, similarity))
+    tried = checkpointed(met.select("a", "b"))
+    links = checkpointed(confirmed(tried, texts, facts, similarity))
     while True:
         known = F.broadcast(tried) if tried.count() <= LOOKED_UP else tried
         # not written: a large group has many possible pairs, of which each line keeps one
         left = unlinked_pairs(groups, facts, links, similarity).join(known, ["a", "b"], "left_anti")
         now = nearest(left)
-        new = checkpointed(confirmed(now, texts, similarity))
+        new = checkpointed(confirmed(now, texts, facts, similarity))
         if new.isEmpty():
-            return links.union(confirmed(left.join(now, ["a", "b"], "left_anti").select("a", "b").distinct(), texts, similarity))
+            return links.union(confirmed(left.join(now, ["a", "b"], "left_anti").select("a", "b").distinct(), texts, facts, similarity))
         links, tried = checkpointed(links.union(new)), checkpointed(tried.union(now))
 
 
