@@ -98,3 +98,14 @@ def test_reports_sort_a_longer_log_in_more_tasks(spark, data_root, monkeypatch,
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"hashpartitioning\(client#\d+, _window_bucket#\d+L?, (\d+)\)", plan)
     assert dealt == [str(-(-lines // 100))] and lines > 1000
+
+
+@pytest.mark.parametrize("job", [ingest.limited_clients_daily])
+def test_no_task_of_a_report_sorts_many_attempts(spark, tmp_path, job):
+    lines = 1_500_000
+    spark.range(lines).selectExpr(
+        "id seq", "timestamp_millis(id * 100) received_at", "cast(null as string) x_forwarded_for", "cast(id % 50 as string) remote_addr", "'{}' body"
+    ).write.parquet(f"{tmp_path}/event_requests.parquet")
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    (dealt,) = re.findall(r"hashpartitioning\(client#\d+, _window_bucket#\d+L?, (\d+)\)", plan)
+    assert lines / int(dealt) <= 100_000
