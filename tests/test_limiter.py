@@ -100,7 +100,7 @@ def test_reports_sort_a_longer_log_in_more_tasks(spark, data_root, monkeypatch,
     assert dealt == [str(-(-lines // 100))] and lines > 1000
 
 
-@pytest.mark.parametrize("job", [ingest.limited_clients_daily])
+@pytest.mark.parametrize("job", [ingest.limited_clients_daily, ingest.admission_summary])
 def test_no_task_of_a_report_sorts_many_attempts(spark, tmp_path, job):
     lines = 1_500_000
     spark.range(lines).selectExpr(
