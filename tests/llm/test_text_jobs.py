@@ -94,6 +94,12 @@ def test_tokens_leave_a_worker_in_portions():
     assert [d.decode() for p in portions for d in p["decoded"]] == list(texts)
 
 
+def test_texts_are_encoded_without_large_batches(docs):
+    # An Arrow batch of 10,000 long texts takes more memory than the encoder itself.
+    plan = bpe.tokenized(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
+
+
 def test_pieces_of_varied_texts_are_encoded_once(monkeypatch):
     # made-up words, more of them than common ones of any language
     vocabulary, encoded = bpe.Vocabulary(bpe._rank_file(None)), []

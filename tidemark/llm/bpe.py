@@ -12,9 +12,11 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ REMEMBERED = 150_000
 PIECES = 500_000
 #: Prefixes of up to so many bytes are looked up among those of earlier pieces.
 SHARED_PREFIX = 24
-#: Texts whose tokens a worker holds at once; its memory then doesn't depend on how many come in one batch.
+#: Texts of a batch whose tokens are held at once; memory then doesn't depend on how many come in one batch.
 PORTION = 500
 
 
@@ -254,23 +256,35 @@ def decoder(spark: SparkSession, rank_file: str | None = None):
 
 
 def encoded_and_decoded(texts: pd.Series, packed: Callable[[str | None], bytes], tokens: Mapping[int, bytes]) -> Iterator[pd.DataFrame]:
-    """Token ids and the bytes they stand for, in portions of a batch of texts."""
+    """Token ids and the bytes they stand for, in portions of a batch of texts, for pandas functions that get whole batches."""
     for start in range(0, len(texts), PORTION):
         ids = list(map(packed, texts.iloc[start : start + PORTION]))
         yield pd.DataFrame({"token_ids": ids, "decoded": [spelled_out(i, tokens) for i in ids]}, dtype=object)
 
 
+class BothWays:
+    """A function from a text to its packed token ids and the bytes they stand for; each task reads the vocabulary once."""
+
+    def __init__(self, rank_file: Broadcast[bytes]):
+        self.rank_file = rank_file
+
+    @cached_property
+    def tools(self) -> tuple[Callable[[str | None], bytes], Mapping[int, bytes]]:
+        vocabulary = Vocabulary(self.rank_file.value)
+        return packer(vocabulary), vocabulary.tokens
+
+    def __call__(self, text: str | None) -> tuple[bytes, bytes]:
+        packed, tokens = self.tools
+        ids = packed(text)
+        return ids, spelled_out(ids, tokens)
+
+
 def tokenized(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded)`` of every document; ``decoded`` holds the bytes that the ids stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(_rank_file(rank_file))
 
-    @F.pandas_udf("token_ids binary, decoded binary")
-    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
-        packed = packer(vocabulary)
-        for texts in batches:
-            yield from encoded_and_decoded(texts, packed, vocabulary.tokens)
-
+    # not a pandas function: its batches of 10,000 texts take more memory than the encoder, in Spark and in Python
+    both_ways = F.udf(BothWays(shared), "token_ids binary, decoded binary", useArrow=False)
     return docs.select("doc_id", both_ways("text").alias("_both")).select(
         "doc_id", "_both.token_ids", (F.length("_both.token_ids") / 4).cast("long").alias("n_tokens"), "_both.decoded"
     )
